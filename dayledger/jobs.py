@@ -245,3 +245,202 @@ def archive_line_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def facts_csv_restore_view(spark: SparkSession, folder: str) -> DataFrame:
     return csv_history.restore_facts(_t(spark, folder, "facts"), _t(spark, folder, "archive_lines"))
+
+
+# Warehouse jobs: each builds its own warehouse under a fresh folder of the
+# session's checkpoint root, seeded from the input tables, and reads the result
+# back from storage.
+
+def _warehouse(spark: SparkSession, folder: str, name: str, with_facts: bool = True):
+    from dayledger.plans.warehouse import Warehouse
+    from dayledger.session import new_work_dir
+
+    root = new_work_dir(spark, name)
+    facts = _t(spark, folder, "facts") if with_facts else None
+    return Warehouse.create(spark, root, _t(spark, folder, "cities"), facts)
+
+
+def _fact_output(df: DataFrame) -> DataFrame:
+    from dayledger.spec import WEATHER
+    return df.select(*WEATHER.fact_columns)
+
+
+def gold_rebuild_job(spark: SparkSession, folder: str) -> DataFrame:
+    from dayledger.plans.warehouse import rebuild_gold
+    wh = _warehouse(spark, folder, "gold-rebuild")
+    rebuild_gold(wh)
+    return rebuild_gold(wh)
+
+
+def fact_upsert_job(spark: SparkSession, folder: str, batch_id: int | None = None) -> DataFrame:
+    from dayledger.plans.warehouse import load_batch
+    b = default_batch(spark, folder) if batch_id is None else batch_id
+    wh = _warehouse(spark, folder, "fact-upsert")
+    load_batch(wh, _landed(spark, folder), b)
+    return _fact_output(wh.read_facts())
+
+
+def gold_incremental_refresh_job(spark: SparkSession, folder: str, batch_id: int | None = None
+                                 ) -> DataFrame:
+    from dayledger.plans.warehouse import load_batch, rebuild_gold, refresh_gold_months
+    b = default_batch(spark, folder) if batch_id is None else batch_id
+    wh = _warehouse(spark, folder, "gold-refresh")
+    rebuild_gold(wh)
+    result = load_batch(wh, _landed(spark, folder), b)
+    if result.touched is not None:
+        refresh_gold_months(wh, result.touched)
+    return wh.read_gold_monthly()
+
+
+def facts_csv_export_job(spark: SparkSession, folder: str) -> DataFrame:
+    from dayledger.plans.warehouse import export_history
+    from dayledger.spec import WEATHER
+    wh = _warehouse(spark, folder, "csv-export")
+    out, _ = export_history(wh)
+    back = spark.read.option("header", "true").option("escape", '"').csv(out)
+    return back.select(
+        "city_id", F.to_date("observed_date", "yyyy-MM-dd").alias("observed_date"),
+        *[F.col(m).cast("double").alias(m) for m in WEATHER.measures])
+
+
+def facts_csv_restore_job(spark: SparkSession, folder: str) -> DataFrame:
+    from dayledger.plans.warehouse import restore_history
+    wh = _warehouse(spark, folder, "csv-restore")
+    restore_history(wh, _t(spark, folder, "archive_lines"))
+    return _fact_output(wh.read_facts())
+
+
+def history_roundtrip_job(spark: SparkSession, folder: str) -> DataFrame:
+    from dayledger.plans.warehouse import Warehouse, export_history, restore_history_files
+    from dayledger.session import new_work_dir
+    source = _warehouse(spark, folder, "history-source")
+    out, _ = export_history(source)
+    empty = Warehouse.create(spark, new_work_dir(spark, "history-restored"),
+                             _t(spark, folder, "cities"))
+    restore_history_files(empty, out)
+    return _fact_output(empty.read_facts())
+
+
+def bronze_landing_job(spark: SparkSession, folder: str) -> DataFrame:
+    from dayledger.session import new_work_dir
+    from dayledger.sources.bronze import land_batches, read_bronze
+    root = new_work_dir(spark, "bronze")
+    land_batches(_landed(spark, folder), root)
+    return read_bronze(spark, root)
+
+
+def run_log_append_job(spark: SparkSession, folder: str) -> DataFrame:
+    from dayledger.plans.warehouse import run_id_column, utc_now
+    from dayledger.session import new_work_dir
+    from dayledger.sources.store import RunLog
+    from dayledger.spec import RUN_LOG_SCHEMA
+    log_store = RunLog(spark, new_work_dir(spark, "run-log"))
+    runs_table = _t(spark, folder, "runs")
+    log_store.append(runs_table.select(*RUN_LOG_SCHEMA.fieldNames()))
+    rows = keyed_writes.run_log_rows(_landed(spark, folder), runs_table, DEFAULT_EXPECTED_CITIES)
+    now = utc_now()
+    log_store.append(rows.select(
+        run_id_column().alias("run_id"), F.lit(now).alias("started_at"),
+        F.lit(now).alias("finished_at"), F.lit(None).cast("date").alias("target_start"),
+        F.lit(None).cast("date").alias("target_end"), "rows_loaded", "status",
+        "quality_passed", "message", "batch_id"))
+    logged = log_store.read().join(rows.select("batch_id"), "batch_id", "left_semi")
+    return logged.filter(F.col("run_id") == run_id_column()).select(
+        "batch_id", "status", "quality_passed", "rows_loaded", "message")
+
+
+def _busiest_window(attempts: DataFrame) -> tuple[dt.date, dt.date]:
+    """The request window fetched for the most cities (latest on ties)."""
+    top = (attempts.groupBy("window_start", "window_end")
+           .agg(F.count_distinct("request_id").alias("n"))
+           .orderBy(F.col("n").desc(), F.col("window_end").desc(), F.col("window_start").desc())
+           .first())
+    return top["window_start"], top["window_end"]
+
+
+def gated_daily_load_job(spark: SparkSession, folder: str, start: dt.date | None = None,
+                         end: dt.date | None = None) -> DataFrame:
+    from dayledger.plans.warehouse import gated_load
+    attempts = _t(spark, folder, "fetch_attempts")
+    if start is None or end is None:
+        start, end = _busiest_window(attempts)
+    wh = _warehouse(spark, folder, "gated-load")
+    gated_load(wh, attempts, start, end, checked_at=DEFAULT_CHECKED_AT)
+    return _fact_output(wh.read_facts())
+
+
+def warehouse_rebuild_from_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    from dayledger.plans.warehouse import (
+        apply_landed_batches, batch_windows, export_history, log_gated_batches, rebuild_gold,
+        restore_history, utc_now)
+    wh = _warehouse(spark, folder, "rebuild", with_facts=False)
+    restore_history(wh, _t(spark, folder, "archive_lines"))
+    landed = _landed(spark, folder)
+    started = utc_now()
+    gate = apply_landed_batches(wh, landed, DEFAULT_EXPECTED_CITIES)
+    log_gated_batches(wh, gate, started, batch_windows(landed))
+    rebuild_gold(wh)
+    export_history(wh)
+    return _fact_output(wh.read_facts())
+
+
+def incremental_batch_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
+    from dayledger.session import new_work_dir
+    from dayledger.streaming.ingest import incremental_ingest
+    wh = incremental_ingest(spark, new_work_dir(spark, "ingest"), _landed(spark, folder),
+                            _t(spark, folder, "facts"), _t(spark, folder, "cities"),
+                            DEFAULT_EXPECTED_CITIES)
+    return _fact_output(wh.read_facts())
+
+
+def restart_after_stop_job(spark: SparkSession, folder: str, stop_batch: int | None = None
+                           ) -> DataFrame:
+    from dayledger.session import new_work_dir
+    from dayledger.streaming.ingest import restart_after_stop
+    landed = _landed(spark, folder)
+    if stop_batch is None:
+        stop_batch = int(landed.agg(F.percentile_approx("batch_id", 0.5)).first()[0])
+    wh = restart_after_stop(spark, new_work_dir(spark, "restart"), landed,
+                            _t(spark, folder, "facts"), _t(spark, folder, "cities"),
+                            stop_batch, DEFAULT_EXPECTED_CITIES)
+    return _fact_output(wh.read_facts())
+
+
+def streaming_gold_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
+    from dayledger.session import new_work_dir
+    from dayledger.streaming.ingest import incremental_ingest
+    wh = incremental_ingest(spark, new_work_dir(spark, "gold-stream"), _landed(spark, folder),
+                            _t(spark, folder, "facts"), _t(spark, folder, "cities"),
+                            DEFAULT_EXPECTED_CITIES, refresh_gold=True)
+    return wh.read_gold_monthly()
+
+
+def streaming_quality_reports_job(spark: SparkSession, folder: str) -> DataFrame:
+    from dayledger.session import new_work_dir
+    from dayledger.streaming.quality_reports import streaming_quality_reports
+    return streaming_quality_reports(spark, new_work_dir(spark, "report-stream"),
+                                     _landed(spark, folder), DEFAULT_EXPECTED_CITIES)
+
+
+def streaming_response_landing_job(spark: SparkSession, folder: str) -> DataFrame:
+    from dayledger.session import new_work_dir
+    from dayledger.streaming.responses import streaming_response_landing
+    rows, _ = streaming_response_landing(spark, new_work_dir(spark, "response-stream"),
+                                         _t(spark, folder, "fetch_attempts"),
+                                         _t(spark, folder, "cities"))
+    return rows
+
+
+def report_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
+    from dayledger.plans.report import refresh_report
+    from dayledger.session import new_work_dir
+    return refresh_report(_t(spark, folder, "facts"), _t(spark, folder, "cities"),
+                          _t(spark, folder, "runs"), new_work_dir(spark, "report"))
+
+
+def second_source_crosscheck_job(spark: SparkSession, folder: str, tolerance: float = 0.5
+                                 ) -> DataFrame:
+    from dayledger.operators.crosscheck import crosscheck
+    second = responses.payload_flatten(_t(spark, folder, "fetch_attempts"),
+                                       _t(spark, folder, "cities"))
+    return crosscheck(_t(spark, folder, "facts"), second, tolerance)

@@ -165,7 +165,7 @@ def single_check(landed: DataFrame, name: str, expected: int | None = 10,
     return report.filter(cond).select(batch, "name", "passed", "blocking", "detail", "failing_rows")
 
 
-def _verdict_columns(results: Column) -> list[Column]:
+def verdict_columns(results: Column) -> list[Column]:
     blocked = F.transform(
         F.filter(results, lambda r: r["blocking"] & ~r["passed"]), lambda r: r["name"])
     warned = F.transform(
@@ -185,14 +185,15 @@ def quality_verdict(landed: DataFrame, expected: int | None = 10, spec: TableSpe
                     batch: str = BATCH, batches: DataFrame | None = None) -> DataFrame:
     """One verdict per batch: passed, failed blocking checks, warnings and the log message."""
     res = batch_results(landed, expected, spec, batch, batches)
-    return res.select(batch, "row_count", *_verdict_columns(F.col("results")))
+    return res.select(batch, "row_count", *verdict_columns(F.col("results")))
 
 
 def quality_report_json(landed: DataFrame, checked_at: str, expected: int | None = 10,
-                        spec: TableSpec = WEATHER, batch: str = BATCH) -> DataFrame:
+                        spec: TableSpec = WEATHER, batch: str = BATCH,
+                        batches: DataFrame | None = None) -> DataFrame:
     """Each batch's report as one JSON document, null fields kept."""
-    res = batch_results(landed, expected, spec, batch)
-    passed = _verdict_columns(F.col("results"))[0]
+    res = batch_results(landed, expected, spec, batch, batches)
+    passed = verdict_columns(F.col("results"))[0]
     doc = F.struct(
         F.lit(checked_at).alias("checked_at"),
         F.col("row_count"),

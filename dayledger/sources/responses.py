@@ -106,12 +106,36 @@ def payload_check(attempts: DataFrame, dim: DataFrame) -> DataFrame:
     return parsed.select("request_id", "city_id", n_days.alias("n_days"), error.alias("error"))
 
 
-def _checked(attempts: DataFrame, dim: DataFrame) -> DataFrame:
-    parsed = _parsed_payloads(fetch_outcomes(attempts)).join(_city_names(dim), "city_id", "left")
+def check_outcomes(outcomes: DataFrame, dim: DataFrame) -> DataFrame:
+    """Usable outcomes with their parsed payload, ``n_days`` and ``payload_error``."""
+    parsed = _parsed_payloads(outcomes).join(_city_names(dim), "city_id", "left")
     n_days, error = _payload_error(F.coalesce(F.col("_city_name"), F.lit("")))
     return parsed.withColumn("n_days", n_days).withColumn("payload_error", error)
 
 
+def _checked(attempts: DataFrame, dim: DataFrame) -> DataFrame:
+    return check_outcomes(fetch_outcomes(attempts), dim)
+
+
+def outcome_failures(outcomes: DataFrame, dim: DataFrame) -> DataFrame:
+    """Failed requests among ``outcomes``: '<city>: <fetch or payload error>'."""
+    names = _city_names(dim)
+    fetch_error = F.concat(
+        F.lit("failed to fetch "), F.coalesce(F.col("_city_name"), F.lit("")),
+        F.lit(" for "), F.date_format("window_start", "yyyy-MM-dd"), F.lit(".."),
+        F.date_format("window_end", "yyyy-MM-dd"), F.lit(" after "),
+        F.col("attempts").cast("string"), F.lit(" attempts: "), F.col("last_error"))
+    fetch_failed = outcomes.filter(~F.col("usable")).join(names, "city_id", "left").select(
+        "request_id", "city_id", "_city_name", fetch_error.alias("_error"))
+    payload_failed = check_outcomes(outcomes.filter(F.col("usable")), dim).filter(
+        F.col("payload_error").isNotNull()).select(
+        "request_id", "city_id", "_city_name", F.col("payload_error").alias("_error"))
+    return fetch_failed.unionByName(payload_failed).select(
+        "request_id", "city_id",
+        F.concat(F.coalesce(F.col("_city_name"), F.lit("")), F.lit(": "), F.col("_error"))
+        .alias("failure"))
+
+
 def flatten_checked(checked: DataFrame, dim: DataFrame) -> DataFrame:
     """One row per date of every valid payload, with the city's attributes."""
     valid = checked.filter(F.col("payload_error").isNull())
@@ -133,14 +157,7 @@ def payload_flatten(attempts: DataFrame, dim: DataFrame) -> DataFrame:
 
 def ingest_failures(attempts: DataFrame, dim: DataFrame) -> DataFrame:
     """Requests that failed to fetch or whose payload is invalid, as '<city>: <error>'."""
-    outcomes = fetch_responses(attempts, dim)
-    checked = _checked(attempts, dim).select("request_id", "payload_error")
-    joined = outcomes.join(checked, "request_id", "left").join(_city_names(dim), "city_id", "left")
-    error = F.coalesce(F.col("error"), F.col("payload_error"))
-    return joined.filter(error.isNotNull()).select(
-        "request_id", "city_id",
-        F.concat(F.coalesce(F.col("_city_name"), F.lit("")), F.lit(": "), error).alias("failure"),
-    )
+    return outcome_failures(fetch_outcomes(attempts), dim)
 
 
 def fetch_retry_summary(attempts: DataFrame) -> DataFrame:

@@ -30,32 +30,26 @@ from dayledger.spec import FACT_SCHEMA, RUN_LOG_SCHEMA, WEATHER, TableSpec
 
 MONTH = "month"
 SOURCE_BATCH = "source_batch"
+# Message of the deliberate stop used to exercise recovery of a staged write.
+STOPPED_AFTER_STAGING = "stopped after staging"
 
 
 def _stamp() -> str:
     return f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
-class FactStore:
-    """The fact table: one row per (entity, date), partitioned by month."""
+class MonthTable:
+    """A Parquet table partitioned by ``month`` whose months are replaced as a whole."""
 
-    def __init__(self, spark: SparkSession, root: str, spec: TableSpec = WEATHER):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
         self.spark = spark
         self.root = root
-        self.spec = spec
+        self.schema = schema
         self.data = f"{root}/data"
         self.stage = f"{root}/stage"
 
-    @property
-    def schema(self) -> T.StructType:
-        fields = list(FACT_SCHEMA.fields) + [
-            T.StructField(SOURCE_BATCH, T.LongType()),
-            T.StructField(MONTH, T.DateType()),
-        ]
-        return T.StructType(fields)
-
     def read(self, months: list[dt.date] | None = None) -> DataFrame:
-        """The stored rows (with ``source_batch`` and ``month``); empty when none yet."""
+        """The stored rows; empty when nothing was written yet."""
         if not fs.exists(self.spark, self.data):
             return self.spark.createDataFrame([], self.schema)
         df = self.spark.read.schema(self.schema).parquet(self.data)
@@ -63,6 +57,47 @@ class FactStore:
             df = df.filter(F.col(MONTH).isin(list(months)))
         return df
 
+    def replace_months(self, content: DataFrame, months: list[dt.date],
+                       fail_after_stage: bool = False) -> None:
+        """Make ``content`` the whole content of ``months`` (stage, then overwrite)."""
+        if not months:
+            return
+        content = content.select(*self.schema.fieldNames())
+        txn = f"{self.stage}/{_stamp()}"
+        content.repartition(MONTH).write.partitionBy(MONTH).parquet(f"{txn}/data")
+        fs.write_text(self.spark, f"{txn}/_READY", json.dumps([m.isoformat() for m in months]))
+        if fail_after_stage:
+            raise RuntimeError(STOPPED_AFTER_STAGING)
+        self._apply(txn)
+
+    def _apply(self, txn: str) -> None:
+        staged = self.spark.read.schema(self.schema).parquet(f"{txn}/data")
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(MONTH).parquet(self.data))
+        fs.write_text(self.spark, f"{txn}/_DONE", "done\n")
+
+    def recover(self) -> int:
+        """Redo staged changes that were ready but never finished; returns how many."""
+        redone = 0
+        for name in fs.list_names(self.spark, self.stage):
+            txn = f"{self.stage}/{name}"
+            if fs.exists(self.spark, f"{txn}/_READY") and not fs.exists(self.spark, f"{txn}/_DONE"):
+                self._apply(txn)
+                redone += 1
+        return redone
+
+
+class FactStore(MonthTable):
+    """The fact table: one row per (entity, date), partitioned by month."""
+
+    def __init__(self, spark: SparkSession, root: str, spec: TableSpec = WEATHER):
+        fields = list(FACT_SCHEMA.fields) + [
+            T.StructField(SOURCE_BATCH, T.LongType()),
+            T.StructField(MONTH, T.DateType()),
+        ]
+        super().__init__(spark, root, T.StructType(fields))
+        self.spec = spec
+
     def facts(self) -> DataFrame:
         """The fact table as users see it."""
         return self.read().select(*FACT_SCHEMA.fieldNames())
@@ -72,9 +107,10 @@ class FactStore:
         rows = facts.select(*FACT_SCHEMA.fieldNames()).withColumn(
             SOURCE_BATCH, F.lit(None).cast("long")).withColumn(
             MONTH, F.trunc(self.spec.date, "month"))
-        rows.repartition(MONTH).write.mode("overwrite").partitionBy(MONTH).parquet(self.data)
+        rows.repartition(MONTH).write.mode("errorifexists").partitionBy(MONTH).parquet(self.data)
 
-    def _touched_months(self, rows: DataFrame) -> list[dt.date]:
+    def touched_months(self, rows: DataFrame) -> list[dt.date]:
+        """The distinct months of ``rows``: a short list, the only thing collected."""
         got = rows.select(F.trunc(self.spec.date, "month").alias(MONTH)).distinct().collect()
         return sorted(r[MONTH] for r in got)
 
@@ -95,7 +131,7 @@ class FactStore:
             F.col(SOURCE_BATCH).cast("long").alias(SOURCE_BATCH),
             F.trunc(spec.date, "month").alias(MONTH),
         ).withColumn("_in", F.lit(1))
-        months = self._touched_months(incoming)
+        months = self.touched_months(incoming)
         if not months:
             return []
         current = self.read(months).withColumn("_in", F.lit(0))
@@ -109,31 +145,9 @@ class FactStore:
         else:
             kept = current.join(incoming.select(*spec.key), list(spec.key), "left_anti")
             merged = kept.unionByName(incoming)
-        merged = merged.select(*self.schema.fieldNames())
-        txn = f"{self.stage}/{_stamp()}"
-        merged.repartition(MONTH).write.partitionBy(MONTH).parquet(f"{txn}/data")
-        fs.write_text(self.spark, f"{txn}/_READY", json.dumps([m.isoformat() for m in months]))
-        if fail_after_stage:
-            raise RuntimeError("stopped after staging")
-        self._apply(txn)
+        self.replace_months(merged, months, fail_after_stage)
         return months
 
-    def _apply(self, txn: str) -> None:
-        staged = self.spark.read.schema(self.schema).parquet(f"{txn}/data")
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(MONTH).parquet(self.data))
-        fs.write_text(self.spark, f"{txn}/_DONE", "done\n")
-
-    def recover(self) -> int:
-        """Redo staged changes that were ready but never finished; returns how many."""
-        redone = 0
-        for name in fs.list_names(self.spark, self.stage):
-            txn = f"{self.stage}/{name}"
-            if fs.exists(self.spark, f"{txn}/_READY") and not fs.exists(self.spark, f"{txn}/_DONE"):
-                self._apply(txn)
-                redone += 1
-        return redone
-
 
 class TableFolder:
     """A whole-table Parquet folder, replaced by writing a new version each time."""
