@@ -6,9 +6,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Shift applied away from zero before rounding.  A mean or sum of decimal data
+# that is exactly a rounding midpoint can come out of floating-point arithmetic
+# a few ulps below it; the shift, far smaller than any real difference between
+# values, makes such halves round away from zero as their exact value does.
+MIDPOINT_SHIFT = 5e-10
+
+
 def round_half_away(c: Column, places: int = 2) -> Column:
     """Round to ``places`` decimals, halves away from zero; NaN and null pass through."""
-    return F.round(c, places)
+    return F.round(c + F.signum(c) * F.lit(MIDPOINT_SHIFT), places)
 
 
 def percent_text(ratio: Column) -> Column:
