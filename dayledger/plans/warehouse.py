@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from dayledger.operators import analytics, keyed_writes, quality
 from dayledger.sources import bronze, csv_history, fs
-from dayledger.sources.store import MONTH, SOURCE_BATCH, FactStore, MonthTable, RunLog, TableFolder
+from dayledger.sources.store import BUCKET, MONTH, SOURCE_BATCH, FactStore, MonthTable, RunLog, TableFolder
 from dayledger.spec import DIM_SCHEMA, FACT_SCHEMA, MESSAGE_LIMIT, RUN_LOG_SCHEMA
 
 log = logging.getLogger(__name__)
@@ -54,12 +54,17 @@ def run_id_column(batch: str = "batch_id"):
 
 
 class Warehouse:
-    """All stored tables of one warehouse under ``root``."""
+    """All stored tables of one warehouse under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``fact_buckets`` splits each month of facts by a hash of the city id; size it
+    so one (month, bucket) partition holds a few hundred megabytes, e.g. about
+    (fact bytes per month) / 256 MB.  It must stay fixed for the table's life.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, fact_buckets: int = 4):
         self.spark = spark
         self.root = root
-        self.facts = FactStore(spark, f"{root}/facts")
+        self.facts = FactStore(spark, f"{root}/facts", buckets=fact_buckets)
         self.dim = TableFolder(spark, f"{root}/dim_city")
         self.gold_monthly = MonthTable(spark, f"{root}/gold_monthly_city", GOLD_MONTHLY_SCHEMA)
         self.gold_summary = TableFolder(spark, f"{root}/gold_city_summary")
@@ -70,9 +75,9 @@ class Warehouse:
 
     @classmethod
     def create(cls, spark: SparkSession, root: str, dim: DataFrame,
-               facts: DataFrame | None = None) -> "Warehouse":
+               facts: DataFrame | None = None, fact_buckets: int = 4) -> "Warehouse":
         """A new warehouse seeded with a dimension and, optionally, existing facts."""
-        wh = cls(spark, root)
+        wh = cls(spark, root, fact_buckets)
         wh.dim.write_version(dim.select(*DIM_SCHEMA.fieldNames()))
         if facts is not None:
             wh.facts.initialise(facts)
@@ -98,8 +103,7 @@ def rebuild_gold(wh: Warehouse) -> DataFrame:
     """Replace both rollups with fresh versions; returns (name, rows) read back."""
     facts, dim = wh.read_facts(), wh.read_dim()
     monthly = analytics.gold_monthly_city(facts, dim)
-    months = sorted(r[MONTH] for r in monthly.select(MONTH).distinct().collect())
-    wh.gold_monthly.replace_months(monthly, months)
+    wh.gold_monthly.replace_partitions(monthly, wh.gold_monthly.parts_of(monthly))
     wh.gold_summary.write_version(analytics.gold_city_summary(facts, dim))
     counts = [("gold_monthly_city", wh.gold_monthly.read().count()),
               ("gold_city_summary", wh.gold_summary.read().count())]
@@ -109,15 +113,17 @@ def rebuild_gold(wh: Warehouse) -> DataFrame:
 def refresh_gold_months(wh: Warehouse, touched: DataFrame) -> None:
     """Recompute only the monthly rollup rows of the touched (city_id, month) pairs."""
     touched = touched.select("city_id", MONTH).distinct()
-    months = sorted(r[MONTH] for r in touched.select(MONTH).distinct().collect())
+    months = wh.gold_monthly.parts_of(touched)
     if not months:
         return
-    facts = (wh.facts.read(months)
+    fact_parts = wh.facts.parts_of(touched.withColumn(BUCKET, wh.facts.bucket_of("city_id")))
+    facts = (wh.facts.read(fact_parts)
              .join(touched, ["city_id", MONTH], "left_semi")
              .select(*FACT_SCHEMA.fieldNames()))
     fresh = analytics.gold_monthly_city(facts, wh.read_dim())
     kept = wh.gold_monthly.read(months).join(touched, ["city_id", MONTH], "left_anti")
-    wh.gold_monthly.replace_months(kept.unionByName(fresh.select(*GOLD_MONTHLY_COLUMNS)), months)
+    wh.gold_monthly.replace_partitions(
+        kept.unionByName(fresh.select(*GOLD_MONTHLY_COLUMNS)), months)
 
 
 # Loading batches ------------------------------------------------------------------

@@ -1,18 +1,19 @@
 """Parquet-backed tables of the warehouse: facts, dimension, gold rollups and run log.
 
-The fact table is Parquet partitioned by calendar month.  Parquet has no MERGE,
-so an upsert
+The fact table is Parquet partitioned by calendar month and a hash bucket of
+the entity id.  Parquet has no MERGE, so an upsert
 
-1. reads only the months the incoming rows touch (partition pruning),
-2. computes the new content of those months and writes it to a fresh staging
-   folder with a ``_READY`` marker listing the months,
-3. replaces exactly those month partitions from the staging copy (dynamic
-   partition overwrite), then writes ``_DONE``.
+1. reads only the (month, bucket) partitions the incoming rows touch
+   (partition pruning),
+2. computes the new content of those partitions and writes it to a fresh
+   staging folder with a ``_READY`` marker listing them,
+3. replaces exactly those partitions from the staging copy (dynamic partition
+   overwrite), then writes ``_DONE``.
 
 A failure before step 3 leaves the table untouched.  A failure during step 3 is
 repaired by :meth:`FactStore.recover`, which redoes every staged change that is
 ready but not done; redoing it is harmless because it writes the same content.
-Only the list of touched months reaches the driver.
+Only the list of touched partitions reaches the driver.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from dayledger.sources import fs
 from dayledger.spec import FACT_SCHEMA, RUN_LOG_SCHEMA, WEATHER, TableSpec
 
 MONTH = "month"
+BUCKET = "bucket"
 SOURCE_BATCH = "source_batch"
 # Message of the deliberate stop used to exercise recovery of a staged write.
 STOPPED_AFTER_STAGING = "stopped after staging"
@@ -39,33 +41,58 @@ def _stamp() -> str:
 
 
 class MonthTable:
-    """A Parquet table partitioned by ``month`` whose months are replaced as a whole."""
+    """A Parquet table partitioned by ``month`` (and optionally an entity bucket)
+    whose partitions are replaced as a whole."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
+                 partition_cols: tuple[str, ...] = (MONTH,)):
         self.spark = spark
         self.root = root
         self.schema = schema
+        self.partition_cols = partition_cols
         self.data = f"{root}/data"
         self.stage = f"{root}/stage"
 
-    def read(self, months: list[dt.date] | None = None) -> DataFrame:
-        """The stored rows; empty when nothing was written yet."""
+    def _part_filter(self, parts: list[tuple]):
+        cond = F.lit(True)
+        for i, c in enumerate(self.partition_cols):
+            cond = cond & F.col(c).isin(sorted({p[i] for p in parts}))
+        return cond
+
+    def read(self, parts: list[tuple] | None = None) -> DataFrame:
+        """The stored rows, pruned to the partitions ``parts`` when given."""
         if not fs.exists(self.spark, self.data):
             return self.spark.createDataFrame([], self.schema)
         df = self.spark.read.schema(self.schema).parquet(self.data)
-        if months is not None:
-            df = df.filter(F.col(MONTH).isin(list(months)))
+        if parts is not None:
+            df = df.filter(self._part_filter(parts))
         return df
 
-    def replace_months(self, content: DataFrame, months: list[dt.date],
-                       fail_after_stage: bool = False) -> None:
-        """Make ``content`` the whole content of ``months`` (stage, then overwrite)."""
-        if not months:
+    def parts_of(self, rows: DataFrame) -> list[tuple]:
+        """The distinct partitions ``rows`` fall in: a short list, the only thing collected."""
+        got = rows.select(*self.partition_cols).distinct().collect()
+        return sorted(tuple(r) for r in got)
+
+    def parts_frame(self, parts: list[tuple]) -> DataFrame:
+        fields = [self.schema[c] for c in self.partition_cols]
+        return self.spark.createDataFrame(parts, T.StructType(fields))
+
+    def replace_partitions(self, content: DataFrame, parts: list[tuple],
+                           fail_after_stage: bool = False) -> None:
+        """Make ``content`` the whole content of the partitions ``parts``.
+
+        The new content is staged first; a ``_READY`` marker lists the
+        partitions; then they are overwritten from the staged copy and ``_DONE``
+        is written.
+        """
+        if not parts:
             return
         content = content.select(*self.schema.fieldNames())
         txn = f"{self.stage}/{_stamp()}"
-        content.repartition(MONTH).write.partitionBy(MONTH).parquet(f"{txn}/data")
-        fs.write_text(self.spark, f"{txn}/_READY", json.dumps([m.isoformat() for m in months]))
+        (content.repartition(*self.partition_cols)
+         .write.partitionBy(*self.partition_cols).parquet(f"{txn}/data"))
+        listed = [[v.isoformat() if hasattr(v, "isoformat") else v for v in p] for p in parts]
+        fs.write_text(self.spark, f"{txn}/_READY", json.dumps(listed))
         if fail_after_stage:
             raise RuntimeError(STOPPED_AFTER_STAGING)
         self._apply(txn)
@@ -73,7 +100,7 @@ class MonthTable:
     def _apply(self, txn: str) -> None:
         staged = self.spark.read.schema(self.schema).parquet(f"{txn}/data")
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(MONTH).parquet(self.data))
+         .partitionBy(*self.partition_cols).parquet(self.data))
         fs.write_text(self.spark, f"{txn}/_DONE", "done\n")
 
     def recover(self) -> int:
@@ -88,15 +115,28 @@ class MonthTable:
 
 
 class FactStore(MonthTable):
-    """The fact table: one row per (entity, date), partitioned by month."""
+    """The fact table: one row per (entity, date), partitioned by month and by a
+    hash bucket of the entity, so a load rewrites only the (month, bucket)
+    partitions its keys fall in, never a whole month of every entity."""
 
-    def __init__(self, spark: SparkSession, root: str, spec: TableSpec = WEATHER):
+    def __init__(self, spark: SparkSession, root: str, spec: TableSpec = WEATHER,
+                 buckets: int = 4):
         fields = list(FACT_SCHEMA.fields) + [
             T.StructField(SOURCE_BATCH, T.LongType()),
             T.StructField(MONTH, T.DateType()),
+            T.StructField(BUCKET, T.IntegerType()),
         ]
-        super().__init__(spark, root, T.StructType(fields))
+        super().__init__(spark, root, T.StructType(fields), (MONTH, BUCKET))
         self.spec = spec
+        self.buckets = buckets
+
+    def bucket_of(self, entity: str):
+        """The bucket of an entity id: a stable hash modulo the bucket count."""
+        return F.pmod(F.xxhash64(F.col(entity)), F.lit(self.buckets)).cast("int")
+
+    def _with_parts(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(MONTH, F.trunc(self.spec.date, "month")).withColumn(
+            BUCKET, self.bucket_of(self.spec.entity))
 
     def facts(self) -> DataFrame:
         """The fact table as users see it."""
@@ -104,37 +144,34 @@ class FactStore(MonthTable):
 
     def initialise(self, facts: DataFrame) -> None:
         """Write ``facts`` as the whole table (rows stamped ``source_batch`` null)."""
-        rows = facts.select(*FACT_SCHEMA.fieldNames()).withColumn(
-            SOURCE_BATCH, F.lit(None).cast("long")).withColumn(
-            MONTH, F.trunc(self.spec.date, "month"))
-        rows.repartition(MONTH).write.mode("errorifexists").partitionBy(MONTH).parquet(self.data)
-
-    def touched_months(self, rows: DataFrame) -> list[dt.date]:
-        """The distinct months of ``rows``: a short list, the only thing collected."""
-        got = rows.select(F.trunc(self.spec.date, "month").alias(MONTH)).distinct().collect()
-        return sorted(r[MONTH] for r in got)
+        rows = self._with_parts(facts.select(*FACT_SCHEMA.fieldNames()).withColumn(
+            SOURCE_BATCH, F.lit(None).cast("long")))
+        (rows.repartition(MONTH, BUCKET).write.mode("errorifexists")
+         .partitionBy(MONTH, BUCKET).parquet(self.data))
 
     def write_rows(self, rows: DataFrame, loaded_at: dt.datetime, latest_wins: bool = False,
-                   fail_after_stage: bool = False) -> list[dt.date]:
+                   fail_after_stage: bool = False) -> list[tuple]:
         """Replace whole rows by key with ``rows`` (unique keys, typed date).
 
         ``rows`` may carry ``source_batch``.  With ``latest_wins`` an incoming row
         only replaces a stored row from an older or unknown batch, so applying
         batches in any grouping or arrival order ends in the batch-order result.
-        Returns the touched months.
+        Returns the touched (month, bucket) partitions.
         """
         spec = self.spec
         if SOURCE_BATCH not in rows.columns:
             rows = rows.withColumn(SOURCE_BATCH, F.lit(None).cast("long"))
-        incoming = rows.select(
+        incoming = self._with_parts(rows.select(
             *spec.fact_columns, F.lit(loaded_at).cast("timestamp").alias("loaded_at"),
             F.col(SOURCE_BATCH).cast("long").alias(SOURCE_BATCH),
-            F.trunc(spec.date, "month").alias(MONTH),
-        ).withColumn("_in", F.lit(1))
-        months = self.touched_months(incoming)
-        if not months:
+        )).withColumn("_in", F.lit(1))
+        parts = self.parts_of(incoming)
+        if not parts:
             return []
-        current = self.read(months).withColumn("_in", F.lit(0))
+        # Only the exact touched partitions; the pair list is bounded by months x buckets.
+        current = self.read(parts).join(
+            F.broadcast(self.parts_frame(parts)), list(self.partition_cols), "left_semi"
+        ).withColumn("_in", F.lit(0))
         if latest_wins:
             both = current.unionByName(incoming)
             rank = F.struct(F.coalesce(F.col(SOURCE_BATCH), F.lit(-(2 ** 62))), F.col("_in"))
@@ -145,8 +182,8 @@ class FactStore(MonthTable):
         else:
             kept = current.join(incoming.select(*spec.key), list(spec.key), "left_anti")
             merged = kept.unionByName(incoming)
-        self.replace_months(merged, months, fail_after_stage)
-        return months
+        self.replace_partitions(merged, parts, fail_after_stage)
+        return parts
 
 
 class TableFolder:

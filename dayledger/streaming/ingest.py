@@ -128,7 +128,7 @@ def stream_paths(root: str) -> tuple[str, str]:
 
 def incremental_ingest(spark: SparkSession, root: str, landed: DataFrame, facts: DataFrame,
                        dim: DataFrame, expected: int | None = 10, refresh_gold: bool = False,
-                       files_per_trigger: int | None = 2) -> Warehouse:
+                       files_per_trigger: int | None = None) -> Warehouse:
     """Start a warehouse from ``facts``, land ``landed`` and ingest it as a stream."""
     wh = Warehouse.create(spark, f"{root}/warehouse", dim, facts)
     if refresh_gold:
@@ -152,16 +152,16 @@ def restart_after_stop(spark: SparkSession, root: str, landed: DataFrame, facts:
     wh = Warehouse.create(spark, f"{root}/warehouse", dim, facts)
     watched, checkpoint = stream_paths(root)
     publish_batches(landed.filter(F.col("batch_id") <= stop_batch), watched)
-    run_incremental_ingest(wh, watched, checkpoint, expected, files_per_trigger=2)
+    run_incremental_ingest(wh, watched, checkpoint, expected)
     publish_batches(landed.filter(F.col("batch_id") > stop_batch), watched)
     first_new_epoch = _next_epoch(spark, checkpoint)
     try:
-        run_incremental_ingest(wh, watched, checkpoint, expected, files_per_trigger=2,
+        run_incremental_ingest(wh, watched, checkpoint, expected,
                                fail_on_epoch=first_new_epoch)
     except Exception as exc:
         if STOPPED_AFTER_STAGING not in str(exc):
             raise
-    run_incremental_ingest(wh, watched, checkpoint, expected, files_per_trigger=2)
+    run_incremental_ingest(wh, watched, checkpoint, expected)
     return wh
 
 
