@@ -7,7 +7,7 @@ WITH a AS (
 ), r AS (
   SELECT request_id, min(city_id) AS city_id, min(window_start) AS window_start,
          min(window_end) AS window_end, min(attempt) FILTER (WHERE ok) AS first_ok,
-         count(*) AS n, arg_max(error, attempt) AS last_error
+         count(*) AS n, max(attempt) AS last_attempt
   FROM a GROUP BY request_id
 )
 SELECT r.request_id, r.city_id, r.window_start, r.window_end,
@@ -16,5 +16,6 @@ SELECT r.request_id, r.city_id, r.window_start, r.window_end,
        CASE WHEN r.first_ok IS NULL THEN
          'failed to fetch ' || coalesce(c.city_name, '') || ' for ' || strftime(r.window_start, '%Y-%m-%d')
          || '..' || strftime(r.window_end, '%Y-%m-%d') || ' after ' || CAST(r.n AS VARCHAR)
-         || ' attempts: ' || coalesce(r.last_error, 'unusable body') END AS error
+         || ' attempts: ' || coalesce((SELECT error FROM a WHERE a.request_id = r.request_id
+                                        AND a.attempt = r.last_attempt), 'unusable body') END AS error
 FROM r LEFT JOIN cities c ON r.city_id = c.city_id

@@ -13,7 +13,7 @@ TABLES = ("cities", "city_feed", "landed_rows", "facts", "fetch_attempts", "arch
           "runs")
 
 
-def duck(folder: str, sql: str) -> pd.DataFrame:
+def duck(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
@@ -21,9 +21,11 @@ def duck(folder: str, sql: str) -> pd.DataFrame:
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     # Timestamps compare as UTC wall-clock values on both sides.
-    df = con.execute(sql).fetchdf()
+    cur = con.execute(sql)
+    columns = [d[0] for d in cur.description]
+    rows = cur.fetchall()
     con.close()
-    return df
+    return columns, rows
 
 
 def _norm(v, places: int):
@@ -61,10 +63,10 @@ def _as_date(v):
     return v
 
 
-def rows_of(df: pd.DataFrame, columns: list[str], places: int,
+def rows_of(records, columns: list[str], places: int,
             date_columns: set[str] = frozenset()) -> list[tuple]:
     out = []
-    for rec in df[columns].itertuples(index=False):
+    for rec in records:
         out.append(tuple(_norm(_as_date(v) if c in date_columns else v, places)
                          for c, v in zip(columns, rec)))
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
@@ -73,11 +75,11 @@ def rows_of(df: pd.DataFrame, columns: list[str], places: int,
 def compare(spark_df, folder: str, sql: str, places: int = 6) -> tuple[bool, str]:
     """Rows of ``spark_df`` equal the oracle's rows (same columns by name)."""
     dates = {f.name for f in spark_df.schema.fields if f.dataType.typeName() == "date"}
-    got = spark_df.toPandas()
-    want = duck(folder, sql)
-    if list(got.columns) != list(want.columns):
-        return False, f"columns differ: {list(got.columns)} vs {list(want.columns)}"
-    cols = list(got.columns)
+    cols = spark_df.columns
+    got = [tuple(r) for r in spark_df.collect()]
+    want_cols, want = duck(folder, sql)
+    if cols != want_cols:
+        return False, f"columns differ: {cols} vs {want_cols}"
     a, b = rows_of(got, cols, places, dates), rows_of(want, cols, places, dates)
     if a == b:
         return True, f"{len(a)} rows equal"
