@@ -169,8 +169,14 @@ def quality_verdict_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_report_json_job(spark: SparkSession, folder: str,
                             checked_at: str = DEFAULT_CHECKED_AT) -> DataFrame:
-    return quality.quality_report_json(_landed(spark, folder), checked_at,
+    """Write one JSON report document per batch and read the documents back."""
+    from dayledger.session import new_work_dir
+    out = new_work_dir(spark, "quality-reports")
+    docs = quality.quality_report_json(_landed(spark, folder), checked_at,
                                        DEFAULT_EXPECTED_CITIES)
+    quality.write_quality_reports(docs, out)
+    back = spark.read.schema("value string, batch_id bigint").option("basePath", out).text(out)
+    return back.select("batch_id", F.col("value").alias("report"))
 
 
 def failing_rows_detail_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -184,7 +190,13 @@ def constraint_violations_job(spark: SparkSession, folder: str) -> DataFrame:
 # Dimension and keyed writes -------------------------------------------------------
 
 def dim_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
-    return keyed_writes.dim_upsert(_t(spark, folder, "cities"), _t(spark, folder, "city_feed"))
+    """Apply the feed and store the result as a new version of the dimension."""
+    from dayledger.session import new_work_dir
+    from dayledger.sources.store import TableFolder
+    table = TableFolder(spark, new_work_dir(spark, "dim-city"))
+    table.write_version(_t(spark, folder, "cities"))
+    table.write_version(keyed_writes.dim_upsert(table.read(), _t(spark, folder, "city_feed")))
+    return table.read()
 
 
 def city_feed_rejects_job(spark: SparkSession, folder: str) -> DataFrame:

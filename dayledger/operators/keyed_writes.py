@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dayledger.functions.dates import iso_date
-from dayledger.operators.quality import BATCH, quality_verdict
+from dayledger.operators import quality
+from dayledger.operators.quality import BATCH
 from dayledger.spec import MESSAGE_LIMIT, WEATHER, TableSpec
 
 DIM_ATTRIBUTES = ("city_name", "country", "latitude", "longitude")
@@ -52,34 +53,35 @@ def constraint_violations(landed: DataFrame, spec: TableSpec = WEATHER,
     )
 
 
-def batch_refusals(landed: DataFrame, spec: TableSpec = WEATHER,
-                   batch: str = BATCH) -> DataFrame:
-    """One row per batch with ``refusal``: null when the batch can be loaded, else why not."""
-    v = constraint_violations(landed, spec, batch)
-    per_batch = v.groupBy(batch).agg(
-        F.max(F.when(F.col("reason") == "null_key", 1)).alias("_nk"),
-        F.max(F.when(F.col("reason") == "invalid_date", 1)).alias("_id"),
-        F.max(F.when(F.col("reason") == "repeated_key", 1)).alias("_rk"),
-    )
-    refusal = F.concat_ws(
+def _refusal(spec: TableSpec) -> Column:
+    text = F.concat_ws(
         "; ",
-        F.when(F.col("_nk").isNotNull(), F.lit(f"refused: null {spec.entity}")),
-        F.when(F.col("_id").isNotNull(), F.lit(f"refused: invalid {spec.date}")),
-        F.when(F.col("_rk").isNotNull(),
+        F.when(F.col("null_key_rows") > 0, F.lit(f"refused: null {spec.entity}")),
+        F.when(F.col("bad_date_rows") > 0, F.lit(f"refused: invalid {spec.date}")),
+        F.when(F.col("repeated_keys") > 0,
                F.lit(f"refused: repeated ({spec.entity}, {spec.date}) key")),
     )
-    batches = landed.select(batch).distinct()
-    return batches.join(per_batch, batch, "left").select(
-        batch, F.when(F.length(refusal) > 0, refusal).alias("refusal"))
+    return F.when(F.length(text) > 0, text)
+
+
+def batch_refusals(landed: DataFrame, spec: TableSpec = WEATHER,
+                   batch: str = BATCH) -> DataFrame:
+    """One row per batch with ``refusal``: null when the batch can be loaded, else why not."""
+    counts = quality.batch_counts(landed, spec, batch)
+    return counts.select(batch, _refusal(spec).alias("refusal"))
 
 
 def batch_gate(landed: DataFrame, expected: int | None = 10, spec: TableSpec = WEATHER,
                batch: str = BATCH) -> DataFrame:
-    """Per batch: the quality verdict, the constraint refusal and whether it is applied."""
-    verdict = quality_verdict(landed, expected, spec, batch)
-    refusals = batch_refusals(landed, spec, batch)
-    return verdict.join(refusals, batch, "left").withColumn(
-        "applied", F.col("passed") & F.col("refusal").isNull())
+    """Per batch: the quality verdict, the constraint refusal and whether it is applied.
+
+    Checks and constraints come out of the same aggregation, one pass over the rows.
+    """
+    res = quality.batch_results(landed, expected, spec, batch, keep_counts=True)
+    return res.select(
+        batch, "row_count", *quality.verdict_columns(F.col("results")),
+        _refusal(spec).alias("refusal"),
+    ).withColumn("applied", F.col("passed") & F.col("refusal").isNull())
 
 
 def typed_rows(landed: DataFrame, spec: TableSpec = WEATHER) -> DataFrame:

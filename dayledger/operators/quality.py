@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dayledger.functions.dates import iso_date
 from dayledger.functions.numbers import percent_text
 from dayledger.spec import WEATHER, TableSpec
 
@@ -46,7 +47,9 @@ def batch_counts(landed: DataFrame, spec: TableSpec = WEATHER, batch: str = BATC
 
     Columns: batch, ``n`` (rows), ``dup`` (rows minus distinct keys), ``range_<m>``
     and ``nulls_<m>`` per measure, ``inverted`` and ``seen`` (distinct entities,
-    null counting as one value).
+    null counting as one value), plus the load constraints: ``null_key_rows``,
+    ``bad_date_rows`` (entity present, date not a strict yyyy-MM-dd date) and
+    ``repeated_keys`` (valid keys held by more than one row).
     """
     entity, date = spec.key
     per_row = [_flag_count(_out_of_range(spec, m)).alias(f"range_{m}") for m in spec.measures]
@@ -54,11 +57,22 @@ def batch_counts(landed: DataFrame, spec: TableSpec = WEATHER, batch: str = BATC
     per_row.append(_flag_count(_inverted(spec)).alias("inverted"))
     summed = [f"range_{m}" for m in spec.measures] + [f"nulls_{m}" for m in spec.measures]
     summed.append("inverted")
+    summed += ["null_key_rows", "bad_date_rows", "repeated_keys"]
 
     # Level 1: one group per raw (batch, entity, date) key; null is a group value.
+    # A valid date has one spelling, so these groups are also the parsed keys.
     by_key = landed.groupBy(batch, entity, date).agg(
         F.count(F.lit(1)).alias("n"), *per_row
     )
+    no_entity = F.col(entity).isNull()
+    bad_date = ~no_entity & iso_date(date).isNull()
+    by_key = by_key.select(
+        "*",
+        F.when(no_entity, F.col("n")).otherwise(F.lit(0)).cast("long").alias("null_key_rows"),
+        F.when(bad_date, F.col("n")).otherwise(F.lit(0)).cast("long").alias("bad_date_rows"),
+        F.when(~no_entity & ~bad_date & (F.col("n") > 1), F.lit(1)).otherwise(F.lit(0))
+        .cast("long").alias("repeated_keys"),
+    )
     # Level 2: one group per (batch, entity); the groups below are distinct keys.
     by_entity = by_key.groupBy(batch, entity).agg(
         F.sum("n").alias("n"),
@@ -131,21 +145,25 @@ def _results_array(spec: TableSpec, expected: int | None) -> Column:
 
 
 def batch_results(landed: DataFrame, expected: int | None = 10, spec: TableSpec = WEATHER,
-                  batch: str = BATCH, batches: DataFrame | None = None) -> DataFrame:
+                  batch: str = BATCH, batches: DataFrame | None = None,
+                  keep_counts: bool = False) -> DataFrame:
     """One row per batch: ``row_count`` and ``results``, the ordered check results.
 
     ``batches`` optionally lists batch ids that must be reported even when they
-    hold no rows; an empty batch reports only the ``not_empty`` check.
+    hold no rows; an empty batch reports only the ``not_empty`` check.  With
+    ``keep_counts`` the columns of :func:`batch_counts` are kept as well.
     """
     counts = batch_counts(landed, spec, batch)
     if batches is not None:
         zero = [c for c in counts.columns if c != batch]
         counts = batches.select(batch).distinct().join(counts, batch, "left").fillna(0, zero)
     results = _results_array(spec, expected)
+    extra = [c for c in counts.columns if c != batch] if keep_counts else []
     return counts.select(
         batch,
         F.col("n").alias("row_count"),
         F.when(F.col("n") > 0, results).otherwise(F.slice(results, 1, 1)).alias("results"),
+        *extra,
     )
 
 
