@@ -187,7 +187,8 @@ def missing_dates(facts: DataFrame, dim: DataFrame, start: dt.date | str,
 
 
 def fact_dim_coverage(facts: DataFrame, dim: DataFrame) -> DataFrame:
-    """Every city id in the facts or the dimension: whether the dimension has it and its fact rows."""
+    """Every city id in the facts or the dimension: whether the dimension has it, and
+    its fact rows."""
     counts = facts.groupBy("city_id").agg(F.count(F.lit(1)).alias("fact_rows"))
     known = dim.select("city_id", F.lit(True).alias("in_cities")).distinct()
     return known.join(counts, "city_id", "full").select(

@@ -139,7 +139,8 @@ def _results_array(spec: TableSpec, expected: int | None) -> Column:
         seen = F.col("seen")
         results.append(_result(
             pos, spec.completeness_check, seen == F.lit(expected), False,
-            F.concat(seen.cast("string"), F.lit(f" of {expected} {spec.completeness_noun} present")),
+            F.concat(seen.cast("string"),
+                     F.lit(f" of {expected} {spec.completeness_noun} present")),
             F.greatest(F.lit(0), F.lit(expected) - seen)))
     return F.array(*results)
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import logging
 import uuid
 from dataclasses import dataclass
 
@@ -20,11 +19,11 @@ from pyspark.sql import types as T
 
 from dayledger.operators import analytics, keyed_writes, quality
 from dayledger.sources import bronze, csv_history, fs
-from dayledger.sources.store import BUCKET, MONTH, SOURCE_BATCH, FactStore, MonthTable, RunLog, TableFolder
+from dayledger.sources.store import (
+    BUCKET, MONTH, SOURCE_BATCH, FactStore, MonthTable, RunLog, TableFolder,
+)
 from dayledger.spec import DIM_SCHEMA, FACT_SCHEMA, MESSAGE_LIMIT, RUN_LOG_SCHEMA
 
-log = logging.getLogger(__name__)
-
 GOLD_MONTHLY_SCHEMA = T.StructType([
     T.StructField("city_id", T.StringType()),
     T.StructField("city_name", T.StringType()),

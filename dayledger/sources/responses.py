@@ -17,7 +17,7 @@ _DAILY_SCHEMA = "struct<time: array<string>, " + ", ".join(
     f"{m}: array<double>" for m in WEATHER_MEASURES) + ">"
 
 
-def _usable(attempts: DataFrame) -> Column:
+def usable_attempt(attempts: DataFrame) -> Column:
     """An attempt is usable when it has no error, status 200 and a JSON object body
     with a ``daily`` member (a JSON null member still counts as present)."""
     parsed = F.from_json(F.col("body"), "map<string,string>")
@@ -40,7 +40,7 @@ def fetch_outcomes(attempts: DataFrame) -> DataFrame:
     ``usable`` (bool).
     """
     counted = attempts.filter(F.col("attempt").between(1, MAX_ATTEMPTS)).withColumn(
-        "_ok", _usable(attempts))
+        "_ok", usable_attempt(attempts))
     first_ok = F.min(F.when(F.col("_ok"), F.struct(F.col("attempt").alias("a"),
                                                    F.col("body").alias("b"))))
     last = F.max(F.struct(F.col("attempt").alias("a"), F.col("error").alias("e")))

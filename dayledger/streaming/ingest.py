@@ -168,7 +168,3 @@ def restart_after_stop(spark: SparkSession, root: str, landed: DataFrame, facts:
 def _next_epoch(spark: SparkSession, checkpoint: str) -> int:
     names = [n for n in fs.list_names(spark, f"{checkpoint}/commits") if n.isdigit()]
     return max((int(n) for n in names), default=-1) + 1
-
-
-def facts_without_load_time(wh: Warehouse) -> DataFrame:
-    return wh.read_facts().drop("loaded_at")

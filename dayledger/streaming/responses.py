@@ -11,6 +11,11 @@ ask for endless empty micro-batches.  Whether an attempt is usable is decided by
 Spark built-ins before the state function; flattening the emitted payloads is
 built-ins again.  Each epoch writes its rows and failures to its own folders,
 replaced on replay.
+
+When the input is closed (an ``availableNow`` run that has read everything),
+requests still waiting -- their attempts stopped early or skipped a number --
+are resolved from the attempts seen with the batch rule (``fetch_outcomes``)
+and written to a ``final`` output, replaced on every close.
 """
 
 from __future__ import annotations
@@ -27,7 +32,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from dayledger.sources import fs
-from dayledger.sources.responses import _usable, check_outcomes, flatten_checked, outcome_failures
+from dayledger.sources.responses import (
+    check_outcomes, fetch_outcomes, flatten_checked, outcome_failures, usable_attempt,
+)
 from dayledger.spec import MAX_ATTEMPTS
 
 ATTEMPT_SCHEMA = ("attempt_id bigint, request_id bigint, city_id string, window_start date, "
@@ -129,8 +136,8 @@ def streaming_response_landing(spark: SparkSession, root: str, attempts: DataFra
     stream = reader.parquet(watched)
     marked = stream.select(
         "request_id", "city_id", "window_start", "window_end", "attempt", "error",
-        _usable(stream).alias("usable"),
-        F.when(_usable(stream), F.col("body")).alias("body"),
+        usable_attempt(stream).alias("usable"),
+        F.when(usable_attempt(stream), F.col("body")).alias("body"),
     )
     decided = marked.groupBy("request_id").applyInPandasWithState(
         decide_outcome, OUTCOME_SCHEMA, "state string", "append",
@@ -139,12 +146,32 @@ def streaming_response_landing(spark: SparkSession, root: str, attempts: DataFra
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
+    close_pending(spark, watched, out, dim)
     return _read_epochs(spark, f"{out}/rows", ROW_SCHEMA), _read_epochs(
         spark, f"{out}/failures", FAILURE_SCHEMA)
 
 
-def _read_epochs(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    names = [n for n in fs.list_names(spark, folder) if n.startswith("epoch=")]
+def close_pending(spark: SparkSession, watched: str, out: str, dim: DataFrame) -> None:
+    """Resolve, from the attempts seen, every request the stream has not decided."""
+    decided = _read_epochs(spark, f"{out}/rows", ROW_SCHEMA, final=False).select(
+        "request_id").unionByName(_read_epochs(
+            spark, f"{out}/failures", FAILURE_SCHEMA, final=False).select("request_id"))
+    attempts = spark.read.schema(ATTEMPT_SCHEMA).parquet(watched)
+    pending = fetch_outcomes(attempts).join(decided.distinct(), "request_id", "left_anti")
+    pending = pending.persist()
+    try:
+        checked = check_outcomes(pending.filter(F.col("usable")), dim)
+        flatten_checked(checked, dim).write.mode("overwrite").parquet(f"{out}/rows/final")
+        outcome_failures(pending, dim).write.mode("overwrite").parquet(
+            f"{out}/failures/final")
+    finally:
+        pending.unpersist()
+
+
+def _read_epochs(spark: SparkSession, folder: str, schema: str, final: bool = True
+                 ) -> DataFrame:
+    names = [n for n in fs.list_names(spark, folder)
+             if n.startswith("epoch=") or (final and n == "final")]
     if not names:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*[f"{folder}/{n}" for n in names])

@@ -107,3 +107,19 @@ def test_streamed_reports_equal_batch_reports(spark, workdir):
     rows = landed(spark)
     got = streaming_quality_reports(spark, workdir + "/q", rows, 10, files_per_trigger=1)
     assert sorted(got.collect()) == sorted(quality_report(rows, 10).collect())
+
+
+def test_streamed_responses_equal_batch_flatten(spark, data_root, workdir):
+    import os
+
+    from dayledger.session import read_table
+    from dayledger.sources.responses import ingest_failures, payload_flatten
+    from dayledger.streaming.responses import streaming_response_landing
+
+    folder = os.path.join(data_root, "odd")
+    attempts = read_table(spark, folder, "fetch_attempts")
+    cities = read_table(spark, folder, "cities")
+    rows, failures = streaming_response_landing(spark, workdir + "/resp", attempts, cities,
+                                                files_per_trigger=1)
+    assert sorted(rows.collect()) == sorted(payload_flatten(attempts, cities).collect())
+    assert sorted(failures.collect()) == sorted(ingest_failures(attempts, cities).collect())
