@@ -175,8 +175,7 @@ def quality_report_json_job(spark: SparkSession, folder: str,
     docs = quality.quality_report_json(_landed(spark, folder), checked_at,
                                        DEFAULT_EXPECTED_CITIES)
     quality.write_quality_reports(docs, out)
-    back = spark.read.schema("value string, batch_id bigint").option("basePath", out).text(out)
-    return back.select("batch_id", F.col("value").alias("report"))
+    return spark.read.schema("batch_id bigint, report string").parquet(out)
 
 
 def failing_rows_detail_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -252,26 +252,23 @@ def corrections_history(landed: DataFrame) -> DataFrame:
     """Keys landed by more than one batch: how many batches, how many distinct
     measure tuples, and the first and last batch.
 
-    Most keys land once, so a plain min/max aggregation first finds the keys
-    seen in two or more batches; the distinct counts then run only on those.
+    One aggregation per key.  Re-sends are the common case (most keys land more
+    than once), so pre-filtering single-batch keys would only add shuffles.
     """
     rows = landed.select(
         "batch_id", "city_id", iso_date("observed_date").alias("observed_date"),
         F.struct("temperature_2m_max", "temperature_2m_min", "temperature_2m_mean",
                  "precipitation_sum", "windspeed_10m_max").alias("_m"),
     ).filter(F.col("city_id").isNotNull() & F.col("observed_date").isNotNull())
-    resent = (
+    return (
         rows.groupBy("city_id", "observed_date")
-        .agg(F.min("batch_id").alias("first_batch"), F.max("batch_id").alias("last_batch"))
-        .filter(F.col("first_batch") < F.col("last_batch"))
-    )
-    counted = (
-        rows.join(resent.select("city_id", "observed_date"), ["city_id", "observed_date"],
-                  "left_semi")
-        .groupBy("city_id", "observed_date")
-        .agg(F.count_distinct("batch_id").alias("batches"),
-             F.count_distinct("_m").alias("versions"))
+        .agg(
+            F.count_distinct("batch_id").alias("batches"),
+            F.count_distinct("_m").alias("versions"),
+            F.min("batch_id").alias("first_batch"),
+            F.max("batch_id").alias("last_batch"),
+        )
+        .filter(F.col("batches") > 1)
+        .select("city_id", "observed_date", F.col("batches").cast("long"),
+                F.col("versions").cast("long"), "first_batch", "last_batch")
     )
-    return counted.join(resent, ["city_id", "observed_date"]).select(
-        "city_id", "observed_date", F.col("batches").cast("long"),
-        F.col("versions").cast("long"), "first_batch", "last_batch")

@@ -222,10 +222,13 @@ def quality_report_json(landed: DataFrame, checked_at: str, expected: int | None
     return res.select(batch, F.to_json(doc, {"ignoreNullFields": "false"}).alias("report"))
 
 
-def write_quality_reports(reports: DataFrame, path: str, batch: str = BATCH) -> None:
-    """Write one JSON document per batch, as text, into ``path/<batch>=<id>/``."""
-    (reports.repartition(batch).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(batch).text(path))
+def write_quality_reports(reports: DataFrame, path: str) -> None:
+    """Append the report documents, one row per batch (batch id, JSON text), to ``path``.
+
+    A table of documents keyed by batch rather than a folder per batch: many
+    small batches would otherwise cost one file and one listing each.
+    """
+    reports.write.mode("append").parquet(path)
 
 
 def failing_rows_detail(landed: DataFrame, spec: TableSpec = WEATHER,
