@@ -33,7 +33,10 @@ def shortest_float_text(c: Column) -> Column:
     Plain notation for exponents -4..15 and scientific notation (``1e-05``,
     ``1e+16``) outside, as Python prints floats.  Spark's own cast switches to
     ``4.0E-4`` style already below 1e-3, so those cases are rebuilt from the
-    mantissa digits and the exponent.
+    mantissa digits and the exponent.  The digits are the JVM's: on Java 17 a
+    few large-magnitude values print with one digit more than needed (still
+    reading back as the same double); coordinates and other values with up to
+    about twelve significant digits print exactly as Python prints them.
     """
     s = c.cast("string")
     mantissa = F.regexp_extract(s, r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$", 0)
@@ -60,7 +63,9 @@ def shortest_float_text(c: Column) -> Column:
         F.when(F.length(frac) > 0, F.concat(F.lit("."), frac)).otherwise(F.lit("")),
         F.lit("e"),
         F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")),
-        F.lpad(F.abs(exp).cast("string"), 2, "0"),
+        # At least two exponent digits, never truncated (lpad would cut 100 to 10).
+        F.when(F.abs(exp) < 10, F.concat(F.lit("0"), F.abs(exp).cast("string")))
+        .otherwise(F.abs(exp).cast("string")),
     )
     rebuilt = (
         F.when((exp >= -4) & (exp < 0), plain_small)
