@@ -13,9 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayledger.operators import analytics, keyed_writes, quality, runs
-from dayledger.session import read_table
+from dayledger.operators.crosscheck import crosscheck
+from dayledger.plans.report import refresh_report
+from dayledger.plans.warehouse import (
+    Warehouse, apply_landed_batches, batch_windows, export_history, gated_load, load_batch,
+    log_gated_batches, rebuild_gold, refresh_gold_months, restore_history,
+    restore_history_files, run_id_column, utc_now,
+)
+from dayledger.session import new_work_dir, read_table
 from dayledger.sources import csv_history, requests, responses
-from dayledger.spec import DEFAULT_ENDPOINT, DEFAULT_EXPECTED_CITIES
+from dayledger.sources.bronze import land_batches, read_bronze
+from dayledger.sources.store import RunLog, TableFolder
+from dayledger.spec import (
+    DEFAULT_ENDPOINT, DEFAULT_EXPECTED_CITIES, RUN_LOG_SCHEMA, WEATHER,
+)
+from dayledger.streaming.ingest import incremental_ingest, restart_after_stop
+from dayledger.streaming.quality_reports import streaming_quality_reports
+from dayledger.streaming.responses import streaming_response_landing
 
 # The day a scheduled run treats as today, and the stored history's first day.
 DEFAULT_TODAY = dt.date(2026, 11, 28)
@@ -170,7 +184,6 @@ def quality_verdict_job(spark: SparkSession, folder: str) -> DataFrame:
 def quality_report_json_job(spark: SparkSession, folder: str,
                             checked_at: str = DEFAULT_CHECKED_AT) -> DataFrame:
     """Write one JSON report document per batch and read the documents back."""
-    from dayledger.session import new_work_dir
     out = new_work_dir(spark, "quality-reports")
     docs = quality.quality_report_json(_landed(spark, folder), checked_at,
                                        DEFAULT_EXPECTED_CITIES)
@@ -190,8 +203,6 @@ def constraint_violations_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the feed and store the result as a new version of the dimension."""
-    from dayledger.session import new_work_dir
-    from dayledger.sources.store import TableFolder
     table = TableFolder(spark, new_work_dir(spark, "dim-city"))
     table.write_version(_t(spark, folder, "cities"))
     table.write_version(keyed_writes.dim_upsert(table.read(), _t(spark, folder, "city_feed")))
@@ -263,8 +274,6 @@ def facts_csv_restore_view(spark: SparkSession, folder: str) -> DataFrame:
 # back from storage.
 
 def _warehouse(spark: SparkSession, folder: str, name: str, with_facts: bool = True):
-    from dayledger.plans.warehouse import Warehouse
-    from dayledger.session import new_work_dir
 
     root = new_work_dir(spark, name)
     facts = _t(spark, folder, "facts") if with_facts else None
@@ -272,19 +281,16 @@ def _warehouse(spark: SparkSession, folder: str, name: str, with_facts: bool = T
 
 
 def _fact_output(df: DataFrame) -> DataFrame:
-    from dayledger.spec import WEATHER
     return df.select(*WEATHER.fact_columns)
 
 
 def gold_rebuild_job(spark: SparkSession, folder: str) -> DataFrame:
-    from dayledger.plans.warehouse import rebuild_gold
     wh = _warehouse(spark, folder, "gold-rebuild")
     rebuild_gold(wh)
     return rebuild_gold(wh)
 
 
 def fact_upsert_job(spark: SparkSession, folder: str, batch_id: int | None = None) -> DataFrame:
-    from dayledger.plans.warehouse import load_batch
     b = default_batch(spark, folder) if batch_id is None else batch_id
     wh = _warehouse(spark, folder, "fact-upsert")
     load_batch(wh, _landed(spark, folder), b)
@@ -293,7 +299,6 @@ def fact_upsert_job(spark: SparkSession, folder: str, batch_id: int | None = Non
 
 def gold_incremental_refresh_job(spark: SparkSession, folder: str, batch_id: int | None = None
                                  ) -> DataFrame:
-    from dayledger.plans.warehouse import load_batch, rebuild_gold, refresh_gold_months
     b = default_batch(spark, folder) if batch_id is None else batch_id
     wh = _warehouse(spark, folder, "gold-refresh")
     rebuild_gold(wh)
@@ -304,8 +309,6 @@ def gold_incremental_refresh_job(spark: SparkSession, folder: str, batch_id: int
 
 
 def facts_csv_export_job(spark: SparkSession, folder: str) -> DataFrame:
-    from dayledger.plans.warehouse import export_history
-    from dayledger.spec import WEATHER
     wh = _warehouse(spark, folder, "csv-export")
     out, _ = export_history(wh)
     back = spark.read.option("header", "true").option("escape", '"').csv(out)
@@ -315,15 +318,12 @@ def facts_csv_export_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def facts_csv_restore_job(spark: SparkSession, folder: str) -> DataFrame:
-    from dayledger.plans.warehouse import restore_history
     wh = _warehouse(spark, folder, "csv-restore")
     restore_history(wh, _t(spark, folder, "archive_lines"))
     return _fact_output(wh.read_facts())
 
 
 def history_roundtrip_job(spark: SparkSession, folder: str) -> DataFrame:
-    from dayledger.plans.warehouse import Warehouse, export_history, restore_history_files
-    from dayledger.session import new_work_dir
     source = _warehouse(spark, folder, "history-source")
     out, _ = export_history(source)
     empty = Warehouse.create(spark, new_work_dir(spark, "history-restored"),
@@ -333,18 +333,12 @@ def history_roundtrip_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bronze_landing_job(spark: SparkSession, folder: str) -> DataFrame:
-    from dayledger.session import new_work_dir
-    from dayledger.sources.bronze import land_batches, read_bronze
     root = new_work_dir(spark, "bronze")
     land_batches(_landed(spark, folder), root)
     return read_bronze(spark, root)
 
 
 def run_log_append_job(spark: SparkSession, folder: str) -> DataFrame:
-    from dayledger.plans.warehouse import run_id_column, utc_now
-    from dayledger.session import new_work_dir
-    from dayledger.sources.store import RunLog
-    from dayledger.spec import RUN_LOG_SCHEMA
     log_store = RunLog(spark, new_work_dir(spark, "run-log"))
     runs_table = _t(spark, folder, "runs")
     log_store.append(runs_table.select(*RUN_LOG_SCHEMA.fieldNames()))
@@ -371,7 +365,6 @@ def _busiest_window(attempts: DataFrame) -> tuple[dt.date, dt.date]:
 
 def gated_daily_load_job(spark: SparkSession, folder: str, start: dt.date | None = None,
                          end: dt.date | None = None) -> DataFrame:
-    from dayledger.plans.warehouse import gated_load
     attempts = _t(spark, folder, "fetch_attempts")
     if start is None or end is None:
         start, end = _busiest_window(attempts)
@@ -381,9 +374,6 @@ def gated_daily_load_job(spark: SparkSession, folder: str, start: dt.date | None
 
 
 def warehouse_rebuild_from_history_job(spark: SparkSession, folder: str) -> DataFrame:
-    from dayledger.plans.warehouse import (
-        apply_landed_batches, batch_windows, export_history, log_gated_batches, rebuild_gold,
-        restore_history, utc_now)
     wh = _warehouse(spark, folder, "rebuild", with_facts=False)
     restore_history(wh, _t(spark, folder, "archive_lines"))
     landed = _landed(spark, folder)
@@ -396,8 +386,6 @@ def warehouse_rebuild_from_history_job(spark: SparkSession, folder: str) -> Data
 
 
 def incremental_batch_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
-    from dayledger.session import new_work_dir
-    from dayledger.streaming.ingest import incremental_ingest
     wh = incremental_ingest(spark, new_work_dir(spark, "ingest"), _landed(spark, folder),
                             _t(spark, folder, "facts"), _t(spark, folder, "cities"),
                             DEFAULT_EXPECTED_CITIES)
@@ -406,8 +394,6 @@ def incremental_batch_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def restart_after_stop_job(spark: SparkSession, folder: str, stop_batch: int | None = None
                            ) -> DataFrame:
-    from dayledger.session import new_work_dir
-    from dayledger.streaming.ingest import restart_after_stop
     landed = _landed(spark, folder)
     if stop_batch is None:
         stop_batch = int(landed.agg(F.percentile_approx("batch_id", 0.5)).first()[0])
@@ -418,8 +404,6 @@ def restart_after_stop_job(spark: SparkSession, folder: str, stop_batch: int | N
 
 
 def streaming_gold_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
-    from dayledger.session import new_work_dir
-    from dayledger.streaming.ingest import incremental_ingest
     wh = incremental_ingest(spark, new_work_dir(spark, "gold-stream"), _landed(spark, folder),
                             _t(spark, folder, "facts"), _t(spark, folder, "cities"),
                             DEFAULT_EXPECTED_CITIES, refresh_gold=True)
@@ -427,15 +411,11 @@ def streaming_gold_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_quality_reports_job(spark: SparkSession, folder: str) -> DataFrame:
-    from dayledger.session import new_work_dir
-    from dayledger.streaming.quality_reports import streaming_quality_reports
     return streaming_quality_reports(spark, new_work_dir(spark, "report-stream"),
                                      _landed(spark, folder), DEFAULT_EXPECTED_CITIES)
 
 
 def streaming_response_landing_job(spark: SparkSession, folder: str) -> DataFrame:
-    from dayledger.session import new_work_dir
-    from dayledger.streaming.responses import streaming_response_landing
     rows, _ = streaming_response_landing(spark, new_work_dir(spark, "response-stream"),
                                          _t(spark, folder, "fetch_attempts"),
                                          _t(spark, folder, "cities"))
@@ -443,15 +423,12 @@ def streaming_response_landing_job(spark: SparkSession, folder: str) -> DataFram
 
 
 def report_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
-    from dayledger.plans.report import refresh_report
-    from dayledger.session import new_work_dir
     return refresh_report(_t(spark, folder, "facts"), _t(spark, folder, "cities"),
                           _t(spark, folder, "runs"), new_work_dir(spark, "report"))
 
 
 def second_source_crosscheck_job(spark: SparkSession, folder: str, tolerance: float = 0.5
                                  ) -> DataFrame:
-    from dayledger.operators.crosscheck import crosscheck
     second = responses.payload_flatten(_t(spark, folder, "fetch_attempts"),
                                        _t(spark, folder, "cities"))
     return crosscheck(_t(spark, folder, "facts"), second, tolerance)
