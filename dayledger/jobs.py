@@ -324,10 +324,10 @@ def facts_csv_restore_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def history_roundtrip_job(spark: SparkSession, folder: str) -> DataFrame:
-    source = _warehouse(spark, folder, "history-source")
-    out, _ = export_history(source)
-    empty = Warehouse.create(spark, new_work_dir(spark, "history-restored"),
-                             _t(spark, folder, "cities"))
+    """Export the facts as CSV, restore the files into an empty warehouse, read it back."""
+    root = new_work_dir(spark, "history")
+    out, _ = csv_history.export_facts(_t(spark, folder, "facts"), f"{root}/exports")
+    empty = Warehouse.create(spark, f"{root}/restored", _t(spark, folder, "cities"))
     restore_history_files(empty, out)
     return _fact_output(empty.read_facts())
 
