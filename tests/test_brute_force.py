@@ -36,3 +36,16 @@ def test_backfill_requests_cover_exactly_the_missing_dates(spark, data_root, fol
     for r in requests.collect():
         assert f"&start_date={r['start_date'].isoformat()}&end_date={r['end_date'].isoformat()}&" \
             in r["url"]
+
+
+def test_distributed_positions_equal_a_single_window(spark):
+    from pyspark.sql import Window
+
+    from dayledger.functions.ranking import with_position
+
+    df = spark.range(5000).select(
+        F.col("id"), (F.rand(7) * 100).cast("int").alias("v")).repartition(13)
+    order = [F.col("v").asc(), F.col("id").asc()]
+    got = with_position(df, order).select("id", "position")
+    want = df.select("id", F.row_number().over(Window.orderBy(*order)).alias("position"))
+    assert sorted(got.collect()) == sorted(want.collect())
