@@ -168,3 +168,20 @@ def test_restore_twice_keeps_rows(spark, wh, workdir):
 
 def test_restore_missing_folder_returns_zero(wh, workdir):
     assert restore_history_files(wh, workdir + "/no-such-export") == 0
+
+
+def test_stopped_write_leaves_table_unchanged_until_recovered(spark, wh):
+    from dayledger.operators.keyed_writes import typed_rows
+    from dayledger.plans.warehouse import utc_now
+    from dayledger.sources.store import STOPPED_AFTER_STAGING
+
+    load(wh, series(), 1)
+    before = sorted(wh.read_facts().drop("loaded_at").collect())
+    change = typed_rows(batch(spark, [record(observed_date="2026-08-02",
+                                             temperature_2m_max=50.0)], 2))
+    with pytest.raises(RuntimeError, match=STOPPED_AFTER_STAGING):
+        wh.facts.write_rows(change, utc_now(), fail_after_stage=True)
+    assert sorted(wh.read_facts().drop("loaded_at").collect()) == before
+    assert wh.recover() == 1
+    assert facts_of(wh)[("tun", "2026-08-02")]["temperature_2m_max"] == 50.0
+    assert wh.recover() == 0 and wh.read_facts().count() == 3
