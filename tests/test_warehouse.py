@@ -185,3 +185,13 @@ def test_stopped_write_leaves_table_unchanged_until_recovered(spark, wh):
     assert wh.recover() == 1
     assert facts_of(wh)[("tun", "2026-08-02")]["temperature_2m_max"] == 50.0
     assert wh.recover() == 0 and wh.read_facts().count() == 3
+
+
+def test_table_versions_replace_without_deleting(spark, workdir):
+    from dayledger.sources.store import TableFolder
+
+    table = TableFolder(spark, workdir + "/dim")
+    first = table.write_version(spark.createDataFrame(CITIES, DIM_SCHEMA))
+    table.write_version(spark.createDataFrame(CITIES[:1], DIM_SCHEMA))
+    assert table.read().count() == 1
+    assert spark.read.parquet(first).count() == 3
