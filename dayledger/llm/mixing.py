@@ -191,6 +191,12 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHAR
             .select(*docs.columns, "size", "source_size", "target", "repeats", "taken"))
 
 
+def take_mix(docs: DataFrame) -> DataFrame:
+    """The documents as often as the mix holds them, with their own columns only."""
+    times = F.explode(F.expr("sequence(1, repeats)")).alias("time")
+    return mix(docs).filter("repeats > 0").select(*docs.columns, times).drop("time")
+
+
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document the mix of all sources takes."""
     return mix(read_table(spark, folder, "documents").select("doc_id", "source", "text")).drop("text")

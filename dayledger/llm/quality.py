@@ -80,18 +80,21 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
     return vectors
 
 
+def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
+    """The mean of the vectors of each text's words; zeros for a text without words."""
+    rows, first = _word_rows(texts, letter_classes())
+    counts = np.diff(first)
+    pooled = np.zeros((len(counts), WIDTH), np.float32)
+    if len(rows):
+        pooled[counts > 0] = np.add.reduceat(vectors[rows], first[:-1][counts > 0], axis=0)
+    return pooled / np.maximum(counts, 1)[:, None].astype(np.float32)
+
+
 def _pool(vectors: np.ndarray):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes = letter_classes()
         for batch in chunks(batches):
-            rows, first = _word_rows(batch.column("text"), classes)
-            counts = np.diff(first)
-            pooled = np.zeros((len(counts), WIDTH), np.float32)
-            if len(rows):
-                pooled[counts > 0] = np.add.reduceat(vectors[rows], first[:-1][counts > 0], axis=0)
-            pooled /= np.maximum(counts, 1)[:, None]
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "pooled": pa.array(
-                [x.tobytes() for x in pooled], pa.binary())})
+                [x.tobytes() for x in pool(batch.column("text"), vectors)], pa.binary())})
     return run
 
 
@@ -141,35 +144,56 @@ def _features(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.float32).reshape(-1, WIDTH).astype(np.float64)
 
 
+def _scores(features: np.ndarray, network: Network | None) -> np.ndarray:
+    return network.probabilities(features) if network else np.full(len(features), 0.5)
+
+
 def _score(network: Network | None):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = (network.probabilities(_features(batch.column("pooled"))) if network
-                      else np.full(len(batch), 0.5))
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "score": scores})
+            yield pa.record_batch({"doc_id": batch.column("doc_id"),
+                                   "score": _scores(_features(batch.column("pooled")), network)})
     return run
 
 
+def _accept(vectors: np.ndarray, network: Network | None):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches):
+            scores = _scores(pool(batch.column("text"), vectors).astype(np.float64), network)
+            yield batch.filter(pa.array(scores >= KEPT_FROM))
+    return run
+
+
+def fit_quality(pooled: DataFrame, labels: DataFrame) -> Network | None:
+    """A network learnt from a bounded sample of labelled documents; none if a kind is missing."""
+    sample = training_sample(pooled, labels, "quality", SAMPLE).select("doc_id", "pooled", "target").toArrow().sort_by("doc_id")
+    y = sample.column("target").to_numpy()
+    return Network(_features(sample.column("pooled")), y) if len(np.unique(y)) == 2 else None
+
+
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` (probability of good quality) and ``predicted``.
 
     Every whole text is scored; a null or empty one is scored by its lack of words.  Only
     ``doc_id`` and ``text`` are read.  Without labels of both kinds every score is 0.5.
     """
-    spark = docs.sparkSession
-    stored = new_work_dir(spark, "quality")
+    stored = new_work_dir(docs.sparkSession, "quality")
     docs = docs.select("doc_id", "text")
     docs.mapInArrow(_pool(word_vectors(docs)), "doc_id bigint, pooled binary").write.parquet(stored)
-    pooled = spark.read.parquet(stored)
-    sample = training_sample(pooled, labels, "quality", SAMPLE).select("doc_id", "pooled", "target").orderBy(
-        "doc_id").toArrow()
-    y = sample.column("target").to_numpy()
-    network = Network(_features(sample.column("pooled")), y) if len(np.unique(y)) == 2 else None
-    return (pooled.mapInArrow(_score(network), "doc_id bigint, score double")
+    pooled = docs.sparkSession.read.parquet(stored)
+    return (pooled.mapInArrow(_score(fit_quality(pooled, labels)), "doc_id bigint, score double")
             .select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                     (F.col("score") >= KEPT_FROM).cast("int").alias("predicted")))
 
 
+def drop_poor(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents, with all their columns, that are not predicted to be of poor quality."""
+    vectors = word_vectors(docs)
+    taught = docs.join(labels.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "text")
+    network = fit_quality(taught.mapInArrow(_pool(vectors), "doc_id bigint, pooled binary"), labels)
+    return docs.mapInArrow(_accept(vectors, network), docs.schema)
+
+
 def scored_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality scores of all documents."""
     return score_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))

@@ -245,36 +245,58 @@ def train(texts: pa.Array, toxic: np.ndarray, rounds: int = 4, steps: int = 50,
     return Evidence(texts, toxic), network
 
 
-def _score(evidence: Evidence | None, network: Network | None):
+def _scores(texts: pa.Array, evidence: Evidence | None, network: Network | None) -> np.ndarray:
+    """Probability of each text's worst window; 0 for a text without words, or without a model."""
+    if network is None:
+        return np.zeros(len(texts))
+    words = Words(texts)
+    at, owner = windows(words)
+    worst = _worst(network.logits(evidence.inputs(words), at), owner, len(texts))
+    return _sigmoid(np.clip(worst, -50, 50)) * np.isfinite(worst)
+
+
+def _score(*model):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches):
+            yield pa.record_batch({"doc_id": batch.column("doc_id"),
+                                   "score": _scores(batch.column("text"), *model)})
+    return run
+
+
+def _accept(*model):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
-            scores = np.zeros(len(batch))
-            if network is not None:
-                words = Words(batch.column("text"))
-                at, owner = windows(words)
-                worst = _worst(network.logits(evidence.inputs(words), at), owner, len(batch))
-                scores = _sigmoid(np.clip(worst, -50, 50)) * np.isfinite(worst)
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "score": scores})
+            yield batch.filter(pa.array(_scores(batch.column("text"), *model) < REJECTED_FROM))
     return run
 
 
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> tuple[Evidence | None, Network | None]:
+    """A model learnt from a bounded sample of labelled documents; none if a kind is missing."""
+    short = docs.select("doc_id", "text").filter(F.length("text") <= SAMPLE_CHARACTERS)
+    sample = training_sample(short, labels, "toxic", SAMPLE).select("doc_id", "text", "target").toArrow().sort_by("doc_id")
+    toxic = sample.column("target").to_numpy().astype(np.int64)
+    if min(np.bincount(toxic, minlength=2)) < 4:
+        return None, None
+    return train(sample.column("text").combine_chunks(), toxic)
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` (probability of being toxic) and ``predicted``.
 
     Every whole text is scored; a text without words scores 0.  Only ``doc_id`` and ``text`` are
-    read.  Without labels of both kinds every score is 0.
+    read.  With fewer than four labels of either kind every score is 0.
     """
-    docs = docs.select("doc_id", "text")
-    short = docs.filter(F.length("text") <= SAMPLE_CHARACTERS)
-    sample = training_sample(short, labels, "toxic", SAMPLE).select("doc_id", "text", "target").toArrow().sort_by("doc_id")
-    toxic = sample.column("target").to_numpy().astype(np.int64)
-    texts = sample.column("text").combine_chunks()
-    model = train(texts, toxic) if min(np.bincount(toxic, minlength=2)) >= 4 else (None, None)
-    return (docs.mapInArrow(_score(*model), "doc_id bigint, score double")
+    model = fit_toxicity(docs, labels)
+    return (docs.select("doc_id", "text").mapInArrow(_score(*model), "doc_id bigint, score double")
             .select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                     (F.col("score") >= REJECTED_FROM).cast("int").alias("predicted")))
 
 
+def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents, with all their columns, that are not predicted to be toxic."""
+    return docs.mapInArrow(_accept(*fit_toxicity(docs, labels)), docs.schema)
+
+
 def scored_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity scores of all documents."""
     return score_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
