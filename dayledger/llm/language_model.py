@@ -114,7 +114,7 @@ def _choices(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How often each of a byte's 255 binary choices was 0 and 1, from counts of 256 bytes."""
     zeros, ones = [], []
     for level in range(8):
-        halves = counts.reshape(len(counts), 1 << level, 2, -1).sum(axis=3)
+        halves = counts.reshape(len(counts), 1 << level, 2, 128 >> level).sum(axis=3)
         zeros.append(halves[:, :, 0])
         ones.append(halves[:, :, 1])
     return np.concatenate(zeros, axis=1), np.concatenate(ones, axis=1)

@@ -64,19 +64,17 @@ def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray
     """
     order = np.argsort(-sizes, kind="stable")
     sizes, counts = sizes[order].astype(np.int64), counts[order].astype(np.int64)
-    taken, words = np.zeros(len(sizes), np.int64), int((sizes * counts).sum())
-    goal = max(0, min(budget, words) - KNAPSACK_WORDS // 2)
-    passed = got = 0
-    for k, (size, count) in enumerate(zip(sizes.tolist(), counts.tolist(), strict=True)):
-        passed += size * count
-        taken[k] = min(count, max(0, (goal * passed // max(words, 1) - got) // size))
-        got += int(taken[k]) * size
-    # Large documents may leave a wider gap than the program covers: fill it greedily.
+    words = int((sizes * counts).sum())
+    budget = min(budget, words)
+    taken = np.array([n * max(0, budget - KNAPSACK_WORDS) // max(words, 1) for n in counts.tolist()], np.int64)
+    gap = budget - int((taken * sizes).sum())
+    # Rounding down each share can leave more than the exact program should cover.
+    room = KNAPSACK_WORDS + int(sizes.max(initial=0))
     for k, size in enumerate(sizes.tolist()):
-        more = min(int(counts[k] - taken[k]), max(0, budget - got - KNAPSACK_WORDS) // size)
+        more = min(int(counts[k] - taken[k]), max(0, gap - room) // size)
         taken[k] += more
-        got += more * size
-    taken += _knapsack(sizes, counts - taken, min(budget, words) - got)
+        gap -= more * size
+    taken += _knapsack(sizes, counts - taken, gap)
     out = np.zeros(len(sizes), np.int64)
     out[order] = taken
     return out
@@ -85,7 +83,6 @@ def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray
 def _knapsack(sizes: np.ndarray, counts: np.ndarray, gap: int) -> np.ndarray:
     """Bounded subset sum: the multiset of sizes with the largest sum up to ``gap``."""
     taken = np.zeros(len(sizes), np.int64)
-    gap = int(min(gap, KNAPSACK_WORDS * 2))
     if gap <= 0:
         return taken
     # by[s]: the size that first reached the sum s; copies[s]: how often it occurs in s.
