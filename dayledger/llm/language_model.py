@@ -176,7 +176,7 @@ class ContextTree:
             total = np.zeros((len(one), 1))
             for k in range(8):
                 p = one[:, (1 << k) - 1:(2 << k) - 1]
-                total = np.stack([total + np.log10(1 - p), total + np.log10(p)], axis=2).reshape(len(one), -1)
+                total = np.stack([total + np.log10(1 - p), total + np.log10(p)], axis=2).reshape(len(one), 2 << k)
             out[level] = total
         return out
 
