@@ -11,9 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dayledger.session import checkpoint_root
+
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add ``name``: the 1-based position of each row in ``order`` (ties must be broken)."""
+    checkpoint_root(df.sparkSession)
     sorted_df = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
     # Pin the sorted partitioning so counting and numbering see identical partitions.
     sorted_df = sorted_df.checkpoint(eager=True)

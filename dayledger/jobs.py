@@ -16,8 +16,8 @@ from dayledger.operators import analytics, keyed_writes, quality, runs
 from dayledger.operators.crosscheck import crosscheck
 from dayledger.plans.report import refresh_report
 from dayledger.plans.warehouse import (
-    Warehouse, apply_landed_batches, batch_windows, export_history, gated_load, load_batch,
-    log_gated_batches, rebuild_gold, refresh_gold_months, restore_history,
+    Warehouse, apply_landed_batches, batch_windows, change_dimension, export_history, gated_load,
+    load_batch, log_gated_batches, rebuild_gold, refresh_gold_months, refresh_gold_summary, restore_history,
     restore_history_files, run_id_column, utc_now,
 )
 from dayledger.session import new_work_dir, read_table
@@ -27,7 +27,9 @@ from dayledger.sources.store import RunLog, TableFolder
 from dayledger.spec import (
     DEFAULT_ENDPOINT, DEFAULT_EXPECTED_CITIES, RUN_LOG_SCHEMA, WEATHER,
 )
-from dayledger.streaming.ingest import incremental_ingest, restart_after_stop
+from dayledger.streaming.ingest import (
+    incremental_ingest, publish_batches, restart_after_stop, run_incremental_ingest, stream_paths,
+)
 from dayledger.streaming.quality_reports import streaming_quality_reports
 from dayledger.streaming.responses import streaming_response_landing
 
@@ -218,11 +220,6 @@ def default_batch(spark: SparkSession, folder: str) -> int:
     return int(_landed(spark, folder).agg(F.max("batch_id")).first()[0])
 
 
-def fact_upsert_view(spark: SparkSession, folder: str, batch_id: int | None = None) -> DataFrame:
-    b = default_batch(spark, folder) if batch_id is None else batch_id
-    return keyed_writes.fact_upsert(_t(spark, folder, "facts"), _landed(spark, folder), b)
-
-
 def batch_change_set_job(spark: SparkSession, folder: str, batch_id: int | None = None
                          ) -> DataFrame:
     b = default_batch(spark, folder) if batch_id is None else batch_id
@@ -265,10 +262,6 @@ def archive_line_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
     return csv_history.archive_line_rejects(_t(spark, folder, "archive_lines"))
 
 
-def facts_csv_restore_view(spark: SparkSession, folder: str) -> DataFrame:
-    return csv_history.restore_facts(_t(spark, folder, "facts"), _t(spark, folder, "archive_lines"))
-
-
 # Warehouse jobs: each builds its own warehouse under a fresh folder of the
 # session's checkpoint root, seeded from the input tables, and reads the result
 # back from storage.
@@ -285,9 +278,7 @@ def _fact_output(df: DataFrame) -> DataFrame:
 
 
 def gold_rebuild_job(spark: SparkSession, folder: str) -> DataFrame:
-    wh = _warehouse(spark, folder, "gold-rebuild")
-    rebuild_gold(wh)
-    return rebuild_gold(wh)
+    return rebuild_gold(_warehouse(spark, folder, "gold-rebuild"))
 
 
 def fact_upsert_job(spark: SparkSession, folder: str, batch_id: int | None = None) -> DataFrame:
@@ -308,9 +299,48 @@ def gold_incremental_refresh_job(spark: SparkSession, folder: str, batch_id: int
     return wh.read_gold_monthly()
 
 
+def gold_summary_refresh_job(spark: SparkSession, folder: str, batch_id: int | None = None
+                             ) -> DataFrame:
+    """Load one batch and refresh the summary of the cities it touched."""
+    b = default_batch(spark, folder) if batch_id is None else batch_id
+    wh = _warehouse(spark, folder, "summary-refresh")
+    rebuild_gold(wh)
+    result = load_batch(wh, _landed(spark, folder), b)
+    if result.touched is not None:
+        refresh_gold_summary(wh, result.touched)
+    return wh.gold_summary.read()
+
+
+def dimension_change_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the dimension changes and carry them into the stored rollups."""
+    wh = _warehouse(spark, folder, "dimension-change")
+    rebuild_gold(wh)
+    change_dimension(wh, _t(spark, folder, "city_feed"))
+    return wh.read_gold_monthly()
+
+
+def existing_warehouse_run_job(spark: SparkSession, folder: str, start: dt.date | None = None,
+                               end: dt.date | None = None) -> DataFrame:
+    """Change one stored warehouse step by step: dimension, history, source load, landed batches."""
+    attempts = _t(spark, folder, "fetch_attempts")
+    if start is None or end is None:
+        start, end = _busiest_window(attempts)
+    root = _warehouse(spark, folder, "existing").root
+    rebuild_gold(Warehouse(spark, root))
+    change_dimension(Warehouse(spark, root), _t(spark, folder, "city_feed"))
+    wh = Warehouse(spark, root)
+    restore_history(wh, _t(spark, folder, "archive_lines"))
+    rebuild_gold(wh)
+    gated_load(wh, attempts, start, end, checked_at=DEFAULT_CHECKED_AT)
+    watched, checkpoint = stream_paths(root)
+    publish_batches(_landed(spark, folder), watched)
+    run_incremental_ingest(wh, watched, checkpoint, DEFAULT_EXPECTED_CITIES, refresh_gold=True)
+    export_history(wh)
+    return wh.read_gold_monthly()
+
+
 def facts_csv_export_job(spark: SparkSession, folder: str) -> DataFrame:
-    wh = _warehouse(spark, folder, "csv-export")
-    out, _ = export_history(wh)
+    out, _ = csv_history.export_facts(_t(spark, folder, "facts"), new_work_dir(spark, "csv-export"))
     back = spark.read.option("header", "true").option("escape", '"').csv(out)
     return back.select(
         "city_id", F.to_date("observed_date", "yyyy-MM-dd").alias("observed_date"),

@@ -100,17 +100,46 @@ class Warehouse:
 
 def rebuild_gold(wh: Warehouse) -> DataFrame:
     """Replace both rollups with fresh versions; returns (name, rows) read back."""
+    wh.recover()
     facts, dim = wh.read_facts(), wh.read_dim()
-    monthly = analytics.gold_monthly_city(facts, dim)
-    wh.gold_monthly.replace_partitions(monthly, wh.gold_monthly.parts_of(monthly))
+    wh.gold_monthly.replace_all(analytics.gold_monthly_city(facts, dim))
     wh.gold_summary.write_version(analytics.gold_city_summary(facts, dim))
     counts = [("gold_monthly_city", wh.gold_monthly.read().count()),
               ("gold_city_summary", wh.gold_summary.read().count())]
     return wh.spark.createDataFrame(counts, "name string, rows bigint")
 
 
+def refresh_gold(wh: Warehouse, touched: DataFrame) -> None:
+    """Bring both rollups in line after a change to the touched (city_id, month) pairs."""
+    refresh_gold_months(wh, touched)
+    refresh_gold_summary(wh, touched)
+
+
+def refresh_gold_summary(wh: Warehouse, touched: DataFrame) -> None:
+    """Recompute only the summary rows of the touched cities; other rows stay as stored."""
+    cities = touched.select("city_id").distinct()
+    facts = wh.read_facts().join(cities, "city_id", "left_semi")
+    fresh = analytics.gold_city_summary(facts, wh.read_dim())
+    kept = wh.gold_summary.read().join(cities, "city_id", "left_anti").select(*fresh.columns)
+    wh.gold_summary.write_version(kept.unionByName(fresh))
+
+
+def change_dimension(wh: Warehouse, feed: DataFrame) -> None:
+    """Apply dimension changes and carry new names and countries into both rollups.
+
+    Only rollup rows of cities that are new or show another name or country are recomputed.
+    """
+    wh.recover()
+    shown = ["city_id", "city_name", "country"]
+    before = wh.read_dim()
+    wh.dim.write_version(keyed_writes.dim_upsert(before, feed))
+    changed = wh.read_dim().select(*shown).join(before.select(*shown), shown, "left_anti")
+    refresh_gold(wh, wh.facts.read().join(changed, "city_id", "left_semi").select("city_id", MONTH))
+
+
 def refresh_gold_months(wh: Warehouse, touched: DataFrame) -> None:
     """Recompute only the monthly rollup rows of the touched (city_id, month) pairs."""
+    wh.gold_monthly.recover()
     touched = touched.select("city_id", MONTH).distinct()
     months = wh.gold_monthly.parts_of(touched)
     if not months:
@@ -139,7 +168,8 @@ def load_batch(wh: Warehouse, rows: DataFrame, batch_id: int,
     """Load one batch (batch rows with ``batch_id``) into the facts, or refuse it.
 
     Keys and dates are checked before anything is written; a refused batch
-    leaves the facts unchanged.  Returns the batch row count when loaded.
+    leaves the facts unchanged.  A loaded row replaces the stored one whatever batch
+    that came from.  Returns the batch row count when loaded.
     """
     rows = rows.filter(F.col("batch_id") == F.lit(batch_id))
     gate = keyed_writes.batch_refusals(rows).first()
@@ -147,8 +177,8 @@ def load_batch(wh: Warehouse, rows: DataFrame, batch_id: int,
         return LoadResult(0, None, None)
     if gate["refusal"] is not None:
         return LoadResult(0, gate["refusal"], None)
-    typed = keyed_writes.typed_rows(rows).withColumn(SOURCE_BATCH, F.col("batch_id"))
-    wh.facts.write_rows(typed, loaded_at or utc_now(), latest_wins=True)
+    typed = keyed_writes.typed_rows(rows)
+    wh.facts.write_rows(typed, loaded_at or utc_now())
     touched = typed.select("city_id", F.trunc("observed_date", "month").alias(MONTH)).distinct()
     return LoadResult(rows.count(), None, touched)
 
@@ -254,8 +284,7 @@ def gated_load(wh: Warehouse, attempts: DataFrame, start: dt.date, end: dt.date,
         batch = responses.payload_flatten(window, dim).withColumn("batch_id", F.lit(batch_id))
         failures = responses.ingest_failures(window, dim)
         bronze.land_batches(batch, wh.bronze)
-        landed = (bronze.read_bronze(spark, wh.bronze).filter(F.col("batch_id") == batch_id)
-                  if fs.exists(spark, wh.bronze) else batch.drop("request_id", "pos"))
+        landed = bronze.read_bronze(spark, wh.bronze, batch_id)
         expected = dim.count()
         ids = spark.createDataFrame([(batch_id,)], "batch_id bigint")
         report = quality.batch_results(landed, expected, batches=ids)

@@ -21,8 +21,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job-written tables.
 
     Reads ``spark.checkpoint.dir`` (or the directory already set on the context).
-    Only when neither is set -- a local session, as in tests -- a private folder is
-    created and registered as the checkpoint directory.
+    Only a local session may leave both unset; it gets a private folder.  On a cluster
+    executors do not see each other's disks, so a missing setting is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -30,6 +30,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="dayledger-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", configured)
     sc.setCheckpointDir(configured)
@@ -38,7 +40,4 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the checkpoint root for one job run."""
-    root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+    return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")

@@ -20,11 +20,14 @@ _DAILY_SCHEMA = "struct<time: array<string>, " + ", ".join(
 def usable_attempt(attempts: DataFrame) -> Column:
     """An attempt is usable when it has no error, status 200 and a JSON object body
     with a ``daily`` member (a JSON null member still counts as present)."""
-    parsed = F.from_json(F.col("body"), "map<string,string>")
+    # Wrapped in an array, text after the object makes a second element or breaks the parse.
+    parsed = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<map<string,string>>",
+                         {"allowSingleQuotes": "false"})
     return (
         F.col("error").isNull()
         & F.coalesce(F.col("http_status") == 200, F.lit(False))
-        & F.coalesce(F.map_contains_key(parsed, F.lit("daily")), F.lit(False))
+        & F.coalesce(F.size(parsed) == 1, F.lit(False))
+        & F.coalesce(F.map_contains_key(F.get(parsed, 0), F.lit("daily")), F.lit(False))
     )
 
 
@@ -41,8 +44,10 @@ def fetch_outcomes(attempts: DataFrame) -> DataFrame:
     """
     counted = attempts.filter(F.col("attempt").between(1, MAX_ATTEMPTS)).withColumn(
         "_ok", usable_attempt(attempts))
-    first_ok = F.min(F.when(F.col("_ok"), F.struct(F.col("attempt").alias("a"),
-                                                   F.col("body").alias("b"))))
+    # The same attempt can be on record twice when a window was fetched again: the newest counts.
+    first_ok = F.min(F.when(F.col("_ok"), F.struct(
+        F.col("attempt").alias("a"), (-F.unix_micros(F.col("requested_at").cast("timestamp"))).alias("t"),
+        F.col("body").alias("b"))))
     last = F.max(F.struct(F.col("attempt").alias("a"), F.col("error").alias("e")))
     agg = counted.groupBy("request_id").agg(
         F.min("city_id").alias("city_id"),
@@ -79,7 +84,7 @@ def _parsed_payloads(responses: DataFrame) -> DataFrame:
     """Usable bodies with ``daily`` parsed; mistyped arrays parse as null."""
     daily_text = F.from_json(F.col("body"), "map<string,string>")["daily"]
     return responses.filter(F.col("body").isNotNull()).withColumn(
-        "_daily", F.from_json(daily_text, _DAILY_SCHEMA))
+        "_daily", F.from_json(daily_text, _DAILY_SCHEMA, {"allowNonNumericNumbers": "false"}))
 
 
 def _payload_error(city: Column) -> tuple[Column, Column]:

@@ -34,6 +34,8 @@ BUCKET = "bucket"
 SOURCE_BATCH = "source_batch"
 # Message of the deliberate stop used to exercise recovery of a staged write.
 STOPPED_AFTER_STAGING = "stopped after staging"
+# Prefix of the marker that makes a whole version of a table current.
+_CURRENT = "_current-"
 
 
 def _stamp() -> str:
@@ -50,9 +52,22 @@ class MonthTable:
         self.root = root
         self.schema = schema
         self.partition_cols = partition_cols
-        self.data = f"{root}/data"
         self.stage = f"{root}/stage"
 
+    @property
+    def data(self) -> str:
+        """Folder of the current content: the newest version written as a whole, if any."""
+        marks = [n for n in fs.list_names(self.spark, self.root) if n.startswith(_CURRENT)]
+        return f"{self.root}/{marks[-1][len(_CURRENT):] if marks else 'data'}"
+
+    def replace_all(self, content: DataFrame) -> None:
+        """Make ``content`` the whole table; partitions that it lacks are gone."""
+        self.recover()
+        name = f"data-{_stamp()}"
+        (content.select(*self.schema.fieldNames()).repartition(*self.partition_cols)
+         .write.partitionBy(*self.partition_cols).parquet(f"{self.root}/{name}"))
+        fs.write_text(self.spark, f"{self.root}/{_CURRENT}{name}", name)
+
     def _part_filter(self, parts: list[tuple]):
         cond = F.lit(True)
         for i, c in enumerate(self.partition_cols):
@@ -104,14 +119,19 @@ class MonthTable:
         fs.write_text(self.spark, f"{txn}/_DONE", "done\n")
 
     def recover(self) -> int:
-        """Redo staged changes that were ready but never finished; returns how many."""
-        redone = 0
-        for name in fs.list_names(self.spark, self.stage):
+        """Finish the change that a stopped write left ready; returns how many were finished.
+
+        Every write starts with this, so only the newest ready change can be pending, and no
+        older staged copy ever overwrites newer rows.
+        """
+        for name in reversed(fs.list_names(self.spark, self.stage)):
             txn = f"{self.stage}/{name}"
-            if fs.exists(self.spark, f"{txn}/_READY") and not fs.exists(self.spark, f"{txn}/_DONE"):
+            if fs.exists(self.spark, f"{txn}/_READY"):
+                if fs.exists(self.spark, f"{txn}/_DONE"):
+                    return 0
                 self._apply(txn)
-                redone += 1
-        return redone
+                return 1
+        return 0
 
 
 class FactStore(MonthTable):
@@ -153,11 +173,13 @@ class FactStore(MonthTable):
                    fail_after_stage: bool = False) -> list[tuple]:
         """Replace whole rows by key with ``rows`` (unique keys, typed date).
 
-        ``rows`` may carry ``source_batch``.  With ``latest_wins`` an incoming row
-        only replaces a stored row from an older or unknown batch, so applying
-        batches in any grouping or arrival order ends in the batch-order result.
+        Without ``latest_wins`` incoming rows always replace stored ones.  With it,
+        rows carry ``source_batch`` and only replace a stored row from an older batch
+        or from a direct load, so applying landed batches in any grouping or arrival
+        order ends in the batch-order result.
         Returns the touched (month, bucket) partitions.
         """
+        self.recover()
         spec = self.spec
         if SOURCE_BATCH not in rows.columns:
             rows = rows.withColumn(SOURCE_BATCH, F.lit(None).cast("long"))

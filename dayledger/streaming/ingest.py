@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from dayledger.functions.dates import iso_date
 from dayledger.plans.warehouse import (
-    Warehouse, apply_landed_batches, batch_windows, log_gated_batches, refresh_gold_months,
+    Warehouse, apply_landed_batches, batch_windows, log_gated_batches, refresh_gold,
     utc_now,
 )
 from dayledger.sources import fs
@@ -34,17 +34,23 @@ from dayledger.sources.store import MONTH, STOPPED_AFTER_STAGING
 from dayledger.spec import LANDED_SCHEMA
 
 
-def publish_batches(landed: DataFrame, watched: str, files: int = 8) -> int:
+# A micro-batch takes files up to this size in all, so a long backlog comes in parts.
+MICRO_BATCH_BYTES = 64 << 30
+
+
+def publish_batches(landed: DataFrame, watched: str, files: int | None = None) -> int:
     """Land ``landed`` rows into the watched folder so each batch sits in one file.
 
     Files are first written to a sibling private folder and then renamed into
     ``watched`` one by one; a rename is atomic, so the stream never sees a
-    partial file.  Returns the number of files published.
+    partial file.  Without ``files`` Spark sizes the files by the data.  Returns the
+    number of files published.
     """
     spark = landed.sparkSession
+    spread = [files] if files else []
     private = f"{watched}-incoming/{uuid.uuid4().hex}"
     (landed.select(*LANDED_SCHEMA.fieldNames())
-     .repartition(files, "batch_id").sortWithinPartitions("batch_id")
+     .repartition(*spread, "batch_id").sortWithinPartitions("batch_id")
      .write.parquet(private))
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -67,6 +73,8 @@ def landed_stream(spark: SparkSession, watched: str, files_per_trigger: int | No
     reader = spark.readStream.schema(LANDED_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", MICRO_BATCH_BYTES)
     return reader.parquet(watched)
 
 
@@ -97,7 +105,7 @@ class BatchApplier:
                            .select("city_id",
                                    F.trunc(iso_date("observed_date"), "month").alias(MONTH))
                            .filter(F.col(MONTH).isNotNull()))
-                refresh_gold_months(wh, touched)
+                refresh_gold(wh, touched)
             gate.unpersist()
         finally:
             micro.unpersist()
