@@ -42,17 +42,17 @@ def test_fetch_retries_and_resolves(spark):
     dim = spark.createDataFrame(CITIES, DIM_SCHEMA)
     plan = request_plan(dim, dt.date(2026, 11, 28), endpoint="https://example.org/archive")
     source = FakeSource({
-        "tun": [TimeoutError("timed out"), TimeoutError("timed out"), (200, good_body())],
-        "alg": [(503, "busy")],
-        "cai": [(200, "{not json"), (200, good_body())],
+        "rig": [TimeoutError("timed out"), TimeoutError("timed out"), (200, good_body())],
+        "lis": [(503, "busy")],
+        "osl": [(200, "{not json"), (200, good_body())],
     }, {str(c[3]): c[0] for c in CITIES})
     attempts = fetch_requests(plan, transport=source, concurrency=1,
                               sleep=lambda seconds: None).cache()
     got = {r["city_id"]: r for r in fetch_responses(attempts, dim).collect()}
-    assert got["tun"]["attempts"] == 3 and got["tun"]["error"] is None
-    assert got["cai"]["attempts"] == 2
-    assert got["alg"]["attempts"] == 4
-    assert got["alg"]["error"].endswith("after 4 attempts: HTTP Error 503")
+    assert got["rig"]["attempts"] == 3 and got["rig"]["error"] is None
+    assert got["osl"]["attempts"] == 2
+    assert got["lis"]["attempts"] == 4
+    assert got["lis"]["error"].endswith("after 4 attempts: HTTP Error 503")
     assert payload_flatten(attempts, dim).count() == 2
 
 

@@ -8,25 +8,25 @@ from rows import CITIES
 ATTEMPTS = ("attempt_id bigint, request_id bigint, city_id string, window_start date, "
             "window_end date, attempt int, requested_at timestamp, http_status int, "
             "error string, body string")
-DAY = dt.date(2026, 8, 1)
+DAY = dt.date(2025, 3, 1)
 
 
 def body(tmax):
     """A made-up one-day response body."""
-    daily = {"time": ["2026-08-01"], **{m: [10.0] for m in WEATHER_MEASURES}}
+    daily = {"time": ["2025-03-01"], **{m: [10.0] for m in WEATHER_MEASURES}}
     daily["temperature_2m_max"] = [tmax]
     return json.dumps({"daily": daily})
 
 
 def attempts(spark, tmax_by_city):
-    rows = [(i, i, city, DAY, DAY, 1, dt.datetime(2026, 8, 7), 200, None, body(t))
+    rows = [(i, i, city, DAY, DAY, 1, dt.datetime(2025, 3, 7), 200, None, body(t))
             for i, (city, t) in enumerate(tmax_by_city.items())]
     return spark.createDataFrame(rows, ATTEMPTS)
 
 
 def test_passing_window_loads_and_logs(spark, workdir):
     wh = Warehouse.create(spark, workdir, spark.createDataFrame(CITIES, DIM_SCHEMA))
-    out = gated_load(wh, attempts(spark, {"tun": 20.0, "alg": 21.0, "cai": 22.0}), DAY, DAY,
+    out = gated_load(wh, attempts(spark, {"rig": 20.0, "lis": 21.0, "osl": 22.0}), DAY, DAY,
                      batch_id=1)
     assert out["status"] == "succeeded" and out["rows_loaded"] == 3 and out["message"] == "ok"
     assert wh.read_facts().count() == 3
@@ -36,16 +36,16 @@ def test_passing_window_loads_and_logs(spark, workdir):
         [("succeeded", True, 3)]
     reports = spark.read.parquet(wh.reports).collect()
     assert len(reports) == 1 and json.loads(reports[0]["report"])["passed"] is True
-    again = gated_load(wh, attempts(spark, {"tun": 20.0, "alg": 21.0, "cai": 22.0}), DAY, DAY,
+    again = gated_load(wh, attempts(spark, {"rig": 20.0, "lis": 21.0, "osl": 22.0}), DAY, DAY,
                        batch_id=2)
     assert again["status"] == "succeeded" and wh.read_facts().count() == 3
 
 
 def test_blocked_window_changes_no_facts(spark, workdir):
     wh = Warehouse.create(spark, workdir, spark.createDataFrame(CITIES, DIM_SCHEMA))
-    gated_load(wh, attempts(spark, {"tun": 20.0, "alg": 21.0, "cai": 22.0}), DAY, DAY, 1)
+    gated_load(wh, attempts(spark, {"rig": 20.0, "lis": 21.0, "osl": 22.0}), DAY, DAY, 1)
     before = sorted(wh.read_facts().drop("loaded_at").collect())
-    out = gated_load(wh, attempts(spark, {"tun": 99.9, "alg": 21.0, "cai": 22.0}), DAY, DAY, 2)
+    out = gated_load(wh, attempts(spark, {"rig": 99.9, "lis": 21.0, "osl": 22.0}), DAY, DAY, 2)
     assert out["status"] == "failed" and out["quality_passed"] is False
     assert out["message"] == "blocked by range_temperature_2m_max"
     assert sorted(wh.read_facts().drop("loaded_at").collect()) == before
@@ -54,9 +54,9 @@ def test_blocked_window_changes_no_facts(spark, workdir):
 
 def test_failed_source_drops_only_its_city(spark, workdir):
     wh = Warehouse.create(spark, workdir, spark.createDataFrame(CITIES, DIM_SCHEMA))
-    rows = attempts(spark, {"tun": 20.0, "alg": 21.0}).unionByName(spark.createDataFrame(
-        [(9 + k, 9, "cai", DAY, DAY, k, dt.datetime(2026, 8, 7), None, "timed out", None)
+    rows = attempts(spark, {"rig": 20.0, "lis": 21.0}).unionByName(spark.createDataFrame(
+        [(9 + k, 9, "osl", DAY, DAY, k, dt.datetime(2025, 3, 7), None, "timed out", None)
          for k in range(1, 5)], ATTEMPTS))
     out = gated_load(wh, rows, DAY, DAY, 1)
     assert out["status"] == "succeeded" and out["rows_loaded"] == 2
-    assert out["message"].startswith("Cairo: failed to fetch Cairo for 2026-08-01..2026-08-01")
+    assert out["message"].startswith("Oslo: failed to fetch Oslo for 2025-03-01..2025-03-01")

@@ -44,7 +44,7 @@ measure = st.one_of(st.none(), st.just(float("nan")), finite)
 
 
 @settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
-@given(st.lists(st.tuples(st.sampled_from(["tun", "alg", "zzz", "a,b", 'q"t']),
+@given(st.lists(st.tuples(st.sampled_from(["rig", "rig ", " lis", "a,b", 'q"t', '"']),
                           st.integers(0, 1500), measure, measure, measure, measure, measure),
                 min_size=1, max_size=60, unique_by=lambda t: (t[0], t[1])))
 def test_export_then_restore_is_exact(spark, tmp_path_factory, rows):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from dayledger.operators.quality import (
     failing_rows_detail, quality_report, quality_report_json, quality_verdict,
 )
-from rows import batch, record
+from rows import batch, observation
 
 
 def report(spark, records, expected=None):
@@ -21,7 +21,7 @@ def verdict(spark, records, expected=None):
 
 
 def test_clean_batch_passes(spark):
-    v = verdict(spark, [record(), record(city_id="alg")])
+    v = verdict(spark, [observation(), observation(city_id="lis")])
     assert v["passed"] and v["row_count"] == 2 and v["message"] == "ok"
 
 
@@ -34,95 +34,89 @@ def test_empty_batch_blocks_with_only_not_empty(spark):
 
 
 def test_duplicate_key_blocks(spark):
-    r = report(spark, [record(), record()])
+    r = report(spark, [observation(), observation()])
     assert not r["unique_city_date"]["passed"]
     assert r["unique_city_date"]["failing_rows"] == 1
 
 
 def test_three_copies_count_two(spark):
-    r = report(spark, [record()] * 3)
+    r = report(spark, [observation()] * 3)
     assert r["unique_city_date"]["failing_rows"] == 2
     assert r["unique_city_date"]["detail"] == "2 duplicate (city_id, observed_date) pairs"
 
 
 def test_distinct_cities_same_date_are_unique(spark):
-    assert report(spark, [record(), record(city_id="cai")])["unique_city_date"]["passed"]
+    assert report(spark, [observation(), observation(city_id="osl")])["unique_city_date"]["passed"]
 
 
 def test_raw_date_spelling_and_null_key_count_as_values(spark):
-    rows = [record(observed_date="2026-8-1"), record(), record(city_id=None),
-            record(city_id=None)]
+    rows = [observation(observed_date="2025-3-1"), observation(), observation(city_id=None),
+            observation(city_id=None)]
     assert report(spark, rows)["unique_city_date"]["failing_rows"] == 1
 
 
-def test_range_violations(spark):
-    r = report(spark, [record(temperature_2m_max=400.0)])
-    assert not r["range_temperature_2m_max"]["passed"]
-    assert r["range_temperature_2m_max"]["failing_rows"] == 1
-    assert r["range_temperature_2m_max"]["detail"] == "expected -60.0 to 60.0; 1 rows outside"
-    assert not report(spark, [record(precipitation_sum=-5.0)])["range_precipitation_sum"]["passed"]
+def test_values_just_outside_their_bounds_fail(spark):
+    rows = [observation(temperature_2m_max=60.5), observation("lis", temperature_2m_max=-60.25),
+            observation("osl", precipitation_sum=-0.25)]
+    r = report(spark, rows)
+    assert r["range_temperature_2m_max"]["failing_rows"] == 2
+    assert r["range_temperature_2m_max"]["detail"] == "expected -60.0 to 60.0; 2 rows outside"
+    assert r["range_precipitation_sum"]["failing_rows"] == 1 and r["range_windspeed_10m_max"]["passed"]
 
 
-def test_range_bounds_inclusive_nan_fails_null_skipped(spark):
-    assert report(spark, [record(temperature_2m_max=60.0)])["range_temperature_2m_max"]["passed"]
-    assert not report(spark, [record(temperature_2m_max=60.01)])[
-        "range_temperature_2m_max"]["passed"]
-    assert not report(spark, [record(temperature_2m_max=float("nan"))])[
-        "range_temperature_2m_max"]["passed"]
-    assert report(spark, [record(temperature_2m_max=None)])["range_temperature_2m_max"]["passed"]
+def test_bounds_belong_to_the_range_nan_does_not_and_null_is_skipped(spark):
+    values = [60.0, -60.0, None, float("nan")]
+    rows = [observation(observed_date=f"2025-03-{k + 1:02d}", temperature_2m_max=v) for k, v in enumerate(values)]
+    assert report(spark, rows)["range_temperature_2m_max"]["failing_rows"] == 1
 
 
-def test_inverted_temperatures_block(spark):
-    r = report(spark, [record(temperature_2m_max=10.0, temperature_2m_min=30.0)])
-    assert not r["max_not_below_min"]["passed"] and r["max_not_below_min"]["failing_rows"] == 1
+def test_only_a_maximum_below_the_minimum_is_inverted(spark):
+    pairs = [(4.0, 4.5), (4.5, 4.5), (5.0, float("nan")), (None, 3.0)]
+    rows = [observation(observed_date=f"2025-03-{k + 1:02d}", temperature_2m_max=high, temperature_2m_min=low)
+            for k, (high, low) in enumerate(pairs)]
+    assert report(spark, rows)["max_not_below_min"]["failing_rows"] == 1
 
 
-def test_equal_or_nan_temperatures_are_not_inverted(spark):
-    rows = [record(temperature_2m_max=20.0, temperature_2m_min=20.0),
-            record(city_id="alg", temperature_2m_min=float("nan"), temperature_2m_max=5.0)]
-    assert report(spark, rows)["max_not_below_min"]["failing_rows"] == 0
-
-
-def test_sparse_column_warns_without_blocking(spark):
-    rows = [record(city_id=f"c{i}", precipitation_sum=None) for i in range(10)]
-    v = verdict(spark, rows, 10)
-    assert v["passed"] and v["warnings"] == "nulls_precipitation_sum"
+def test_missing_values_warn_but_do_not_block(spark):
+    rows = [observation(f"c{k}", **({"windspeed_10m_max": None} if k % 3 else {})) for k in range(12)]
+    v = verdict(spark, rows, 12)
+    assert v["passed"] and v["warnings"] == "nulls_windspeed_10m_max"
 
 
 def test_null_ratio_boundary_and_percent_text(spark):
-    ten = [record(city_id=f"c{i}") for i in range(10)]
+    ten = [observation(city_id=f"c{i}") for i in range(10)]
     one = [dict(r, temperature_2m_mean=None) if i == 0 else r for i, r in enumerate(ten)]
     two = [dict(r, temperature_2m_mean=None) if i < 2 else r for i, r in enumerate(ten)]
     r1 = report(spark, one)["nulls_temperature_2m_mean"]
     assert r1["passed"] and r1["failing_rows"] == 1 and r1["detail"].startswith("1 nulls (10.0%)")
     assert not report(spark, two)["nulls_temperature_2m_mean"]["passed"]
-    sixteen = [record(city_id=f"c{i}") for i in range(16)]
+    sixteen = [observation(city_id=f"c{i}") for i in range(16)]
     sixteen[0] = dict(sixteen[0], windspeed_10m_max=None)
     assert report(spark, sixteen)["nulls_windspeed_10m_max"]["detail"] == \
         "1 nulls (6.2%), tolerance 10%"
 
 
 def test_nan_is_not_null(spark):
-    r = report(spark, [record(precipitation_sum=float("nan"))])
+    r = report(spark, [observation(precipitation_sum=float("nan"))])
     assert r["nulls_precipitation_sum"]["failing_rows"] == 0
 
 
 def test_completeness(spark):
-    r = report(spark, [record()], expected=10)["completeness_cities"]
+    r = report(spark, [observation()], expected=10)["completeness_cities"]
     assert not r["passed"] and not r["blocking"] and r["failing_rows"] == 9
     assert r["detail"] == "1 of 10 cities present"
-    eleven = [record(city_id=f"c{i}") for i in range(11)]
+    eleven = [observation(city_id=f"c{i}") for i in range(11)]
     r = report(spark, eleven, expected=10)["completeness_cities"]
     assert not r["passed"] and r["failing_rows"] == 0
 
 
 def test_without_expected_count_there_are_thirteen_checks(spark):
-    assert len(report(spark, [record()])) == 13
-    assert len(report(spark, [record()], expected=10)) == 14
+    assert len(report(spark, [observation()])) == 13
+    assert len(report(spark, [observation()], expected=10)) == 14
 
 
 def test_report_json_keeps_every_field(spark):
-    doc = quality_report_json(batch(spark, [record()]), "2026-11-28T15:25:45+00:00", 1).first()
+    doc = quality_report_json(batch(spark, [observation()]), "2026-11-28T15:25:45+00:00", 1).first()
     parsed = json.loads(doc["report"])
     assert parsed["passed"] is True and parsed["row_count"] == 1
     assert parsed["checked_at"] == "2026-11-28T15:25:45+00:00"
@@ -131,7 +125,7 @@ def test_report_json_keeps_every_field(spark):
 
 
 def test_ten_clean_cities_report_in_order(spark):
-    rows = [record(city_id=f"c{i}") for i in range(10)]
+    rows = [observation(city_id=f"c{i}") for i in range(10)]
     names = [r["name"] for r in quality_report(batch(spark, rows), 10)
              .orderBy("position").collect()]
     assert names == [
@@ -143,17 +137,17 @@ def test_ten_clean_cities_report_in_order(spark):
 
 
 def test_failing_rows_detail_lists_every_copy_and_rule(spark):
-    rows = [record(), record(), record(city_id="alg", temperature_2m_max=99.0,
-                                       temperature_2m_min=100.0), record(city_id="cai")]
+    rows = [observation(), observation(), observation(city_id="lis", temperature_2m_max=88.0,
+                                       temperature_2m_min=90.5), observation(city_id="osl")]
     got = failing_rows_detail(batch(spark, rows)).orderBy("city_id").collect()
-    assert [r["city_id"] for r in got] == ["alg", "tun", "tun"]
+    assert [r["city_id"] for r in got] == ["lis", "rig", "rig"]
     assert got[0]["reasons"] == ["range_temperature_2m_max", "range_temperature_2m_min",
                                  "max_not_below_min"]
     assert got[1]["reasons"] == ["duplicate"]
 
 
 def test_report_is_independent_of_partitioning(spark):
-    rows = [record(city_id=f"c{i % 4}", observed_date=f"2026-08-{i % 7 + 1:02d}",
+    rows = [observation(city_id=f"c{i % 4}", observed_date=f"2025-03-{i % 7 + 1:02d}",
                    temperature_2m_max=float(i * 7 % 90)) for i in range(60)]
     df = batch(spark, rows)
     a = sorted(quality_report(df.repartition(1), 10).collect())

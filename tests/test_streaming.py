@@ -11,21 +11,21 @@ from dayledger.streaming.ingest import (
 )
 from dayledger.streaming.quality_reports import streaming_quality_reports
 from dayledger.operators.quality import quality_report
-from rows import CITIES, batch, record, series
+from rows import CITIES, batch, days, observation
 
 
 def landed(spark):
     """Made-up batches: corrections, a blocked batch, a refused batch and late rows."""
     parts = [
-        batch(spark, series("tun", 1, 3), 1),
-        batch(spark, series("alg", 1, 3), 2),
-        batch(spark, [record(observed_date="2026-08-01", temperature_2m_max=40.0)], 3),
-        batch(spark, [record(observed_date="2026-08-02", temperature_2m_max=999.9)], 4),
-        batch(spark, [record(city_id="cai"), record(city_id="cai")], 5),
-        batch(spark, [record(observed_date="2026-07-01", precipitation_sum=None),
-                      record(city_id="alg", observed_date="2026-08-01",
+        batch(spark, days("rig", 1, 3), 1),
+        batch(spark, days("lis", 1, 3), 2),
+        batch(spark, [observation(observed_date="2025-03-01", temperature_2m_max=40.0)], 3),
+        batch(spark, [observation(observed_date="2025-03-02", temperature_2m_max=999.9)], 4),
+        batch(spark, [observation(city_id="osl"), observation(city_id="osl")], 5),
+        batch(spark, [observation(observed_date="2025-02-01", precipitation_sum=None),
+                      observation(city_id="lis", observed_date="2025-03-01",
                              temperature_2m_mean=None)], 6),
-        batch(spark, [record(observed_date="2026-08-01", temperature_2m_max=41.0)], 7),
+        batch(spark, [observation(observed_date="2025-03-01", temperature_2m_max=41.0)], 7),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -34,7 +34,7 @@ def landed(spark):
 
 
 def start_facts(spark):
-    rows = [("tun", dt.date(2026, 8, 1), 1.0, 1.0, 1.0, 1.0, 1.0, dt.datetime(2026, 8, 2)),
+    rows = [("rig", dt.date(2025, 3, 1), 1.0, 1.0, 1.0, 1.0, 1.0, dt.datetime(2025, 3, 2)),
             ("zzz", dt.date(2026, 6, 1), 2.0, 2.0, 2.0, 2.0, 2.0, dt.datetime(2026, 6, 2))]
     return spark.createDataFrame(rows, FACT_SCHEMA)
 
@@ -66,7 +66,7 @@ def test_stream_equals_batch_order_whatever_the_arrival(spark, workdir):
     got = ingest(spark, workdir + "/a", [[7, 6], [5, 4, 3], [2, 1]], files_per_trigger=1)
     assert table(got.read_facts()) == want
     assert dict((r["city_id"], r["temperature_2m_max"]) for r in got.read_facts()
-                .filter("observed_date = '2026-08-01'").collect())["tun"] == 41.0
+                .filter("observed_date = '2025-03-01'").collect())["rig"] == 41.0
     log = got.run_log.read()
     assert log.count() == 7 and log.filter("status = 'failed'").count() == 2
 
@@ -98,7 +98,7 @@ def test_incremental_gold_equals_full_rebuild(spark, workdir):
                            files_per_trigger=1)
     full = gold_monthly_city(wh.read_facts(), wh.read_dim())
     assert sorted(wh.read_gold_monthly().collect()) == sorted(full.collect())
-    touched = spark.createDataFrame([("tun", dt.date(2026, 8, 1))], "city_id string, month date")
+    touched = spark.createDataFrame([("rig", dt.date(2025, 3, 1))], "city_id string, month date")
     refresh_gold_months(wh, touched)
     assert sorted(wh.read_gold_monthly().collect()) == sorted(full.collect())
 
