@@ -24,7 +24,7 @@ HIDDEN = 8
 TABLE = 1 << 17
 GROUPS = (3, 4)
 # Labelled documents of each class that teach, at most, and how long their texts may be.
-SAMPLE, SAMPLE_CHARACTERS = 3000, 20_000
+SAMPLE, SAMPLE_CHARACTERS = 1500, 20_000
 REJECTED_FROM = 0.5
 # Documents of each kind added to a feature's counts, so that rare ones say little.
 PRIOR = 1.0
@@ -68,25 +68,28 @@ class Evidence:
     """Log odds of words and character groups between toxic and other documents."""
 
     def __init__(self, texts: pa.Array, toxic: np.ndarray):
-        words = Words(texts)
-        owner = np.repeat(np.arange(len(toxic)), np.diff(words.first))
-        self.words = self._odds(owner, words.codes[words.which], toxic)
-        self.groups = []
-        for rows, first in words.groups:
-            sizes = np.diff(np.append(first, len(rows)))[words.which]
-            at = np.repeat(first[words.which] - (np.cumsum(sizes) - sizes), sizes) + np.arange(int(sizes.sum()))
-            self.groups.append(self._odds(np.repeat(owner, sizes), rows[at], toxic))
-            self.groups[-1][0] = 0
+        # For words and each group length: documents with a feature, not toxic and toxic.
+        seen = np.zeros((1 + len(GROUPS), 2, TABLE))
+        for part in chunks([pa.record_batch({"text": texts, "toxic": toxic})]):
+            words, kind = Words(part.column("text")), part.column("toxic").to_numpy()
+            owner = np.repeat(np.arange(len(kind)), np.diff(words.first))
+            self._count(seen[0], owner, words.codes[words.which], kind)
+            for table, (rows, first) in zip(seen[1:], words.groups, strict=True):
+                sizes = np.diff(np.append(first, len(rows)))[words.which]
+                at = np.repeat(first[words.which] - (np.cumsum(sizes) - sizes), sizes) + np.arange(int(sizes.sum()))
+                self._count(table, np.repeat(owner, sizes), rows[at], kind)
+        no, yes = (max(int((toxic == k).sum()), 1) for k in (0, 1))
+        share = yes / (yes + no)
+        odds = np.log((seen[:, 1] + 2 * PRIOR * share) / yes * no / (seen[:, 0] + 2 * PRIOR * (1 - share)))
+        odds[1:, 0] = 0
+        self.words, *self.groups = odds.astype(np.float32)
 
     @staticmethod
-    def _odds(owner: np.ndarray, rows: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    def _count(seen: np.ndarray, owner: np.ndarray, rows: np.ndarray, toxic: np.ndarray) -> None:
         pairs = np.sort(owner.astype(np.int64) * TABLE + rows)
         pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-        kind = toxic[pairs // TABLE]
-        yes, no = (np.bincount(pairs[kind == k] % TABLE, minlength=TABLE) for k in (1, 0))
-        n_yes, n_no = max(int((toxic == 1).sum()), 1), max(int((toxic == 0).sum()), 1)
-        share = n_yes / (n_yes + n_no)
-        return np.log((yes + 2 * PRIOR * share) / n_yes * n_no / (no + 2 * PRIOR * (1 - share))).astype(np.float32)
+        for kind in (0, 1):
+            seen[kind] += np.bincount(pairs[toxic[pairs // TABLE] == kind] % TABLE, minlength=TABLE)
 
     def inputs(self, words: Words) -> np.ndarray:
         """One row of numbers for each distinct word, and a last row of zeros for no word."""
@@ -211,6 +214,18 @@ def _worst(logits: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
     return worst
 
 
+def _prepared(texts: pa.Array, evidence: Evidence) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Inputs of the words of all texts, the windows over them and the text of each window."""
+    parts, words_before, texts_before = [], 0, 0
+    for part in chunks([pa.record_batch({"text": texts})]):
+        words = Words(part.column("text"))
+        at, owner = windows(words)
+        parts.append((evidence.inputs(words), (at + words_before).astype(np.int32), owner + texts_before))
+        words_before += len(words.codes) + 1
+        texts_before += len(part)
+    return tuple(np.concatenate(x) for x in zip(*parts, strict=True))
+
+
 def train(texts: pa.Array, toxic: np.ndarray, rounds: int = 4, steps: int = 50, seed: int = 2
           ) -> tuple[Evidence, Network]:
     """Fit evidence on one half of the texts and the network on the other.
@@ -221,10 +236,10 @@ def train(texts: pa.Array, toxic: np.ndarray, rounds: int = 4, steps: int = 50,
     rng = np.random.default_rng(seed)
     half = rng.permutation(len(toxic)) % 2 == 0
     evidence = Evidence(texts.filter(pa.array(half)), toxic[half])
-    words, y = Words(texts.filter(pa.array(~half))), toxic[~half]
-    inputs, (at, owner) = evidence.inputs(words), windows(words)
+    y = toxic[~half]
+    inputs, at, owner = _prepared(texts.filter(pa.array(~half)), evidence)
     network = Network()
-    looks = inputs[at, :3].max(axis=1).sum(axis=1)
+    looks = sum(inputs[:, k][at].max(axis=1) for k in range(INPUTS - 1))
     moments = [[np.zeros_like(w) for w in network.weights] for _ in range(2)]
     step = 0
     for _ in range(rounds):
