@@ -17,8 +17,8 @@ from dayledger.operators.crosscheck import crosscheck
 from dayledger.plans.report import refresh_report
 from dayledger.plans.warehouse import (
     Warehouse, apply_landed_batches, batch_windows, change_dimension, export_history, gated_load,
-    load_batch, log_gated_batches, rebuild_gold, refresh_gold_months, refresh_gold_summary, restore_history,
-    restore_history_files, run_id_column, utc_now,
+    load_backfill, load_batch, log_gated_batches, rebuild_gold, refresh_gold_months,
+    refresh_gold_summary, restore_history, restore_history_files, run_id_column, utc_now,
 )
 from dayledger.session import new_work_dir, read_table
 from dayledger.sources import csv_history, requests, responses
@@ -457,8 +457,18 @@ def report_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
                           _t(spark, folder, "runs"), new_work_dir(spark, "report"))
 
 
-def second_source_crosscheck_job(spark: SparkSession, folder: str, tolerance: float = 0.5
-                                 ) -> DataFrame:
-    second = responses.payload_flatten(_t(spark, folder, "fetch_attempts"),
-                                       _t(spark, folder, "cities"))
-    return crosscheck(_t(spark, folder, "facts"), second, tolerance)
+def second_source_crosscheck_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored values that another provider contradicts."""
+    return crosscheck(_t(spark, folder, "facts"), _t(spark, folder, "second_source"))
+
+
+def withheld_observations_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Observations that only batches kept out of the facts hold."""
+    return keyed_writes.withheld_observations(_landed(spark, folder), _t(spark, folder, "facts"))
+
+
+def backfill_load_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the answers to all requests into the facts, each request judged on its own."""
+    wh = _warehouse(spark, folder, "backfill")
+    load_backfill(wh, _t(spark, folder, "fetch_attempts"))
+    return _fact_output(wh.read_facts())

@@ -1,37 +1,94 @@
-"""Cross-check stored observations against a second copy of the same days.
+"""Cross-check stored observations against a second provider's values.
 
-The second copy is any table of (city_id, observed_date text, measures), for
-example the flattened payloads of a second provider.  Per city, day and
-measure where both sides have a number, a row is reported when they differ by
-more than ``tolerance`` (NaN on exactly one side counts as a difference).  When
-the second copy holds a day more than once, its newest request wins.
+A range check cannot see a plausible but wrong value; another provider's reading of the same
+city and day can.  Providers also differ for harmless reasons, which would bury the real errors:
+
+* a day is published again: the newest reading counts (ties: the greatest reading id);
+* city ids differ in case or have spaces around them: they are trimmed and lower-cased;
+* a station's readings belong to the day before: such a station is recognised because the
+  readings of the following day fit its facts better on most days, and is compared with those;
+* values come in °F or m/s: the difference is reported, with ``cause`` naming the other unit.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dayledger.functions.dates import iso_date
 from dayledger.spec import WEATHER_MEASURES
 
+# Largest difference, per measure, that two sound providers show: °C, °C, °C, mm, km/h.
+TOLERANCES = dict(zip(WEATHER_MEASURES, (3.0, 3.0, 3.0, 5.0, 6.0), strict=True))
+# The measure by which a station's readings are matched to days.
+_ALIGN_BY = "temperature_2m_mean"
+
 
-def crosscheck(facts: DataFrame, second: DataFrame, tolerance: float = 0.5) -> DataFrame:
-    other = (
-        second.select("request_id", "city_id", iso_date("observed_date").alias("observed_date"),
-                      *WEATHER_MEASURES)
-        .filter(F.col("observed_date").isNotNull())
-        .groupBy("city_id", "observed_date")
-        .agg(F.max_by(F.struct(*WEATHER_MEASURES), F.col("request_id")).alias("_o"))
+def readings_by_day(second: DataFrame) -> DataFrame:
+    """Per city and day, the newest reading of that day and of the day after it.
+
+    Every reading counts for two days, so one aggregation finds both.
+    """
+    days = F.array(F.struct(F.lit(0).alias("ahead"), F.col("observed_date").alias("day")),
+                   F.struct(F.lit(1).alias("ahead"), F.date_sub("observed_date", 1).alias("day")))
+    values = F.struct(*WEATHER_MEASURES)
+    age = F.struct("published_at", "reading_id")
+    return (
+        second.select(F.lower(F.trim("city_id")).alias("city_id"), values.alias("_values"),
+                      age.alias("_age"), F.inline(days))
+        .groupBy("city_id", F.col("day").alias("observed_date"))
+        .agg(F.max_by("_values", F.when(F.col("ahead") == 0, F.col("_age"))).alias("_same"),
+             F.max_by("_values", F.when(F.col("ahead") == 1, F.col("_age"))).alias("_next"))
     )
-    joined = facts.join(other, ["city_id", "observed_date"])
-    pairs = F.array(*[
+
+
+def _late_stations(pairs: DataFrame) -> DataFrame:
+    """Cities whose facts fit the following day's reading better on most days."""
+    stored = F.col(_ALIGN_BY)
+    same = F.abs(stored - F.col(f"_same.{_ALIGN_BY}"))
+    after = F.abs(stored - F.col(f"_next.{_ALIGN_BY}"))
+    vote = F.when(after < same, 1).when(after > same, -1)
+    return (pairs.groupBy("city_id").agg(F.sum(vote).alias("_votes"))
+            .filter(F.col("_votes") > 0).select("city_id", F.lit(True).alias("_late")))
+
+
+def _other_unit(measure: str, stored: Column, second: Column, tolerance: Column) -> Column:
+    """Whether the two values agree once one of them is converted."""
+    def near(a: Column, b: Column) -> Column:
+        return F.abs(a - b) <= tolerance
+
+    if measure.startswith("temperature"):
+        return (near(stored, (second - 32) / 1.8) | near((stored - 32) / 1.8, second))
+    if measure.startswith("windspeed"):
+        return near(stored, second * 3.6) | near(stored * 3.6, second)
+    return F.lit(False)
+
+
+def crosscheck(facts: DataFrame, second: DataFrame,
+               tolerances: Mapping[str, float] = TOLERANCES) -> DataFrame:
+    """Stored values that differ from the second provider's by more than the tolerance.
+
+    One row per city, day and measure: ``stored``, ``second``, ``difference``, ``days_late``
+    (1 where the provider dates this station's readings a day late) and ``cause``: ``unit`` or
+    ``value``.  Days or measures that one side lacks are not compared; NaN differs from any number.
+    """
+    pairs = facts.join(readings_by_day(second), ["city_id", "observed_date"])
+    matched = pairs.join(_late_stations(pairs), "city_id", "left").withColumn(
+        "_second", F.when(F.col("_late"), F.col("_next")).otherwise(F.col("_same")))
+    compared = F.array(*[
         F.struct(F.lit(m).alias("measure"), F.col(m).alias("stored"),
-                 F.col("_o." + m).alias("second")) for m in WEATHER_MEASURES])
-    rows = joined.select("city_id", "observed_date", F.inline(pairs))
-    both = F.col("stored").isNotNull() & F.col("second").isNotNull()
-    nan_one_side = F.isnan("stored") != F.isnan("second")
-    differs = nan_one_side | (F.abs(F.col("stored") - F.col("second")) > F.lit(tolerance))
-    return rows.filter(both & differs).select(
-        "city_id", "observed_date", "measure", "stored", "second",
-        (F.col("stored") - F.col("second")).alias("difference"))
+                 F.col(f"_second.{m}").alias("second"), F.lit(float(tolerances[m])).alias("tolerance"),
+                 _other_unit(m, F.col(m), F.col(f"_second.{m}"), F.lit(float(tolerances[m])))
+                 .alias("other_unit"))
+        for m in WEATHER_MEASURES])
+    late = F.when(F.col("_late"), 1).otherwise(0).alias("days_late")
+    rows = matched.select("city_id", "observed_date", late, F.inline(compared))
+    difference = F.col("stored") - F.col("second")
+    differs = ((F.isnan("stored") != F.isnan("second"))
+               | (~F.isnan(difference) & (F.abs(difference) > F.col("tolerance"))))
+    known = F.col("stored").isNotNull() & F.col("second").isNotNull()
+    return rows.filter(known & differs).select(
+        "city_id", "observed_date", "measure", "stored", "second", difference.alias("difference"),
+        "days_late", F.when(F.col("other_unit") & ~F.isnan(difference), F.lit("unit"))
+        .otherwise(F.lit("value")).alias("cause"))

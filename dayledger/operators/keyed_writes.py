@@ -117,6 +117,25 @@ def apply_batches(stored: DataFrame, landed: DataFrame, expected: int | None = 1
     return replace_rows(stored, winners, spec)
 
 
+def withheld_observations(landed: DataFrame, facts: DataFrame, spec: TableSpec = WEATHER,
+                          batch: str = BATCH) -> DataFrame:
+    """Keys that landed only in batches that were not applied, and that the facts lack.
+
+    ``batches`` counts the withheld batches that hold the key and ``last_batch`` is the newest
+    of them.  Rows without an entity or a valid date have no key and are left out.
+    """
+    gate = batch_gate(landed, None, spec, batch).select(batch, "applied")
+    keys = (typed_rows(landed.select(batch, *spec.key), spec)
+            .dropna(subset=list(spec.key)).distinct())
+    return (
+        keys.join(gate, batch).groupBy(*spec.key)
+        .agg(F.count(F.lit(1)).alias("batches"), F.max(batch).alias("last_batch"),
+             F.max("applied").alias("_applied"))
+        .filter(~F.col("_applied")).drop("_applied")
+        .join(facts.select(*spec.key), list(spec.key), "left_anti")
+    )
+
+
 def fact_upsert(stored: DataFrame, landed: DataFrame, batch_id: int,
                 spec: TableSpec = WEATHER, batch: str = BATCH) -> DataFrame:
     """The facts after loading one batch, or unchanged when the batch is refused.

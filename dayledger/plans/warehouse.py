@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dayledger.operators import analytics, keyed_writes, quality
-from dayledger.sources import bronze, csv_history, fs
+from dayledger.sources import bronze, csv_history, fs, responses
 from dayledger.sources.store import (
     BUCKET, MONTH, SOURCE_BATCH, FactStore, MonthTable, RunLog, TableFolder,
 )
@@ -68,6 +68,7 @@ class Warehouse:
         self.gold_monthly = MonthTable(spark, f"{root}/gold_monthly_city", GOLD_MONTHLY_SCHEMA)
         self.gold_summary = TableFolder(spark, f"{root}/gold_city_summary")
         self.run_log = RunLog(spark, f"{root}/run_log")
+        self.backfill_failures = TableFolder(spark, f"{root}/backfill_failures")
         self.bronze = f"{root}/bronze"
         self.reports = f"{root}/reports"
         self.exports = f"{root}/exports"
@@ -202,6 +203,43 @@ def apply_landed_batches(wh: Warehouse, landed: DataFrame, expected: int | None
     return gate
 
 
+def load_backfill(wh: Warehouse, attempts: DataFrame) -> DataFrame:
+    """Load the answers to many requests, each judged and applied or refused on its own.
+
+    A key answered by several applied requests takes the newest answer (ties: the greatest
+    request id).  Both rollups are rebuilt.  Returns the stored list of requests that loaded
+    nothing, with the reason.
+    """
+    wh.recover()
+    dim = wh.read_dim()
+    outcomes = responses.fetch_outcomes(attempts)
+    # Parsed once and stored: the gate and the load then read typed rows.
+    landed = f"{wh.root}/backfill/{uuid.uuid4().hex}"
+    responses.flatten_checked(responses.check_outcomes(outcomes, dim), dim, ("answered_at",)) \
+        .write.parquet(landed)
+    rows = wh.spark.read.parquet(landed)
+    gate = keyed_writes.batch_gate(rows, None, batch="request_id")
+    accepted = keyed_writes.typed_rows(rows.join(
+        gate.filter("applied").select("request_id"), "request_id", "left_semi"))
+    answer = F.struct("answered_at", "request_id")
+    wh.facts.write_rows(
+        keyed_writes.latest_rows_per_key(accepted.withColumn("answer", answer), batch="answer"),
+        utc_now())
+    rebuild_gold(wh)
+
+    failed = responses.outcome_failures(outcomes, dim).select("request_id", "failure")
+    reason = (F.when(F.col("failure").isNotNull(), F.col("failure"))
+              .when(F.col("applied").isNull(), F.lit("no rows"))
+              .when(~F.col("passed"), F.col("message"))
+              .otherwise(F.col("refusal")))
+    wh.backfill_failures.write_version(
+        attempts.select("request_id", "city_id").distinct()
+        .join(failed, "request_id", "left").join(gate, "request_id", "left")
+        .select("request_id", "city_id", reason.alias("reason"))
+        .filter(F.col("reason").isNotNull()))
+    return wh.backfill_failures.read()
+
+
 def log_gated_batches(wh: Warehouse, gate: DataFrame, started_at: dt.datetime,
                       windows: DataFrame | None = None) -> None:
     """Append one run log row per gated batch (replayed batches add nothing)."""
@@ -270,8 +308,6 @@ def gated_load(wh: Warehouse, attempts: DataFrame, start: dt.date, end: dt.date,
     fails and the keys are loadable upserts it, rebuilds gold and exports the
     facts.  One run log row is appended whatever happens, including errors.
     """
-    from dayledger.sources import responses
-
     spark = wh.spark
     run_id = uuid.uuid4().hex[:12]
     started = utc_now()

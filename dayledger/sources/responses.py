@@ -40,7 +40,7 @@ def fetch_outcomes(attempts: DataFrame) -> DataFrame:
 
     Columns: request_id, city_id, window_start, window_end, attempts, body,
     ``last_error`` (text of the last counted attempt when none was usable),
-    ``usable`` (bool).
+    ``usable`` (bool), ``answered_at`` (when the usable attempt was made).
     """
     counted = attempts.filter(F.col("attempt").between(1, MAX_ATTEMPTS)).withColumn(
         "_ok", usable_attempt(attempts))
@@ -65,6 +65,7 @@ def fetch_outcomes(attempts: DataFrame) -> DataFrame:
         F.when(usable, F.lit(None).cast("string"))
         .otherwise(F.coalesce(F.col("_last.e"), F.lit("unusable body"))).alias("last_error"),
         usable.alias("usable"),
+        F.timestamp_micros(-F.col("_first.t")).alias("answered_at"),
     )
 
 
@@ -141,17 +142,20 @@ def outcome_failures(outcomes: DataFrame, dim: DataFrame) -> DataFrame:
         .alias("failure"))
 
 
-def flatten_checked(checked: DataFrame, dim: DataFrame) -> DataFrame:
-    """One row per date of every valid payload, with the city's attributes."""
+def flatten_checked(checked: DataFrame, dim: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per date of every valid payload, with the city's attributes.
+
+    ``keep`` names columns of ``checked`` to carry along, after the measures.
+    """
     valid = checked.filter(F.col("payload_error").isNull())
     zipped = F.arrays_zip(F.col("_daily.time").alias("observed_date"),
                           *[F.col(f"_daily.{m}").alias(m) for m in WEATHER_MEASURES])
-    rows = valid.select("request_id", "city_id", F.posexplode(zipped).alias("pos", "_r"))
+    rows = valid.select("request_id", "city_id", *keep, F.posexplode(zipped).alias("pos", "_r"))
     attrs = dim.select("city_id", "city_name", "country", "latitude", "longitude")
     return rows.join(attrs, "city_id").select(
         "request_id", F.col("pos").cast("int"), "city_id", "city_name", "country",
         "latitude", "longitude", F.col("_r.observed_date").alias("observed_date"),
-        *[F.col(f"_r.{m}").alias(m) for m in WEATHER_MEASURES],
+        *[F.col(f"_r.{m}").alias(m) for m in WEATHER_MEASURES], *keep,
     )
 
 
