@@ -18,6 +18,7 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -
 
     Documents are drawn by the hash of their id, so the same ones are drawn again.  Rows of
     ``labels`` without an id or a label take no part; of repeated ids the largest label counts.
+    The drawn ids, about twice ``most``, go to all tasks, so that no text is shuffled.
     """
     known = (labels.select(F.col("doc_id").alias("labelled_id"), F.col(label).alias("target"))
              .filter(F.col("target").isin(0, 1) & ~held_out(F.col("labelled_id")))
@@ -26,4 +27,5 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -
     draw = F.pmod(F.xxhash64("labelled_id"), F.lit(1_000_000)) / 1e6
     share = F.when(F.col("target") == 1, most / max(sizes.get(1, 0), 1)).otherwise(
         most / max(sizes.get(0, 0), 1))
-    return docs.join(known.filter(draw < share), F.col("doc_id") == F.col("labelled_id")).drop("labelled_id")
+    drawn = F.broadcast(known.filter(draw < share))
+    return docs.join(drawn, F.col("doc_id") == F.col("labelled_id")).drop("labelled_id")

@@ -189,7 +189,8 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def drop_poor(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents, with all their columns, that are not predicted to be of poor quality."""
     vectors = word_vectors(docs)
-    taught = docs.join(labels.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "text")
+    # The same documents are drawn again from their pooled vectors.
+    taught = training_sample(docs.select("doc_id", "text"), labels, "quality", SAMPLE).drop("target")
     network = fit_quality(taught.mapInArrow(_pool(vectors), "doc_id bigint, pooled binary"), labels)
     return docs.mapInArrow(_accept(vectors, network), docs.schema)
 
