@@ -2,8 +2,12 @@
 
 The byte model splits every byte into eight binary choices.  For each choice, contexts of zero
 to ``DEPTH`` preceding bytes keep Krichevsky-Trofimov estimates, and context-tree weighting
-mixes all depths by how well each explained the training texts.  The result is a table of
-log probabilities for each context, so scoring a byte is a lookup.
+mixes all depths by how well each explained the training texts.  Only choices that occur are
+kept, and all contexts that share their latest bytes are mixed in one task, so the tree grows
+with the texts.  The result is a table with the log probability of every run of bytes.
+
+Texts are scored in slices: each slice has the runs of bytes in it joined with that table, and
+then travels with them to one task, where scoring a byte is a lookup.
 
 The word model needs every word's count in the training texts.  The most frequent words travel
 to all tasks (their share of all tokens bounds their number); rarer ones are joined.
@@ -15,21 +19,26 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayledger.llm.text import LOWER, chunks, hashes, tokens, utf8, whitespace_classes
+from dayledger.llm.text import LOWER, chunks, hashes, tokens, utf8, whitespace_classes, whole_groups
 from dayledger.session import new_work_dir, read_table
 
 DEPTH = 5
-# A context has its own estimates if it precedes at least one in so many bytes.
-CONTEXT_SHARE = 1 << 15
+# A context has its own estimates if it precedes so many bytes; others share those of one less deep.
+LEAST = 2
+# Contexts up to this depth are mixed on the driver; their number is bounded by that of two bytes.
+TOP = 2
+# Bytes of text that share one table of their runs.
+SLICE_BYTES = 1 << 25
 # A word is sent to all tasks if it makes up at least one in so many tokens.
 FREQUENT_SHARE = 1 << 20
 FOLDS, HELD_OUT_FOLD = 7, 2
-WORD, GRAM = 0, 1
+WORD, GRAM, TEXT = 0, 1, 2
 
-COUNTS = "kind tinyint, code bigint, n bigint"
+GATHERED = "kind tinyint, slice bigint, doc_id bigint, text string, code bigint, n bigint"
 SCORES = ("row bigint, doc_id bigint, n_tokens bigint, n_known bigint, base double, score double, "
           "code bigint, n bigint")
 
@@ -59,8 +68,9 @@ class Tally:
         self.parts: list[tuple[np.ndarray, np.ndarray]] = []
         self.size, self.most = 0, most
 
-    def add(self, codes: np.ndarray) -> None:
-        self.parts.append(_summed(codes))
+    def add(self, codes: np.ndarray, weight: int = 1) -> None:
+        codes, counts = _summed(codes)
+        self.parts.append((codes, counts * weight))
         self.size += len(self.parts[-1][0])
         if self.size > self.most:
             self.parts = [self.merged()]
@@ -83,24 +93,51 @@ def spaced(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return out, np.arange(int(sizes.sum())) + np.repeat(shift - np.arange(n), sizes)
 
 
-def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    classes, tallies = whitespace_classes(), (Tally(), Tally())
+def grams(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Each byte and end of all texts (lowest) with the ``DEPTH`` bytes before it, the latest lowest."""
+    apart, at = spaced(data, edges)
+    code = np.zeros(len(at), np.int64)
+    for back in range(DEPTH, -1, -1):
+        code = (code << 8) | apart[at - back]
+    return code
+
+
+def _rows(kind: int, number: int, size: int, **columns) -> pa.RecordBatch:
+    types = {"doc_id": pa.int64(), "text": pa.string(), "code": pa.int64(), "n": pa.int64()}
+    return pa.record_batch({"kind": np.full(size, kind, np.int8), "slice": np.full(size, number, np.int64)} | {
+        name: columns.get(name, pa.nulls(size, of)) for name, of in types.items()})
+
+
+def _counted(kind: int, number: int, tally: Tally) -> Iterator[pa.RecordBatch]:
+    codes, counts = tally.merged()
+    for at in range(0, len(codes), 100_000):
+        part = slice(at, at + 100_000)
+        yield _rows(kind, number, len(codes[part]), code=codes[part], n=counts[part].astype(np.int64))
+
+
+def _gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All texts with the number of their slice, the runs of bytes in each slice, and all words.
+
+    Only texts that teach count; a run that no such text has is there with a count of 0.
+    """
+    classes, words, runs = whitespace_classes(), Tally(), Tally()
+    number, size = TaskContext.get().partitionId() << 32, 0
     for batch in chunks(batches):
-        data, edges = utf8(batch.column("text"))
-        data = LOWER[data]
-        start, end, _ = tokens(data, edges, classes)
-        tallies[WORD].add(hashes(data, start, end).view(np.int64))
-        apart, at = spaced(data, edges)
-        code = np.zeros(len(at), np.int64)
-        for back in range(DEPTH, -1, -1):
-            code = (code << 8) | apart[at - back]
-        tallies[GRAM].add(code)
-    for kind, tally in enumerate(tallies):
-        codes, counts = tally.merged()
-        for at in range(0, len(codes), 100_000):
-            part = slice(at, at + 100_000)
-            yield pa.record_batch({"kind": pa.array(np.full(len(codes[part]), kind, np.int8)),
-                                   "code": codes[part], "n": counts[part].astype(np.int64)})
+        if size >= SLICE_BYTES:
+            yield from _counted(GRAM, number, runs)
+            number, size, runs = number + 1, 0, Tally()
+        yield _rows(TEXT, number, len(batch), doc_id=batch.column("doc_id"), text=batch.column("text"))
+        teaches = batch.column("teaches").to_numpy(False)
+        for weight in (0, 1):
+            data, edges = utf8(batch.column("text").filter(pa.array(teaches == weight)))
+            data = LOWER[data]
+            size += len(data)
+            runs.add(grams(data, edges), weight)
+            if weight:
+                start, end, _ = tokens(data, edges, classes)
+                words.add(hashes(data, start, end).view(np.int64))
+    yield from _counted(GRAM, number, runs)
+    yield from _counted(WORD, number, words)
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -110,115 +147,167 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (x - 0.5) * np.log(x) - x + 0.918938533204672742 + 1 / (12 * x) - 1 / (360 * x**3) - shift
 
 
-def _choices(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How often each of a byte's 255 binary choices was 0 and 1, from counts of 256 bytes."""
-    zeros, ones = [], []
-    for level in range(8):
-        halves = counts.reshape(len(counts), 1 << level, 2, 128 >> level).sum(axis=3)
-        zeros.append(halves[:, :, 0])
-        ones.append(halves[:, :, 1])
-    return np.concatenate(zeros, axis=1), np.concatenate(ones, axis=1)
-
-
 def _log_estimate(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Log probability that the Krichevsky-Trofimov estimator gives a zeros and b ones."""
     return _log_gamma(a + 0.5) + _log_gamma(b + 0.5) - _log_gamma(a + b + 1) - np.log(np.pi)
 
 
-class ContextTree:
-    """Contexts of the training texts with the mixed log10 probabilities of the next byte.
+class Level:
+    """The binary choices that follow contexts of one depth, from counted runs of bytes.
 
-    ``counts`` maps depth, context (its latest byte lowest) and next byte to a count.
+    A choice's key is its context and, lowest, its number among a byte's 255.  ``at`` finds the
+    eight choices of each run, ``bits`` tells how they end.
     """
 
-    def __init__(self, depth: np.ndarray, context: np.ndarray, byte: np.ndarray, n: np.ndarray):
-        keys = (depth.astype(np.int64) << 56) | context
-        nodes, node = np.unique(np.append(keys, 0), return_inverse=True)
-        counts = np.zeros((len(nodes), 256), np.float64)
-        np.add.at(counts, (node[:-1], byte), n)
-        depths, contexts = nodes >> 56, nodes & ((1 << 56) - 1)
-        self.next = np.full((len(nodes), 256), -1, np.int32)
-        parent = np.zeros(len(nodes), np.int64)
-        for d in range(1, DEPTH + 1):
-            at = np.flatnonzero(depths == d)
-            parent[at] = np.searchsorted(nodes, ((d - 1) << 56) | (contexts[at] & ((1 << 8 * (d - 1)) - 1)))
-            self.next[parent[at], contexts[at] >> 8 * (d - 1)] = at
-        rest = counts.copy()
-        np.subtract.at(rest, parent[1:], counts[1:])
-        self.log10 = self._mix(depths, parent, counts, rest)
+    def __init__(self, codes: np.ndarray, n: np.ndarray, depth: int):
+        self.depth, step, byte = depth, np.arange(8), (codes & 255)[:, None]
+        self.bits = (byte >> (7 - step)) & 1
+        context = (codes >> 8) & ((1 << 8 * depth) - 1)
+        keys = (context[:, None] << 8) | ((1 << step) - 1 + (byte >> (8 - step)))
+        self.keys, at = np.unique(keys.ravel(), return_inverse=True)
+        self.at = at.reshape(-1, 8)
+        self.counts = np.stack([np.bincount(at, (n[:, None] * (self.bits == bit)).ravel(), len(self.keys))
+                                for bit in (0, 1)])
+        self.kept = np.zeros(len(self.keys), bool)
+        self.kept[self.at] = (self.counts.sum(axis=0)[self.at[:, 0]] >= LEAST)[:, None]
+        # What deeper contexts leave over, and how well they explain the rest.
+        self.rest, self.below = self.counts.copy(), np.zeros(len(self.keys))
+
+    def add(self, keys: np.ndarray, weighted: np.ndarray, zeros: np.ndarray, ones: np.ndarray) -> None:
+        """Take in the choices of contexts one byte deeper."""
+        at = np.searchsorted(self.keys, keys & ((1 << 8 * (self.depth + 1)) - 1))
+        self.below += np.bincount(at, weighted, len(self.keys))
+        self.rest -= [np.bincount(at, x, len(self.keys)) for x in (zeros, ones)]
+
+    def weigh(self) -> tuple[np.ndarray, ...]:
+        """Weigh each context against deeper ones; returns what the level above adds."""
+        weighted, self.stop = _log_estimate(*self.counts), np.ones(len(self.keys))
+        if self.depth < DEPTH:
+            own = weighted - np.log(2)
+            weighted = np.logaddexp(own, self.below + _log_estimate(*self.rest) - np.log(2))
+            self.stop = np.exp(own - weighted)
+        return self.keys[self.kept], weighted[self.kept], *self.counts[:, self.kept]
+
+    def mix(self, keys: np.ndarray, known: np.ndarray, left: np.ndarray, one: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Mix in the level above; returns keys, sums so far, weights left and chances of a 1."""
+        at = np.searchsorted(keys, self.keys & ((1 << 8 * self.depth) - 1)) if self.depth else np.zeros(len(self.keys), int)
+        known = known[at] + left[at] * self.stop * (self.counts[1] + 0.5) / (self.counts.sum(axis=0) + 1)
+        left = left[at] * (1 - self.stop)
+        mixed = known + left * (self.rest[1] + 0.5) / (self.rest.sum(axis=0) + 1)
+        return self.keys, known, left, np.where(self.kept, mixed, one[at])
+
+
+def _weighed(codes: np.ndarray, n: np.ndarray, depths: range, deeper: tuple[np.ndarray, ...] | None = None
+             ) -> tuple[list[Level], tuple[np.ndarray, ...]]:
+    """Levels of the given depths, and what the level above the first one adds."""
+    levels = [Level(codes, n, depth) for depth in depths]
+    for level in reversed(levels):
+        if deeper:
+            level.add(*deeper)
+        deeper = level.weigh()
+    return levels, deeper
+
+
+def _subtrees(batches: Iterable[pa.RecordBatch]) -> Iterator[list[Level]]:
+    for table in whole_groups(batches, "subtree"):
+        codes = table.column("code").to_numpy()
+        yield codes, *_weighed(codes, table.column("n").to_numpy(), range(TOP + 1, DEPTH + 1))
+
+
+def _evidence(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, _, (keys, *sums) in _subtrees(batches):
+        yield pa.record_batch([keys & ((1 << 8 * (TOP + 1)) - 1), *sums], names=["key", "weighted", "zeros", "ones"])
+
+
+def _logs(top: tuple[np.ndarray, ...]):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for codes, levels, _ in _subtrees(batches):
+            mixed = top
+            for level in levels:
+                mixed = level.mix(*mixed)
+            one = mixed[-1][level.at]
+            yield pa.record_batch({"code": codes, "log": np.log10(np.where(level.bits, one, 1 - one)).sum(axis=1)})
+    return run
 
-    @staticmethod
-    def _mix(depths: np.ndarray, parent: np.ndarray, counts: np.ndarray, rest: np.ndarray) -> np.ndarray:
-        below = np.zeros((len(depths), 255), np.float64)
-        stop = np.ones((len(depths), 255), np.float32)
-        edges = np.searchsorted(depths, np.arange(DEPTH + 2))
-        levels = [slice(a, b) for a, b in zip(edges[:-1], edges[1:], strict=True)]
-        for d in range(DEPTH, -1, -1):
-            own = _log_estimate(*_choices(counts[levels[d]]))
-            weighted = own
-            if d < DEPTH:
-                below[levels[d]] += _log_estimate(*_choices(rest[levels[d]]))
-                weighted = np.logaddexp(own, below[levels[d]]) - np.log(2)
-                stop[levels[d]] = np.exp(own - np.log(2) - weighted)
-            if d:
-                np.add.at(below, parent[levels[d]], weighted)
-        del below
-        known, left = np.zeros((len(depths), 255), np.float32), np.ones((len(depths), 255), np.float32)
-        out = np.zeros((len(depths), 256), np.float32)
-        for level in levels:
-            if level.start:
-                known[level], left[level] = known[parent[level]], left[parent[level]]
-            a, b = _choices(counts[level])
-            known[level] += left[level] * stop[level] * (b + 0.5) / (a + b + 1)
-            left[level] *= 1 - stop[level]
-            a, b = _choices(rest[level])
-            one = np.clip(known[level] + left[level] * (b + 0.5) / (a + b + 1), 1e-12, 1 - 1e-7)
-            total = np.zeros((len(one), 1))
-            for k in range(8):
-                p = one[:, (1 << k) - 1:(2 << k) - 1]
-                total = np.stack([total + np.log10(1 - p), total + np.log10(p)], axis=2).reshape(len(one), 2 << k)
-            out[level] = total
-        return out
 
-    def scores(self, data: np.ndarray, edges: np.ndarray) -> np.ndarray:
-        """Log10 probability of each text, with its end."""
-        apart, at = spaced(data, edges)
-        node, follow = np.zeros(len(at), np.int32), np.ones(len(at), bool)
-        for back in range(1, DEPTH + 1):
-            deeper = self.next[node, apart[at - back]]
-            follow &= deeper >= 0
-            node = np.where(follow, deeper, node)
-        total = np.concatenate([[0], np.cumsum(self.log10[node, apart[at]], dtype=np.float64)])
-        ends = edges + np.arange(len(edges))
-        return total[ends[1:]] - total[ends[:-1]]
+def gram_logs(counts: DataFrame) -> DataFrame:
+    """``code`` and ``log``, the log10 probability of a run's last byte after those before it.
+
+    ``counts`` has the ``code`` of each run of DEPTH + 1 bytes once, and its count ``n``.
+    """
+    latest = (1 << 8 * (TOP + 1)) - 1
+    subtrees = (counts.select(F.shiftright("code", 8).bitwiseAND(latest).alias("subtree"), "code", "n")
+                .repartition("subtree").sortWithinPartitions("subtree"))
+    deeper = (subtrees.mapInArrow(_evidence, "key bigint, weighted double, zeros double, ones double")
+              .groupBy("key").agg(*[F.sum(c).alias(c) for c in ("weighted", "zeros", "ones")]).toArrow())
+    short = counts.groupBy(F.col("code").bitwiseAND(latest).alias("code")).agg(F.sum("n").alias("n")).toArrow()
+    levels, _ = _weighed(short.column("code").to_numpy(), short.column("n").to_numpy(), range(TOP + 1),
+                         tuple(c.to_numpy() for c in deeper.columns))
+    mixed = np.zeros(1, np.int64), np.zeros(1), np.ones(1), np.full(1, 0.5)
+    for level in levels:
+        mixed = level.mix(*mixed)
+    return subtrees.mapInArrow(_logs(mixed), "code bigint, log double")
+
+
+class GramLogs:
+    """Log probabilities of the runs of bytes in one slice.
+
+    All runs asked for are known, so a slot that one run alone hashes to needs no key.  Runs that
+    share a slot go on to a further, smaller table.
+    """
 
+    def __init__(self, codes: np.ndarray, logs: np.ndarray):
+        self.tables, rng = [], np.random.default_rng(8)
+        while len(codes):
+            factor = rng.integers(1 << 63, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+            shift = np.uint64(61 - len(codes).bit_length())
+            slot = self._slots(codes, factor, shift)
+            table = np.full(1 << (64 - int(shift)), np.nan, np.float32)
+            shared = np.bincount(slot)[slot] > 1
+            table[slot[~shared]] = logs[~shared]
+            self.tables.append((factor, shift, table))
+            codes, logs = codes[shared], logs[shared]
 
-def fit_tree(grams: DataFrame) -> ContextTree:
-    """Mix the contexts that are frequent enough; ``grams`` counts runs of DEPTH + 1 bytes.
+    @staticmethod
+    def _slots(codes: np.ndarray, factor: np.uint64, shift: np.uint64) -> np.ndarray:
+        return ((codes.view(np.uint64) * factor) >> shift).view(np.int64)
 
-    At most ``CONTEXT_SHARE`` contexts of each depth reach the driver.
-    """
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    depth = F.explode(F.sequence(F.lit(0), F.lit(DEPTH))).alias("depth")
-    mask = F.array(*[F.lit((1 << 8 * d) - 1).cast("bigint") for d in range(DEPTH + 1)])
-    each = grams.select("code", "n", depth).select(
-        "depth", F.shiftright("code", 8).bitwiseAND(F.get(mask, F.col("depth"))).alias("context"),
-        F.col("code").bitwiseAND(255).cast("int").alias("byte"), "n")
-    nexts = each.groupBy("depth", "context", "byte").agg(F.sum("n").alias("n"))
-    packed = F.collect_list(F.struct("byte", "n")).alias("nexts")  # 256 bytes at most
-    kept = nexts.groupBy("depth", "context").agg(F.sum("n").alias("all"), packed).filter(
-        F.col("all") * CONTEXT_SHARE >= total)
-    table = kept.select("depth", "context", F.inline("nexts")).toArrow()
-    return ContextTree(*(table.column(c).to_numpy() for c in ("depth", "context", "byte", "n")))
-
-
-def _score(tree: ContextTree, words: np.ndarray, counts: np.ndarray, ends: int):
+    def scores(self, data: np.ndarray, edges: np.ndarray) -> np.ndarray:
+        """Log10 probability of each text, with its end."""
+        codes = grams(data, edges)
+        logs, left = np.full(len(codes), np.nan), np.arange(len(codes))
+        for factor, shift, table in self.tables:
+            logs[left] = table[self._slots(codes[left], factor, shift)]
+            left = left[np.isnan(logs[left])]
+        return np.add.reduceat(logs, edges[:-1] + np.arange(len(edges) - 1))
+
+
+def _with_logs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, GramLogs]]:
+    """Texts with the table of their slice, whose rows come before them."""
+    number, parts, logs = None, [], None
+    for batch in batches:
+        edges = np.flatnonzero(np.diff(batch.column("slice").to_numpy(), prepend=-1, append=-1))
+        for start, end in zip(edges[:-1], edges[1:], strict=True):
+            part = batch.slice(int(start), int(end - start))
+            if part.column("slice")[0].as_py() != number:
+                number, parts, logs = part.column("slice")[0].as_py(), [], None
+            runs = part.filter(part.column("code").is_valid())
+            if len(runs):
+                parts.append([runs.column(c).to_numpy() for c in ("code", "log")])
+            texts = part.filter(part.column("code").is_null())
+            if len(texts):
+                logs = logs or GramLogs(*(np.concatenate(x) for x in zip(*parts, strict=True)))
+                parts = []
+                yield from ((text, logs) for text in chunks([texts]))
+
+
+def _score(words: np.ndarray, counts: np.ndarray, ends: int):
     """Score documents; rows with a ``code`` hold words whose counts are still to be joined."""
     logs = np.log10(counts + 1.0)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes = whitespace_classes()
-        for batch in chunks(batches):
+        for batch, logs_here in _with_logs(batches):
             data, edges = utf8(batch.column("text"))
             data = LOWER[data]
             start, end, first = tokens(data, edges, classes)
@@ -232,7 +321,7 @@ def _score(tree: ContextTree, words: np.ndarray, counts: np.ndarray, ends: int):
             nothing = pa.nulls(len(size), pa.int64())
             yield pa.record_batch({
                 "row": rows, "doc_id": batch.column("doc_id"), "n_tokens": size + 1, "n_known": known,
-                "base": base, "score": tree.scores(data, edges), "code": nothing, "n": nothing})
+                "base": base, "score": logs_here.scores(data, edges), "code": nothing, "n": nothing})
             owner, codes = owner[~frequent], codes[~frequent]
             order = np.lexsort((codes, owner))
             owner, codes = owner[order], codes[order]
@@ -255,19 +344,25 @@ def score_texts(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     stored = new_work_dir(spark, "language-model")
-    docs = docs.select("doc_id", "text")
-    (docs.filter(~held_out(F.col("doc_id"))).select("text").mapInArrow(_count, COUNTS)
-     .groupBy("kind", "code").agg(F.sum("n").alias("n")).write.parquet(f"{stored}/counts"))
-    counts = spark.read.schema(COUNTS).parquet(f"{stored}/counts")
+    teaches = F.coalesce(~held_out(F.col("doc_id")), F.lit(False))
+    (docs.select("doc_id", "text", teaches.cast("int").alias("teaches")).mapInArrow(_gather, GATHERED)
+     .write.parquet(f"{stored}/gathered"))
+    gathered = spark.read.schema(GATHERED).parquet(f"{stored}/gathered")
+    (gathered.filter(F.col("kind") != TEXT).groupBy("kind", "code").agg(F.sum("n").alias("n"))
+     .write.parquet(f"{stored}/counts"))
+    counts = spark.read.schema("kind tinyint, code bigint, n bigint").parquet(f"{stored}/counts")
     words = counts.filter(F.col("kind") == WORD).select("code", "n")
-    ends = docs.filter(~held_out(F.col("doc_id"))).count()
+    texts = gathered.filter(F.col("kind") == TEXT).select("slice", "doc_id", "text")
+    ends = texts.filter(~held_out(F.col("doc_id"))).count()
     size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("distinct")).first()
     total, distinct = size["n"] + ends, size["distinct"] + (ends > 0)
     is_frequent = F.col("n") * FREQUENT_SHARE >= total
     frequent = words.filter(is_frequent).toArrow().sort_by("code")
-    tree = fit_tree(counts.filter(F.col("kind") == GRAM).select("code", "n"))
-    (docs.withColumn("row", F.monotonically_increasing_id())
-     .mapInArrow(_score(tree, frequent.column("code").to_numpy(), frequent.column("n").to_numpy(), ends), SCORES)
+    logs = gram_logs(counts.filter(F.col("kind") == GRAM).select("code", "n"))
+    runs = gathered.filter(F.col("kind") == GRAM).select("slice", "code").join(logs, "code")
+    (texts.withColumn("row", F.monotonically_increasing_id()).unionByName(runs, allowMissingColumns=True)
+     .repartition("slice").sortWithinPartitions("slice", F.col("row").asc_nulls_first())
+     .mapInArrow(_score(frequent.column("code").to_numpy(), frequent.column("n").to_numpy(), ends), SCORES)
      .write.parquet(f"{stored}/scores"))
     scores = spark.read.schema(SCORES).parquet(f"{stored}/scores")
     rare = (scores.filter("code IS NOT NULL").select("row", "code", F.col("n").alias("times"))

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayledger.llm.components import components
-from dayledger.llm.text import LOWER, chunks, hashes, mix, shingles, tokens, utf8, whitespace_classes
+from dayledger.llm.text import LOWER, chunks, hashes, mix, shingles, tokens, utf8, whitespace_classes, whole_groups
 from dayledger.session import new_work_dir, read_table
 
 WIDTH = 5
@@ -92,25 +92,6 @@ def _describe(runs: int):
     return run
 
 
-def _whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """Tables that never cut the rows of one key apart; rows of a key must stand together."""
-    kept: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not len(batch):
-            continue
-        keys = batch.column(key).to_numpy(False)
-        changes = np.flatnonzero(keys[1:] != keys[:-1]) + 1
-        if kept and kept[-1].column(key)[-1].as_py() != keys[0]:
-            yield pa.Table.from_batches(kept)
-            kept = []
-        if len(changes):
-            yield pa.Table.from_batches([*kept, batch.slice(0, int(changes[-1]))])
-            kept = []
-        kept.append(batch.slice(int(changes[-1]) if len(changes) else 0))
-    if kept:
-        yield pa.Table.from_batches(kept)
-
-
 def _in_blocks(members: DataFrame, key: str, parts: Column) -> DataFrame:
     """Spread groups of members over blocks so that all pairs of a group meet in some block.
 
@@ -152,7 +133,7 @@ def _blocks(table: pa.Table) -> Iterator[slice]:
 
 def _candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Candidate links by sketch, as few as hold each block's components together."""
-    for table in _whole_groups(batches, "block"):
+    for table in whole_groups(batches, "block"):
         ids, side = table.column("id").to_numpy(), table.column("side").to_numpy()
         sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint32).reshape(-1, SKETCH)
         found: list[np.ndarray] = [np.zeros((2, 0), np.int64)]
@@ -190,7 +171,7 @@ def _common(codes: list[np.ndarray]) -> np.ndarray:
 
 def _links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Exact links in families: for each set its number of linked documents and one real link."""
-    for table in _whole_groups(batches, "block"):
+    for table in whole_groups(batches, "block"):
         ids, side = table.column("id").to_numpy(), table.column("side").to_numpy()
         copies = table.column("copies").to_numpy()
         codes = [np.frombuffer(x, np.uint64) for x in table.column("codes").to_pylist()]

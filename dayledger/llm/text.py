@@ -49,6 +49,25 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str = "text",
             yield batch.slice(int(start), int(end - start))
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Tables that never cut the rows of one key apart; rows of a key must stand together."""
+    kept: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        keys = batch.column(key).to_numpy(False)
+        changes = np.flatnonzero(keys[1:] != keys[:-1]) + 1
+        if kept and kept[-1].column(key)[-1].as_py() != keys[0]:
+            yield pa.Table.from_batches(kept)
+            kept = []
+        if len(changes):
+            yield pa.Table.from_batches([*kept, batch.slice(0, int(changes[-1]))])
+            kept = []
+        kept.append(batch.slice(int(changes[-1]) if len(changes) else 0))
+    if kept:
+        yield pa.Table.from_batches(kept)
+
+
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row and where each starts (one more entry than texts)."""
     texts = pc.fill_null(column, "").cast(pa.large_binary())

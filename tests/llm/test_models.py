@@ -66,3 +66,12 @@ def test_language_model(spark):
     cost = {k: -rows[k].score / max(len(texts[k - 1] or ""), 1) for k in rows if k > len(ODD)}
     assert max(cost, key=cost.get) == len(texts)  # noise costs most for each character
     assert score_texts(docs.limit(0)).count() == 0
+
+
+def test_rare_contexts_keep_their_estimates(spark):
+    rng = random.Random(6)
+    sign = "<#@!%>"  # made up; a few dozen in over a million bytes
+    texts = [sentence(rng, 20_000) for _ in range(12)] + [sign * 4] * 12
+    rows = score_texts(documents(spark, texts)).filter("doc_id > 12").collect()
+    assert len(rows) == 12 and any(r.held_out for r in rows)
+    assert all(r.score > -0.5 * len(sign * 4) for r in rows)
