@@ -4,13 +4,15 @@ Every vector goes to the posting list of its nearest centroid; vectors near a bo
 replicated to further lists.  A graph over the centroids, held in memory, finds the centroids
 near a vector.  A query opens every list whose centroid is at most ``ratio`` times as far away
 as the closest one, and compares itself with all vectors there.  The ratio is calibrated on a
-sample to the recall asked for.  Lists that outgrow a block are split, so a very common vector
+sample to the recall asked for.  A query that finds too few vectors there, such as one that is
+a centroid itself, opens more and more of the lists nearest to it, up to all.  Lists that outgrow a block are split, so a very common vector
 never lands in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,8 @@ MOST_LISTS = SAMPLE // 8
 LINKS = 24
 BOUNDARY_RATIO, MOST_COPIES = 1.01, 4
 BLOCK_ROWS = 2048
+# Lists that a query opens which found too few vectors, and how many times more each further time.
+WIDER, WIDEN = 32, 16
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -81,6 +85,13 @@ class CentroidGraph:
         return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (
             np.zeros(0, np.int64), np.zeros(0, np.int64))
 
+    def closest(self, vectors: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+        """Row and centroid of each row's ``most`` nearest centroids, however far away."""
+        step = max(1, (1 << 22) // len(self.centroids))
+        found = [(row + at, column) for at in range(0, len(vectors), step) for row, column in [
+            best_columns(vectors[at:at + step] @ self.centroids.T, most)]]
+        return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
     def _within(self, vectors: np.ndarray, ratio: float, most: int) -> tuple[np.ndarray, np.ndarray]:
         far = np.float32(9)
         distance = np.full((len(vectors), len(self.centroids)), far)
@@ -129,10 +140,11 @@ def fit_ratio(graph: CentroidGraph, vectors: np.ndarray, recall: float, k: int)
     return float(np.quantile(ratios, recall)) if len(ratios) else 2.0
 
 
-def _assign(graph: CentroidGraph, width: int, ratio: float, most: int | None):
+def _assign(graph: CentroidGraph, width: int, ratio: float | None, most: int | None):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(at, 4096) for b in batches for at in range(0, len(b), 4096)):
-            row, column = graph.within(unit(matrix(batch.column("vector"), width)), ratio, most)
+            vectors = unit(matrix(batch.column("vector"), width))
+            row, column = graph.closest(vectors, most) if ratio is None else graph.within(vectors, ratio, most)
             yield pa.record_batch({"list": column.astype(np.int32), "vec_id": batch.column("vec_id").take(
                 pa.array(row)), "vector": batch.column("vector").take(pa.array(row))})
     return run
@@ -156,9 +168,12 @@ def _pack(width: int):
     return run
 
 
-def _posting_blocks(vectors: DataFrame, graph: CentroidGraph, width: int, ratio: float,
+def _posting_blocks(vectors: DataFrame, graph: CentroidGraph, width: int, ratio: float | None,
                     most: int | None, name: str) -> DataFrame:
-    """Blocks of the vectors of one list each; a list larger than a block has several."""
+    """Blocks of the vectors of one list each; a list larger than a block has several.
+
+    Without a ``ratio`` a vector goes to its ``most`` nearest lists.
+    """
     spark = vectors.sparkSession
     stored = new_work_dir(spark, name)
     vectors.select("vec_id", "vector").mapInArrow(
@@ -196,7 +211,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, recall:
     """Each query's ``k`` nearest rows by cosine, ties to the smaller id; recall is approximate.
 
     Both tables hold a unique ``vec_id`` and ``vector`` (an array of finite doubles, not all
-    zero).  A query never finds its own id.  With fewer than ``k`` rows found, all are returned.
+    zero).  A query never finds its own id.  If there are fewer than ``k`` other rows, all are returned.
     A shorter vector counts as filled up with zeros.  Other columns are ignored; no rows give none.
     """
     size = vectors.agg(F.count("*").alias("n"), F.max(F.size("vector")).alias("width")).first()
@@ -208,13 +223,24 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, recall:
     graph = CentroidGraph(fit_centroids(sample, max(1, min(int(n**0.5), MOST_LISTS, len(sample)))))
     ratio = fit_ratio(graph, sample, recall, k)
     postings = _posting_blocks(vectors, graph, width, BOUNDARY_RATIO, MOST_COPIES, "postings")
-    asked = _posting_blocks(queries, graph, width, ratio, None, "posting-queries")
-    pairs = postings.join(asked.withColumnsRenamed({"ids": "q_ids", "vectors": "q_vectors"}), "list")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (pairs.mapInArrow(_compare(k, width), "query_id bigint, vec_id bigint, score double")
-            .dropDuplicates(["query_id", "vec_id"])
-            .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+    spark, stored = vectors.sparkSession, new_work_dir(vectors.sparkSession, "neighbours")
+    lists, opened, complete = len(graph.centroids), 0, []
+    while True:
+        asked = _posting_blocks(queries, graph, width, None if opened else ratio, opened or None, "posting-queries")
+        pairs = postings.join(asked.withColumnsRenamed({"ids": "q_ids", "vectors": "q_vectors"}), "list")
+        (pairs.mapInArrow(_compare(k, width), "query_id bigint, vec_id bigint, score double")
+         .dropDuplicates(["query_id", "vec_id"])
+         .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+         .select("query_id", "rank", "vec_id", "score").write.parquet(f"{stored}/lists-{opened}"))
+        found = spark.read.parquet(f"{stored}/lists-{opened}")
+        full = found.filter(F.col("rank") == k).select("query_id")
+        queries = queries.join(full.withColumnRenamed("query_id", "vec_id"), "vec_id", "left_anti")
+        last = opened == lists or queries.isEmpty()
+        complete.append(found if last else found.join(full, "query_id", "left_semi"))
+        if last:
+            return reduce(DataFrame.unionByName, complete)
+        opened = min(lists, opened * WIDEN or WIDER)
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:

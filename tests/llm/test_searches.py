@@ -40,3 +40,14 @@ def test_nearest_reaches_its_recall(spark):
     # Copies tie, so the smallest ids win.
     assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == 1520] == list(range(1500, 1505))
     assert nearest(vectors.limit(0), vectors.limit(0)).count() == 0
+
+
+def test_nearest_finds_enough_for_vectors_far_from_all_others(spark):
+    rng = np.random.default_rng(3)
+    alone = 4 * np.eye(16)[:6]
+    rows = [*(rng.normal(size=(900, 16)) * 0.05 + 1).tolist(), *np.repeat(alone, 3, axis=0).tolist()]
+    vectors = table(spark, rows)
+    found = nearest(vectors, vectors.filter("vec_id >= 890")).groupBy("query_id").count().collect()
+    assert {r.query_id: r["count"] for r in found} == dict.fromkeys(range(890, len(rows)), 5)
+    few = vectors.filter("vec_id < 2 OR vec_id >= 916")
+    assert nearest(few, few).count() == 4 * 3
