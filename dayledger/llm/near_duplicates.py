@@ -75,7 +75,7 @@ def _describe(runs: int):
         for batch in chunks(batches):
             codes, edges = _token_sets(batch.column("text"))
             sizes = np.diff(edges)
-            total = np.concatenate([[0], np.cumsum(mix(codes), dtype=np.uint64)]).astype(np.uint64)
+            total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(codes), dtype=np.uint64)])
             lowest = _lowest(codes, edges, runs * LEVELS + SKETCH)
             chosen = lowest[:, :runs * LEVELS].reshape(-1, runs, LEVELS).astype(np.uint64)
             path = np.broadcast_to(np.arange(runs, dtype=np.uint64), chosen.shape[:2])
@@ -84,7 +84,7 @@ def _describe(runs: int):
                 path = mix((path << np.uint64(32)) + path + chosen[:, :, level])
                 paths[:, :, level] = path
             yield pa.record_batch({
-                "doc_id": batch.column("doc_id"), "tokens": sizes,
+                "row": batch.column("row"), "doc_id": batch.column("doc_id"), "tokens": sizes,
                 "code": mix(total[edges[1:]] - total[edges[:-1]] + sizes.astype(np.uint64)).view(np.int64),
                 "paths": pa.ListArray.from_arrays(
                     np.arange(len(sizes) + 1, dtype=np.int32) * runs * LEVELS, pa.array(paths.reshape(-1).view(np.int64))),
@@ -215,6 +215,13 @@ def _buckets(sets: DataFrame, stored: str, runs: int) -> DataFrame:
     return out
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """All rows, stored as ``doc`` with a number of their own in ``row``; ids may repeat or be null."""
+    stored = new_work_dir(docs.sparkSession, "numbered-documents")
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(stored)
+    return docs.sparkSession.read.parquet(stored)
+
+
 def near_duplicates(docs: DataFrame, recall: float = RECALL) -> DataFrame:
     """``doc_id``, ``class_id``, ``links`` and ``copies`` of every document.
 
@@ -222,51 +229,63 @@ def near_duplicates(docs: DataFrame, recall: float = RECALL) -> DataFrame:
     by white space) have a Jaccard similarity of at least 0.8; a text of one to four words is a
     single run.  ``class_id`` is the smallest id that links lead to, ``links`` the number of
     documents linked with this one, ``copies`` the number with the same set, itself included.
-    A null text, or one without words, has no links.  Ids are unique; other columns are ignored.
+    A null text, or one without words, has no links.  Repeated rows are copies of each other,
+    each with a row in the result; other columns are ignored.
     """
-    spark, runs = docs.sparkSession, runs_needed(recall=recall)
+    return _classes(_numbered(docs.select("doc_id", "text")), recall).drop("row", "kept")
+
+
+def _classes(numbered: DataFrame, recall: float = RECALL) -> DataFrame:
+    """Classes of numbered rows; ``kept`` marks one row of each class, of the smallest id."""
+    spark, runs = numbered.sparkSession, runs_needed(recall=recall)
     stored = new_work_dir(spark, "near-duplicates")
-    docs = docs.select("doc_id", "text")
-    docs.mapInArrow(_describe(runs), "doc_id bigint, tokens bigint, code bigint, paths array<bigint>, sketch binary"
+    docs = numbered.select("row", "doc.doc_id", "doc.text")
+    docs.mapInArrow(_describe(runs), "row bigint, doc_id bigint, tokens bigint, code bigint, paths array<bigint>, sketch binary"
                     ).write.parquet(f"{stored}/described")
     described = spark.read.parquet(f"{stored}/described")
-    (described.filter("tokens > 0").groupBy("code").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"))
+    (described.filter("tokens > 0").groupBy("code").agg(
+        F.min("row").alias("id"), F.count("*").alias("copies"),
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first"))
      .write.parquet(f"{stored}/sets"))
     merged = spark.read.parquet(f"{stored}/sets")
-    sets = described.join(merged.select("id"), F.col("doc_id") == F.col("id")).select("id", "paths", "sketch", "tokens")
+    sets = described.join(merged.select("id"), F.col("row") == F.col("id")).select("id", "paths", "sketch", "tokens")
 
     buckets = _buckets(sets, stored, runs)
-    sized = buckets.join(described.select(F.col("doc_id").alias("id"), "sketch"), "id")
+    sized = buckets.join(described.select(F.col("row").alias("id"), "sketch"), "id")
     candidates = _in_blocks(sized, "bucket", F.ceil(F.col("size") / BLOCK_SETS)).select(
         "block", "id", "side", "sketch").mapInArrow(_candidates, "a bigint, b bigint")
     families = components(candidates)
 
     members = families.join(merged, "id").join(
-        described.select(F.col("doc_id").alias("id"), "tokens"), "id")
+        described.select(F.col("row").alias("id"), "tokens"), "id")
     bounds = members.groupBy("component").agg(F.greatest(
         F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("tokens") / BLOCK_TOKENS)).alias("parts"))
     members = members.join(bounds, "component").select("component", "id", "copies", "parts")
-    sets = docs.join(members, F.col("doc_id") == F.col("id")).select("component", "id", "copies", "parts", "text").mapInArrow(
+    sets = docs.join(members, F.col("row") == F.col("id")).select("component", "id", "copies", "parts", "text").mapInArrow(
         _codes, "component bigint, id bigint, copies bigint, parts bigint, codes binary")
     (_in_blocks(sets, "component", F.col("parts")).select("block", "id", "side", "copies", "codes")
      .mapInArrow(_links, "a bigint, b bigint, links bigint").write.parquet(f"{stored}/links"))
     links = spark.read.parquet(f"{stored}/links")
     classes = components(links.select("a", "b"))
 
+    firsts = classes.join(merged.select("id", "first"), "id").groupBy("component").agg(F.min("first").alias("class_first"))
+
     known = (merged.join(links.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links")), "id", "left")
-             .join(classes, "id", "left")
-             .select("code", F.coalesce("component", "id").alias("class_id"), "copies",
+             .join(classes.join(firsts, "component"), "id", "left")
+             .select("code", F.coalesce("class_first", "first").alias("first"), "copies",
                      (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links")))
-    return (described.select("doc_id", F.when(F.col("tokens") > 0, F.col("code")).alias("code"))
+    return (described.select("row", "doc_id", F.when(F.col("tokens") > 0, F.col("code")).alias("code"))
             .join(known, "code", "left")
-            .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
-                    F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("copies", F.lit(1)).alias("copies")))
+            .select("row", "doc_id", F.coalesce("first.doc_id", "doc_id").alias("class_id"),
+                    F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("copies", F.lit(1)).alias("copies"),
+                    F.coalesce(F.col("row") == F.col("first.row"), F.lit(True)).alias("kept")))
 
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each class, that of the smallest id, with all its columns."""
-    surplus = near_duplicates(docs).filter("doc_id <> class_id").select("doc_id")
-    return docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each class, of the smallest id, with all its columns."""
+    numbered = _numbered(docs)
+    surplus = _classes(numbered).filter(~F.col("kept")).select("row")
+    return numbered.join(surplus, "row", "left_anti").select("doc.*")
 
 
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

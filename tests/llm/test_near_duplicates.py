@@ -40,3 +40,15 @@ def test_classes_and_links_equal_brute_force(spark, monkeypatch):
     kept = join.drop_duplicates(documents(spark, texts))
     assert kept.count() == len({c for c, _ in found.values()}) and "lang" in kept.columns
     assert join.near_duplicates(documents(spark, [])).count() == 0
+
+
+def test_repeated_rows_and_missing_ids(spark):
+    rng = random.Random(7)
+    text = sentence(rng, 100)
+    near = text + " end"
+    other = sentence(rng, 100)
+    rows = [(3, text)] * 4 + [(2, near)] * 3 + [(None, other)] * 2 + [(9, sentence(rng, 50))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = sorted(map(tuple, join.near_duplicates(docs).collect()), key=str)
+    assert found == sorted([(3, 2, 6, 4)] * 4 + [(2, 2, 6, 3)] * 3 + [(None, None, 1, 2)] * 2 + [(9, 9, 0, 1)], key=str)
+    assert sorted(map(tuple, join.drop_duplicates(docs).collect()), key=str) == sorted([(2, near), (None, other), rows[-1]], key=str)
