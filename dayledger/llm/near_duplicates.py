@@ -125,6 +125,18 @@ def _may_pair(side: np.ndarray) -> np.ndarray:
     return pairs
 
 
+def _new_links(linked: np.ndarray, side: np.ndarray) -> np.ndarray:
+    """For each member the one it is to be linked with, or itself.
+
+    A part's own block holds the part together.  A block across two parts adds only links between
+    groups that are apart within their parts, so links grow with the members of a large group,
+    not with its blocks.
+    """
+    at, labels = np.arange(len(side)), _labels(linked)
+    within = _labels(linked & (side[:, None] == side[None, :]) & (side > 0))
+    return np.where(within == at, labels, at)
+
+
 def _blocks(table: pa.Table) -> Iterator[slice]:
     edges = np.flatnonzero(np.diff(table.column("block").to_numpy(), prepend=0, append=0) != 0)
     edges = np.unique(np.concatenate([[0], edges, [len(table)]]))
@@ -142,8 +154,7 @@ def _candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             equal = np.zeros((len(own), len(own)), np.uint8)
             for values in own.T:
                 equal += values[:, None] == values[None, :]
-            linked = (equal >= CANDIDATE * SKETCH) & _may_pair(side[block])
-            labels = _labels(linked)
+            labels = _new_links(equal >= CANDIDATE * SKETCH, side[block])
             moved = labels != np.arange(len(labels))
             found.append(np.stack([ids[block][moved], ids[block][labels[moved]]]))
         a, b = np.concatenate(found, axis=1)
@@ -179,9 +190,10 @@ def _links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(table):
             common, size = _common(codes[block]), np.array([len(x) for x in codes[block]])
             linked = common >= SIMILARITY * (size[:, None] + size[None, :] - common) - 1e-3
+            labels = _new_links(linked, side[block])
             linked &= _may_pair(side[block])
             some = linked.any(axis=1)
-            found.append(np.stack([ids[block], ids[block][_labels(linked)], linked @ copies[block]])[:, some])
+            found.append(np.stack([ids[block], ids[block][labels], linked @ copies[block]])[:, some])
         a, b, n = np.concatenate(found, axis=1)
         yield pa.record_batch({"a": a, "b": b, "links": n})
 

@@ -42,6 +42,20 @@ def test_classes_and_links_equal_brute_force(spark, monkeypatch):
     assert join.near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_links_grow_with_the_members_of_a_group(spark, monkeypatch):
+    """Twice as many near copies store at most about twice as many links, over four times the blocks."""
+    monkeypatch.setattr(join, "BLOCK_SETS", 16)
+    stored, write = [], join.components
+    monkeypatch.setattr(join, "components", lambda links: (stored.append(links.filter("a <> b").count()), write(links))[1])
+    rng = random.Random(11)
+    words = sentence(rng, 300).split()
+    for copies in (100, 200):
+        texts = [" ".join([*words[:k], "new", *words[k + 1:]]) for k in range(copies)]
+        assert {r.class_id for r in join.near_duplicates(documents(spark, texts)).collect()} == {1}
+    few, few_exact, many, many_exact = stored
+    assert many <= 2.5 * few and many_exact <= 2.5 * few_exact
+
+
 def test_repeated_rows_and_missing_ids(spark):
     rng = random.Random(7)
     text = sentence(rng, 100)
