@@ -32,7 +32,7 @@ LEAST = 2
 # Contexts up to this depth are mixed on the driver; their number is bounded by that of two bytes.
 TOP = 2
 # Bytes of text that share one table of their runs.
-SLICE_BYTES = 1 << 25
+SLICE_BYTES = 1 << 26
 # A word is sent to all tasks if it makes up at least one in so many tokens.
 FREQUENT_SHARE = 1 << 20
 FOLDS, HELD_OUT_FOLD = 7, 2
@@ -226,7 +226,8 @@ def _logs(top: tuple[np.ndarray, ...]):
             for level in levels:
                 mixed = level.mix(*mixed)
             one = mixed[-1][level.at]
-            yield pa.record_batch({"code": codes, "log": np.log10(np.where(level.bits, one, 1 - one)).sum(axis=1)})
+            logs = np.log10(np.where(level.bits, one, 1 - one)).sum(axis=1)
+            yield pa.record_batch({"code": codes, "log": logs.astype(np.float32)})
     return run
 
 
@@ -246,7 +247,7 @@ def gram_logs(counts: DataFrame) -> DataFrame:
     mixed = np.zeros(1, np.int64), np.zeros(1), np.ones(1), np.full(1, 0.5)
     for level in levels:
         mixed = level.mix(*mixed)
-    return subtrees.mapInArrow(_logs(mixed), "code bigint, log double")
+    return subtrees.mapInArrow(_logs(mixed), "code bigint, log float")
 
 
 class GramLogs:
@@ -346,10 +347,10 @@ def score_texts(docs: DataFrame) -> DataFrame:
     stored = new_work_dir(spark, "language-model")
     teaches = F.coalesce(~held_out(F.col("doc_id")), F.lit(False))
     (docs.select("doc_id", "text", teaches.cast("int").alias("teaches")).mapInArrow(_gather, GATHERED)
-     .write.parquet(f"{stored}/gathered"))
+     .write.option("compression", "zstd").parquet(f"{stored}/gathered"))
     gathered = spark.read.schema(GATHERED).parquet(f"{stored}/gathered")
     (gathered.filter(F.col("kind") != TEXT).groupBy("kind", "code").agg(F.sum("n").alias("n"))
-     .write.parquet(f"{stored}/counts"))
+     .write.option("compression", "zstd").parquet(f"{stored}/counts"))
     counts = spark.read.schema("kind tinyint, code bigint, n bigint").parquet(f"{stored}/counts")
     words = counts.filter(F.col("kind") == WORD).select("code", "n")
     texts = gathered.filter(F.col("kind") == TEXT).select("slice", "doc_id", "text")
@@ -363,7 +364,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     (texts.withColumn("row", F.monotonically_increasing_id()).unionByName(runs, allowMissingColumns=True)
      .repartition("slice").sortWithinPartitions("slice", F.col("row").asc_nulls_first())
      .mapInArrow(_score(frequent.column("code").to_numpy(), frequent.column("n").to_numpy(), ends), SCORES)
-     .write.parquet(f"{stored}/scores"))
+     .write.option("compression", "zstd").parquet(f"{stored}/scores"))
     scores = spark.read.schema(SCORES).parquet(f"{stored}/scores")
     rare = (scores.filter("code IS NOT NULL").select("row", "code", F.col("n").alias("times"))
             .join(words.filter(~is_frequent), "code")
