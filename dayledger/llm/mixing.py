@@ -14,7 +14,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -142,19 +142,18 @@ def _taken_by_hash(sized: DataFrame, fitted: DataFrame) -> DataFrame:
             .filter("rank = left").select(*keys, F.col("code").alias("last_code")))
 
 
-def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE,
-        seed: int = SEED) -> DataFrame:
-    """Add ``size``, ``source_size``, ``target``, ``repeats`` and ``taken`` to the documents.
+def _own_columns(docs: DataFrame) -> list[Column]:
+    """All columns by name, whatever characters the names hold."""
+    return [F.col(f"`{c.replace('`', '``')}`") for c in docs.columns]
 
-    Sources in code-point order, null last, weigh ``weights`` in turn and share ``share`` times
-    all words.  ``repeats`` is how often the mix holds a document (0 to 2) and ``taken`` its
-    words there.  A document without words (or with a null text) is kept once and takes 0.
-    Rows that share an id and a size are taken together.  Existing columns of the added names
-    are replaced; an empty table stays empty.  One row for each source passes through the driver.
-    """
+
+def _with_rule(docs: DataFrame, weights: Sequence[float], share: float, seed: int) -> tuple[DataFrame, str]:
+    """The documents with one more column, and its name: a struct of all that the mix has to say."""
     spark = docs.sparkSession
     stored = new_work_dir(spark, "mixing")
-    docs = docs.drop("size", "source_size", "target", "repeats", "taken")
+    own, rule = "mix", "mix_rule"
+    while {own, rule} & {c.lower() for c in docs.columns}:
+        own, rule = own + "_", rule + "_"
     key = F.coalesce(F.concat(F.lit("+"), "source"), F.lit(""))
     code = F.xxhash64(F.lit(seed), "doc_id")
     slot = F.shiftrightunsigned(code, 64 - SLOT_BITS)
@@ -176,22 +175,37 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHAR
      .write.parquet(f"{stored}/fitted"))
     fitted = spark.read.parquet(f"{stored}/fitted")
     _taken_by_hash(sized, fitted).write.parquet(f"{stored}/taken")
-    rule = (fitted.join(spark.read.parquet(f"{stored}/taken"), ["key", "size"], "left")
-            .withColumnsRenamed({"key": "_key", "size": "_size"}))
-    once_more = F.shiftrightunsigned(code, 1) <= F.shiftrightunsigned("last_code", 1)
-    repeats = F.when(F.col("size") == 0, 1).otherwise(
-        F.col("passes") + F.when(once_more, 1).otherwise(0))
-    return (docs.withColumn("size", document_size(F.col("text")))
-            .join(rule, (key == F.col("_key")) & (F.col("size") == F.col("_size")))
-            .withColumn("repeats", repeats)
-            .withColumn("taken", F.col("repeats") * F.col("size"))
-            .select(*docs.columns, "size", "source_size", "target", "repeats", "taken"))
-
-
-def take_mix(docs: DataFrame) -> DataFrame:
+    rules = fitted.join(spark.read.parquet(f"{stored}/taken"), ["key", "size"], "left").select(F.struct("*").alias(rule))
+    # Sized before the join, so that texts only travel if the result needs them.
+    joined = (docs.withColumn(own, F.struct(key.alias("key"), document_size(F.col("text")).alias("size"), code.alias("code")))
+              .join(rules, (F.col(own)["key"] == F.col(rule)["key"]) & (F.col(own)["size"] == F.col(rule)["size"])))
+    once_more = F.shiftrightunsigned(F.col(own)["code"], 1) <= F.shiftrightunsigned(F.col(rule)["last_code"], 1)
+    repeats = F.when(F.col(rule)["size"] == 0, 1).otherwise(
+        F.col(rule)["passes"] + F.when(once_more, 1).otherwise(0))
+    return joined.withColumn(own, F.col(rule).withField("repeats", repeats)).drop(rule), own
+
+
+def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE,
+        seed: int = SEED) -> DataFrame:
+    """Add ``size``, ``source_size``, ``target``, ``repeats`` and ``taken`` to the documents.
+
+    Sources in code-point order, null last, weigh ``weights`` in turn and share ``share`` times
+    all words.  ``repeats`` is how often the mix holds a document (0 to 2) and ``taken`` its
+    words there.  A document without words (or with a null text) is kept once and takes 0.
+    Rows that share an id and a size are taken together.  Existing columns of the added names
+    are replaced; an empty table stays empty.  One row for each source passes through the driver.
+    """
+    docs = docs.drop("size", "source_size", "target", "repeats", "taken")
+    joined, own = _with_rule(docs, weights, share, seed)
+    return joined.select(*_own_columns(docs), *[F.col(own)[c].alias(c) for c in (
+        "size", "source_size", "target", "repeats")], (F.col(own)["repeats"] * F.col(own)["size"]).alias("taken"))
+
+
+def take_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE, seed: int = SEED) -> DataFrame:
     """The documents as often as the mix holds them, with their own columns only."""
-    times = F.explode(F.expr("sequence(1, repeats)")).alias("time")
-    return mix(docs).filter("repeats > 0").select(*docs.columns, times).drop("time")
+    joined, own = _with_rule(docs, weights, share, seed)
+    times = F.explode(F.array_repeat(F.lit(1), F.col(own)["repeats"].cast("int"))).alias(own)
+    return joined.select(*_own_columns(docs), times).drop(own)
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

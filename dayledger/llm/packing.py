@@ -166,7 +166,7 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_LENGTH,
     # One row per partition of the first pass: as many as it had tasks.
     totals = tokenised.groupBy("part").agg(F.sum("n").alias("total"))
     bases = totals.select("part", (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("base"))
-    return (tokenised.join(bases, "part")
+    return (tokenised.join(F.broadcast(bases), "part")
             .select("doc_id", (F.col("base") + F.col("before")).alias("at"), "ids")
             .mapInArrow(_cut(length), PIECE_SCHEMA))
 

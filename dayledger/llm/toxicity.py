@@ -12,7 +12,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayledger.llm.labelled import held_out, training_sample
@@ -23,8 +23,9 @@ WINDOW, STEP = 32, 16
 HIDDEN = 8
 TABLE = 1 << 17
 GROUPS = (3, 4)
-# Labelled documents of each class that teach, at most, and how long their texts may be.
-SAMPLE, SAMPLE_CHARACTERS = 1500, 20_000
+# Labelled documents of each class that teach, at most.  A text of over PIECES * PIECE characters
+# teaches with so many pieces of this length, spread evenly from its start to its end.
+SAMPLE, PIECES, PIECE = 1500, 40, 500
 REJECTED_FROM = 0.5
 # Documents of each kind added to a feature's counts, so that rare ones say little.
 PRIOR = 1.0
@@ -285,10 +286,18 @@ def _accept(*model):
     return run
 
 
+def _lesson(text: Column) -> Column:
+    """The text, or pieces from all over a long one, without the words that their ends cut."""
+    size = F.length(text)
+    pieces = F.transform(F.sequence(F.lit(0), F.lit(PIECES - 1)), lambda k: F.regexp_replace(F.substring(
+        text, (k * (size - PIECE) / (PIECES - 1)).cast("int") + 1, F.lit(PIECE)), r"^\S*\s|\s\S*$", " "))
+    return F.when(size > PIECES * PIECE, F.array_join(pieces, " ")).otherwise(text)
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> tuple[Evidence | None, Network | None]:
     """A model learnt from a bounded sample of labelled documents; none if a kind is missing."""
-    short = docs.select("doc_id", "text").filter(F.length("text") <= SAMPLE_CHARACTERS)
-    sample = training_sample(short, labels, "toxic", SAMPLE).select("doc_id", "text", "target").toArrow().sort_by("doc_id")
+    sample = (training_sample(docs.select("doc_id", "text"), labels, "toxic", SAMPLE)
+              .select("doc_id", _lesson(F.col("text")).alias("text"), "target").toArrow().sort_by("doc_id"))
     toxic = sample.column("target").to_numpy().astype(np.int64)
     if min(np.bincount(toxic, minlength=2)) < 4:
         return None, None

@@ -2,8 +2,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from dayledger.llm.mixing import fit_budget, mix, source_targets
+from dayledger.llm.mixing import fit_budget, mix, source_targets, take_mix
 from texts import ODD, documents, sentence
 
 
@@ -35,3 +36,12 @@ def test_sources_reach_their_targets_and_reruns_agree(spark):
         assert all(r.taken in (0, r["size"], 2 * r["size"]) for r in own)
     assert sorted(rows, key=str) == sorted(mix(docs).drop("text").collect(), key=str)
     assert mix(docs.limit(0)).count() == 0
+
+
+def test_taken_documents_keep_all_their_own_columns(spark):
+    names = ["extra", "size", "time", "target", "passes", "last_code", "key", "mix", "a.b"]
+    docs = documents(spark, ["one two"] * 9 + ["three"] * 3).select("doc_id", "text", "source", *[
+        F.concat(F.lit(n), F.col("doc_id").cast("string")).alias(n) for n in names])
+    rows = take_mix(docs).collect()
+    assert take_mix(docs).columns == docs.columns and 12 < len(rows) <= 24
+    assert {tuple(r) for r in rows} == {tuple(r) for r in docs.collect()}

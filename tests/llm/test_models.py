@@ -50,6 +50,22 @@ def test_toxicity_on_held_out_documents(spark):
     assert {r.score for r in score_toxicity(docs, labels.limit(0)).collect()} == {0.0}
 
 
+def test_long_texts_teach_toxicity(spark):
+    def insult(rng, text):
+        words = text.split()
+        for _ in range(1 + len(words) // 50):  # made-up insults that share a beginning
+            words.insert(rng.randrange(len(words)), "zwix" + sentence(rng, 1))
+        return " ".join(words)
+
+    rng = random.Random(8)
+    texts = [sentence(rng, 5000) for _ in range(60)]
+    texts = [insult(rng, t) if k % 3 == 0 else t for k, t in enumerate(texts)]
+    assert min(map(len, texts)) > 20_000
+    labels = spark.createDataFrame([(k + 1, 1, int(k % 3 == 0), "x") for k in range(60)], LABELS)
+    rows = score_toxicity(documents(spark, texts), labels).collect()
+    assert sum(r.predicted == ((r.doc_id - 1) % 3 == 0) for r in rows) >= 57
+
+
 def test_language_model(spark):
     rng = random.Random(5)
     texts = [*ODD, *[sentence(rng, 200) for _ in range(40)], "".join(chr(rng.randint(33, 126)) for _ in range(900))]

@@ -51,3 +51,15 @@ def test_nearest_finds_enough_for_vectors_far_from_all_others(spark):
     assert {r.query_id: r["count"] for r in found} == dict.fromkeys(range(890, len(rows)), 5)
     few = vectors.filter("vec_id < 2 OR vec_id >= 916")
     assert nearest(few, few).count() == 4 * 3
+
+
+def test_nearest_with_very_small_and_very_large_vectors(spark):
+    rng = np.random.default_rng(4)
+    plain = rng.normal(size=(60, 8))
+    rows = np.concatenate([plain, 1e-200 * plain[:10], 1e200 * plain[:10]])
+    vectors = table(spark, rows.tolist())
+    found = nearest(vectors, vectors.filter("vec_id < 10")).collect()
+    assert len(found) == 50
+    same = {(r.query_id, r.vec_id) for r in found if r["rank"] <= 2}
+    assert same == {(k, k + n) for k in range(10) for n in (60, 70)}
+    assert all(abs(r.score - 1) < 1e-12 for r in found if r["rank"] <= 2)
