@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 
 from dayledger.operators import analytics, keyed_writes, quality, runs
 from dayledger.operators.crosscheck import crosscheck
+from dayledger.operators.fill import second_source_fill
+from dayledger.operators.heat import heat_waves
+from dayledger.operators.repair import repaired_batches, unknown_ids, with_match
+from dayledger.operators.versions import fact_versions
 from dayledger.plans.report import refresh_report
 from dayledger.plans.warehouse import (
     Warehouse, apply_landed_batches, batch_windows, change_dimension, export_history, gated_load,
-    load_backfill, load_batch, log_gated_batches, rebuild_gold, refresh_gold_months,
+    load_backfill, load_batch, log_gated_batches, publish_day, rebuild_gold, refresh_gold_months,
     refresh_gold_summary, restore_history, restore_history_files, run_id_column, utc_now,
 )
 from dayledger.session import new_work_dir, read_table
@@ -341,7 +345,12 @@ def existing_warehouse_run_job(spark: SparkSession, folder: str, start: dt.date
 
 def facts_csv_export_job(spark: SparkSession, folder: str) -> DataFrame:
     out, _ = csv_history.export_facts(_t(spark, folder, "facts"), new_work_dir(spark, "csv-export"))
-    back = spark.read.option("header", "true").option("escape", '"').csv(out)
+    return read_export(spark, out)
+
+
+def read_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The facts in an export, by the names in its headers."""
+    back = spark.read.option("header", "true").option("escape", '"').csv(folder)
     return back.select(
         "city_id", F.to_date("observed_date", "yyyy-MM-dd").alias("observed_date"),
         *[F.col(m).cast("double").alias(m) for m in WEATHER.measures])
@@ -403,6 +412,19 @@ def gated_daily_load_job(spark: SparkSession, folder: str, start: dt.date | None
     return _fact_output(wh.read_facts())
 
 
+def daily_publish_job(spark: SparkSession, folder: str, day: dt.date | None = None) -> DataFrame:
+    """Publish the batches that landed on one day, by default the last; read the export back."""
+    landed = _landed(spark, folder)
+    if day is None:
+        last = landed.agg(F.max(F.unix_micros(F.col("landed_at").cast("timestamp")))).first()[0]
+        day = dt.datetime.fromtimestamp(last / 1e6, dt.timezone.utc).date()
+    wh = _warehouse(spark, folder, "daily-publish")
+    rebuild_gold(wh)
+    export_history(wh)
+    publish_day(wh, landed, day, DEFAULT_EXPECTED_CITIES)
+    return read_export(spark, csv_history.current_export(spark, wh.exports))
+
+
 def warehouse_rebuild_from_history_job(spark: SparkSession, folder: str) -> DataFrame:
     wh = _warehouse(spark, folder, "rebuild", with_facts=False)
     restore_history(wh, _t(spark, folder, "archive_lines"))
@@ -458,10 +480,34 @@ def report_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def second_source_crosscheck_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored values that another provider contradicts."""
+    """Every stored value that another provider has too, with a verdict on it."""
     return crosscheck(_t(spark, folder, "facts"), _t(spark, folder, "second_source"))
 
 
+def second_source_fill_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The facts with missing days and measures taken from another provider."""
+    return second_source_fill(_t(spark, folder, "facts"), _t(spark, folder, "second_source"))
+
+
+def heat_waves_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of days that were hot for their city and time of year."""
+    return heat_waves(_t(spark, folder, "facts"))
+
+
+def fact_version_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every version of every observation as a table and read it back."""
+    table = TableFolder(spark, new_work_dir(spark, "fact-versions"))
+    table.write_version(fact_versions(_t(spark, folder, "facts"), _landed(spark, folder)))
+    return table.read()
+
+
+def city_id_repair_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Land batches with mistaken city ids again, in a landing zone of their own; list these ids."""
+    matched = with_match(_landed(spark, folder), _t(spark, folder, "cities"))
+    land_batches(repaired_batches(matched), new_work_dir(spark, "repaired-bronze"))
+    return unknown_ids(matched)
+
+
 def withheld_observations_job(spark: SparkSession, folder: str) -> DataFrame:
     """Observations that only batches kept out of the facts hold."""
     return keyed_writes.withheld_observations(_landed(spark, folder), _t(spark, folder, "facts"))

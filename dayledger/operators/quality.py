@@ -38,13 +38,25 @@ def _inverted(spec: TableSpec) -> Column:
     )
 
 
+def breaks_value_rule(spec: TableSpec) -> Column:
+    """Whether a row has a measure outside its range, or its maximum below its minimum."""
+    broken = _inverted(spec)
+    for m in spec.measures:
+        broken = broken | F.coalesce(_out_of_range(spec, m), F.lit(False))
+    return broken
+
+
 def _flag_count(cond: Column) -> Column:
     return F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0))).cast("long")
 
 
-def batch_counts(landed: DataFrame, spec: TableSpec = WEATHER, batch: str = BATCH) -> DataFrame:
+def batch_counts(landed: DataFrame, spec: TableSpec = WEATHER, batch: str = BATCH,
+                 only: str | None = None) -> DataFrame:
     """One row per batch with every count the checks need.
 
+    With ``only`` one kind of count is right and the others are 0, for a single shuffle of
+    partial counts: ``rows`` for those that add up over rows, or ``keys`` or ``entities``.
+
     Columns: batch, ``n`` (rows), ``dup`` (rows minus distinct keys), ``range_<m>``
     and ``nulls_<m>`` per measure, ``inverted`` and ``seen`` (distinct entities,
     null counting as one value), plus the load constraints: ``null_key_rows``,
@@ -59,6 +71,18 @@ def batch_counts(landed: DataFrame, spec: TableSpec = WEATHER, batch: str = BATC
     summed.append("inverted")
     summed += ["null_key_rows", "bad_date_rows", "repeated_keys"]
 
+    if only:
+        rest = {"n", "dup", "seen", *summed}
+        if only == "rows":
+            counts = landed.groupBy(batch).agg(F.count(F.lit(1)).alias("n"), *per_row)
+        elif only == "keys":
+            counts = (landed.groupBy(batch, entity, date).agg(F.count(F.lit(1)).alias("n"))
+                      .groupBy(batch).agg(F.sum("n").alias("n"), F.sum(F.col("n") - 1).alias("dup")))
+        else:
+            counts = (landed.groupBy(batch, entity).agg(F.count(F.lit(1)).alias("n"))
+                      .groupBy(batch).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("seen")))
+        return counts.select("*", *[F.lit(0).cast("long").alias(c) for c in sorted(rest - set(counts.columns))])
+
     # Level 1: one group per raw (batch, entity, date) key; null is a group value.
     # A valid date has one spelling, so these groups are also the parsed keys.
     by_key = landed.groupBy(batch, entity, date).agg(
@@ -147,14 +171,14 @@ def _results_array(spec: TableSpec, expected: int | None) -> Column:
 
 def batch_results(landed: DataFrame, expected: int | None = 10, spec: TableSpec = WEATHER,
                   batch: str = BATCH, batches: DataFrame | None = None,
-                  keep_counts: bool = False) -> DataFrame:
+                  keep_counts: bool = False, only: str | None = None) -> DataFrame:
     """One row per batch: ``row_count`` and ``results``, the ordered check results.
 
     ``batches`` optionally lists batch ids that must be reported even when they
     hold no rows; an empty batch reports only the ``not_empty`` check.  With
-    ``keep_counts`` the columns of :func:`batch_counts` are kept as well.
+    ``keep_counts`` the columns of :func:`batch_counts` are kept as well; ``only`` is passed to it.
     """
-    counts = batch_counts(landed, spec, batch)
+    counts = batch_counts(landed, spec, batch, only)
     if batches is not None:
         zero = [c for c in counts.columns if c != batch]
         counts = batches.select(batch).distinct().join(counts, batch, "left").fillna(0, zero)
@@ -179,7 +203,8 @@ def quality_report(landed: DataFrame, expected: int | None = 10, spec: TableSpec
 def single_check(landed: DataFrame, name: str, expected: int | None = 10,
                  spec: TableSpec = WEATHER, batch: str = BATCH) -> DataFrame:
     """The results of one named check (or every ``range_``/``nulls_`` check by prefix)."""
-    report = quality_report(landed, expected, spec, batch)
+    only = {spec.unique_check: "keys", spec.completeness_check: "entities"}.get(name, "rows")
+    report = batch_results(landed, expected, spec, batch, only=only).select(batch, F.inline("results"))
     cond = (F.col("name") == name) if not name.endswith("_") else F.col("name").startswith(name)
     return report.filter(cond).select(batch, "name", "passed", "blocking", "detail", "failing_rows")
 
@@ -231,6 +256,12 @@ def write_quality_reports(reports: DataFrame, path: str) -> None:
     reports.write.mode("append").parquet(path)
 
 
+def write_report_files(reports: DataFrame, path: str, batch: str = BATCH) -> None:
+    """Write each batch's report as a JSON file of its own under ``path``, replacing an older one."""
+    (reports.select(batch, "report").repartition(batch).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(batch).text(path))
+
+
 def failing_rows_detail(landed: DataFrame, spec: TableSpec = WEATHER,
                         batch: str = BATCH) -> DataFrame:
     """Every landed row that breaks a blocking rule, with the names of the rules.

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from dayledger.operators import analytics, keyed_writes, quality
 from dayledger.sources import bronze, csv_history, fs, responses
 from dayledger.sources.store import (
-    BUCKET, MONTH, SOURCE_BATCH, FactStore, MonthTable, RunLog, TableFolder,
+    BUCKET, MONTH, SOURCE_BATCH, FactStore, MonthTable, PendingChanges, RunLog, TableFolder,
 )
 from dayledger.spec import DIM_SCHEMA, FACT_SCHEMA, MESSAGE_LIMIT, RUN_LOG_SCHEMA
 
@@ -68,8 +68,10 @@ class Warehouse:
         self.gold_monthly = MonthTable(spark, f"{root}/gold_monthly_city", GOLD_MONTHLY_SCHEMA)
         self.gold_summary = TableFolder(spark, f"{root}/gold_city_summary")
         self.run_log = RunLog(spark, f"{root}/run_log")
+        self.pending = PendingChanges(spark, f"{root}/pending_changes")
         self.backfill_failures = TableFolder(spark, f"{root}/backfill_failures")
         self.bronze = f"{root}/bronze"
+        # One JSON file for each checked batch.
         self.reports = f"{root}/reports"
         self.exports = f"{root}/exports"
 
@@ -125,17 +127,47 @@ def refresh_gold_summary(wh: Warehouse, touched: DataFrame) -> None:
     wh.gold_summary.write_version(kept.unionByName(fresh))
 
 
+def publish(wh: Warehouse) -> None:
+    """Bring the rollups and the CSV export in line with every noted change of facts or names.
+
+    Only rollup rows of noted cities and months, and export files with changed facts, are
+    written again.  Notes are settled last, so a stopped run is repeated in full by the next.
+    """
+    notes = wh.pending.open_notes()
+    if not notes:
+        return
+    touched = wh.pending.read(notes)
+    if wh.gold_summary.current() is None:
+        rebuild_gold(wh)
+    else:
+        refresh_gold(wh, touched)
+    new_facts = touched.filter("facts_changed")
+    if not new_facts.isEmpty():
+        csv_history.refresh_export(wh.read_facts(), wh.exports, new_facts)
+    wh.pending.settle(notes)
+
+
+def settle(wh: Warehouse) -> None:
+    """Finish whatever a stopped job left half done, before a new change."""
+    wh.recover()
+    publish(wh)
+
+
 def change_dimension(wh: Warehouse, feed: DataFrame) -> None:
     """Apply dimension changes and carry new names and countries into both rollups.
 
     Only rollup rows of cities that are new or show another name or country are recomputed.
+    They are noted before the dimension changes, so a run that repeats a stopped one, or any
+    later change of the warehouse, still brings them in line.
     """
-    wh.recover()
+    settle(wh)
     shown = ["city_id", "city_name", "country"]
     before = wh.read_dim()
-    wh.dim.write_version(keyed_writes.dim_upsert(before, feed))
-    changed = wh.read_dim().select(*shown).join(before.select(*shown), shown, "left_anti")
-    refresh_gold(wh, wh.facts.read().join(changed, "city_id", "left_semi").select("city_id", MONTH))
+    after = keyed_writes.dim_upsert(before, feed)
+    changed = after.select(*shown).join(before.select(*shown), shown, "left_anti")
+    wh.pending.note(wh.facts.read().join(changed, "city_id", "left_semi"), facts_changed=False)
+    wh.dim.write_version(after)
+    publish(wh)
 
 
 def refresh_gold_months(wh: Warehouse, touched: DataFrame) -> None:
@@ -165,12 +197,13 @@ class LoadResult:
 
 
 def load_batch(wh: Warehouse, rows: DataFrame, batch_id: int,
-               loaded_at: dt.datetime | None = None) -> LoadResult:
+               loaded_at: dt.datetime | None = None, note: bool = False) -> LoadResult:
     """Load one batch (batch rows with ``batch_id``) into the facts, or refuse it.
 
     Keys and dates are checked before anything is written; a refused batch
     leaves the facts unchanged.  A loaded row replaces the stored one whatever batch
-    that came from.  Returns the batch row count when loaded.
+    that came from.  With ``note`` the city-months it touches are noted first, for
+    :func:`publish`.  Returns the batch row count when loaded.
     """
     rows = rows.filter(F.col("batch_id") == F.lit(batch_id))
     gate = keyed_writes.batch_refusals(rows).first()
@@ -179,11 +212,20 @@ def load_batch(wh: Warehouse, rows: DataFrame, batch_id: int,
     if gate["refusal"] is not None:
         return LoadResult(0, gate["refusal"], None)
     typed = keyed_writes.typed_rows(rows)
-    wh.facts.write_rows(typed, loaded_at or utc_now())
     touched = typed.select("city_id", F.trunc("observed_date", "month").alias(MONTH)).distinct()
+    if note:
+        wh.pending.note(touched, facts_changed=True)
+    wh.facts.write_rows(typed, loaded_at or utc_now())
     return LoadResult(rows.count(), None, touched)
 
 
+def accepted_rows(landed: DataFrame, gate: DataFrame) -> DataFrame:
+    """Per key, the row of the greatest batch that the gate applies, with its ``source_batch``."""
+    accepted = keyed_writes.typed_rows(
+        landed.join(gate.filter("applied").select("batch_id"), "batch_id", "left_semi"))
+    return keyed_writes.latest_rows_per_key(accepted).withColumnRenamed("batch_id", SOURCE_BATCH)
+
+
 def apply_landed_batches(wh: Warehouse, landed: DataFrame, expected: int | None = 10,
                          loaded_at: dt.datetime | None = None,
                          fail_after_stage: bool = False) -> DataFrame:
@@ -194,15 +236,58 @@ def apply_landed_batches(wh: Warehouse, landed: DataFrame, expected: int | None
     merged with latest-batch-wins, so any grouping of batches gives the same facts.
     """
     gate = keyed_writes.batch_gate(landed, expected).cache()
-    accepted = keyed_writes.typed_rows(
-        landed.join(gate.filter("applied").select("batch_id"), "batch_id", "left_semi"))
-    winners = keyed_writes.latest_rows_per_key(accepted).withColumnRenamed(
-        "batch_id", SOURCE_BATCH)
-    wh.facts.write_rows(winners, loaded_at or utc_now(), latest_wins=True,
+    wh.facts.write_rows(accepted_rows(landed, gate), loaded_at or utc_now(), latest_wins=True,
                         fail_after_stage=fail_after_stage)
     return gate
 
 
+def changed_months(wh: Warehouse, incoming: DataFrame) -> DataFrame:
+    """City-months in which ``incoming`` (rows of :func:`accepted_rows`) will change a stored value."""
+    spec = wh.facts.spec
+    months = incoming.select(F.trunc(spec.date, "month").alias(MONTH)).distinct()
+    stored = wh.facts.read().join(F.broadcast(months), MONTH, "left_semi").select(
+        *spec.key, F.struct(*spec.measures).alias("old"), F.col(SOURCE_BATCH).alias("old_batch"))
+    new = incoming.select(*spec.key, SOURCE_BATCH, F.struct(*spec.measures).alias("new"))
+    wins = F.coalesce(F.col("old_batch") <= F.col(SOURCE_BATCH), F.lit(True))
+    return (new.join(stored, list(spec.key), "left").filter(wins & ~F.col("new").eqNullSafe(F.col("old")))
+            .select("city_id", F.trunc(spec.date, "month").alias(MONTH)))
+
+
+def publish_day(wh: Warehouse, landed: DataFrame, day: dt.date, expected: int | None = 10) -> None:
+    """Load all batches that landed on ``day`` (UTC) and publish what they change.
+
+    A batch counts with all its rows, whenever they landed.  Each gets a quality report as a JSON
+    file and a run log row; blocked or refused ones change nothing.  If the load raises an
+    error, its batches are logged as failed and the error goes on.
+    """
+    settle(wh)
+    started = utc_now()
+    # The session's own time zone plays no part: a UTC day has fixed bounds in microseconds.
+    first = int(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
+    arrived = F.unix_micros(F.col("landed_at").cast("timestamp"))
+    ids = landed.filter((arrived >= first) & (arrived < first + 86_400_000_000)).select("batch_id").distinct()
+    batches = landed.join(ids, "batch_id", "left_semi").persist()
+    kept = [batches]
+    try:
+        if batches.isEmpty():
+            return
+        reports = quality.quality_report_json(batches, f"{started:%Y-%m-%dT%H:%M:%S}+00:00", expected)
+        quality.write_report_files(reports, wh.reports)
+        gate = keyed_writes.batch_gate(batches, expected).persist()
+        incoming = accepted_rows(batches, gate).persist()
+        kept += [gate, incoming]
+        wh.pending.note(changed_months(wh, incoming), facts_changed=True)
+        wh.facts.write_rows(incoming, started, latest_wins=True)
+        publish(wh)
+        log_gated_batches(wh, gate, started, batch_windows(batches))
+    except Exception as exc:
+        log_failed_batches(wh, batches, started, exc)
+        raise
+    finally:
+        for table in kept:
+            table.unpersist()
+
+
 def load_backfill(wh: Warehouse, attempts: DataFrame) -> DataFrame:
     """Load the answers to many requests, each judged and applied or refused on its own.
 
@@ -212,12 +297,12 @@ def load_backfill(wh: Warehouse, attempts: DataFrame) -> DataFrame:
     """
     wh.recover()
     dim = wh.read_dim()
-    outcomes = responses.fetch_outcomes(attempts)
-    # Parsed once and stored: the gate and the load then read typed rows.
-    landed = f"{wh.root}/backfill/{uuid.uuid4().hex}"
-    responses.flatten_checked(responses.check_outcomes(outcomes, dim), dim, ("answered_at",)) \
-        .write.parquet(landed)
-    rows = wh.spark.read.parquet(landed)
+    # Attempts are resolved and parsed once and stored; loading and reporting both read that.
+    stored = f"{wh.root}/backfill/{uuid.uuid4().hex}"
+    responses.check_outcomes(responses.fetch_outcomes(attempts), dim).drop("body").write.parquet(f"{stored}/outcomes")
+    outcomes = wh.spark.read.parquet(f"{stored}/outcomes")
+    responses.flatten_checked(outcomes, dim, ("answered_at",)).write.parquet(f"{stored}/rows")
+    rows = wh.spark.read.parquet(f"{stored}/rows")
     gate = keyed_writes.batch_gate(rows, None, batch="request_id")
     accepted = keyed_writes.typed_rows(rows.join(
         gate.filter("applied").select("request_id"), "request_id", "left_semi"))
@@ -227,7 +312,7 @@ def load_backfill(wh: Warehouse, attempts: DataFrame) -> DataFrame:
         utc_now())
     rebuild_gold(wh)
 
-    failed = responses.outcome_failures(outcomes, dim).select("request_id", "failure")
+    failed = responses.failures(outcomes).select("request_id", "failure")
     reason = (F.when(F.col("failure").isNotNull(), F.col("failure"))
               .when(F.col("applied").isNull(), F.lit("no rows"))
               .when(~F.col("passed"), F.col("message"))
@@ -266,6 +351,22 @@ def log_gated_batches(wh: Warehouse, gate: DataFrame, started_at: dt.datetime,
     wh.run_log.append(rows.select(*RUN_LOG_SCHEMA.fieldNames()))
 
 
+def log_failed_batches(wh: Warehouse, landed: DataFrame, started_at: dt.datetime, error: Exception) -> None:
+    """Append a failed run for every batch of a load that raised ``error``.
+
+    These runs have ids of their own, so a later successful run of the same batch is logged too.
+    """
+    attempt = F.concat(F.lit("failed-"), F.col("batch_id").cast("string"), F.lit(f"-{started_at.isoformat()}"))
+    wh.run_log.append(landed.select("batch_id").distinct().select(
+        F.substring(F.sha2(attempt, 256), 1, 12).alias("run_id"),
+        F.lit(started_at).cast("timestamp").alias("started_at"),
+        F.lit(utc_now()).cast("timestamp").alias("finished_at"),
+        F.lit(None).cast("date").alias("target_start"), F.lit(None).cast("date").alias("target_end"),
+        F.lit(0).cast("long").alias("rows_loaded"), F.lit("failed").alias("status"),
+        F.lit(None).cast("boolean").alias("quality_passed"),
+        F.lit(f"error: {error}"[:MESSAGE_LIMIT]).alias("message"), F.col("batch_id").cast("long")))
+
+
 def batch_windows(landed: DataFrame) -> DataFrame:
     """Per batch, the span of its valid dates, used as the logged target window."""
     from dayledger.functions.dates import iso_date
@@ -276,7 +377,7 @@ def batch_windows(landed: DataFrame) -> DataFrame:
 
 # CSV history ----------------------------------------------------------------------
 
-def export_history(wh: Warehouse, buckets: int = 8) -> tuple[str, int]:
+def export_history(wh: Warehouse, buckets: int | None = None) -> tuple[str, int]:
     """Export the facts as sorted CSV shards; returns the folder and the fact count."""
     return csv_history.export_facts(wh.read_facts(), wh.exports, buckets=buckets)
 
@@ -311,14 +412,17 @@ def gated_load(wh: Warehouse, attempts: DataFrame, start: dt.date, end: dt.date,
     spark = wh.spark
     run_id = uuid.uuid4().hex[:12]
     started = utc_now()
-    batch_id = batch_id if batch_id is not None else int(started.strftime("%Y%m%d%H%M%S"))
+    # Microseconds keep the landing folders of loads in the same second apart.
+    batch_id = batch_id if batch_id is not None else int(started.strftime("%y%m%d%H%M%S%f"))
     status, rows_loaded, passed, message = "failed", 0, None, ""
     try:
+        settle(wh)
         window = attempts.filter((F.col("window_start") == F.lit(start))
                                  & (F.col("window_end") == F.lit(end)))
         dim = wh.read_dim()
-        batch = responses.payload_flatten(window, dim).withColumn("batch_id", F.lit(batch_id))
-        failures = responses.ingest_failures(window, dim)
+        outcomes = responses.check_outcomes(responses.fetch_outcomes(window), dim).persist()
+        batch = responses.flatten_checked(outcomes, dim).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        failures = responses.failures(outcomes)
         bronze.land_batches(batch, wh.bronze)
         landed = bronze.read_bronze(spark, wh.bronze, batch_id)
         expected = dim.count()
@@ -326,19 +430,18 @@ def gated_load(wh: Warehouse, attempts: DataFrame, start: dt.date, end: dt.date,
         report = quality.batch_results(landed, expected, batches=ids)
         checked_at = checked_at or dt.datetime.now(dt.timezone.utc).isoformat(timespec="seconds")
         doc = quality.quality_report_json(landed, checked_at, expected, batches=ids)
-        quality.write_quality_reports(doc, wh.reports)
+        quality.write_report_files(doc, wh.reports)
         verdict = report.select(*quality.verdict_columns(F.col("results"))).first()
         passed = bool(verdict["passed"])
         if not passed:
             message = verdict["message"]
         else:
-            result = load_batch(wh, landed, batch_id)
+            result = load_batch(wh, landed, batch_id, note=True)
             if result.refusal is not None:
                 message = result.refusal
             else:
                 rows_loaded = result.rows
-                rebuild_gold(wh)
-                export_history(wh)
+                publish(wh)
                 status = "succeeded"
                 first = failures.orderBy("city_id", "request_id").limit(
                     MESSAGE_LIMIT // 2).select("failure").collect()

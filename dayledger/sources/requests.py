@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +10,6 @@ from pyspark.sql import functions as F
 from dayledger.functions.numbers import shortest_float_text
 from dayledger.spec import DEFAULT_ENDPOINT, SOURCE_LAG_DAYS, WEATHER_MEASURES
 
-log = logging.getLogger(__name__)
-
-
 def resolve_window(today: dt.date, days: int = 1, end: dt.date | None = None,
                    start: dt.date | None = None) -> tuple[dt.date, dt.date]:
     """The inclusive window: ``end`` defaults to the last settled day, ``start`` to
@@ -22,6 +18,8 @@ def resolve_window(today: dt.date, days: int = 1, end: dt.date | None = None,
         raise ValueError("days must be at least 1")
     end = end or today - dt.timedelta(days=SOURCE_LAG_DAYS)
     start = start or end - dt.timedelta(days=days - 1)
+    if end < start:
+        raise ValueError(f"end {end} precedes start {start}")
     return start, end
 
 
@@ -47,18 +45,14 @@ def request_url(endpoint: str, start: Column, end: Column) -> Column:
 
 def request_plan(dim: DataFrame, today: dt.date, days: int = 1, end: dt.date | None = None,
                  start: dt.date | None = None, endpoint: str = DEFAULT_ENDPOINT) -> DataFrame:
-    """One request per city in ``dim`` over the resolved window; none when end < start."""
+    """One request per city in ``dim`` over the resolved window; a reversed window is an error."""
     s, e = resolve_window(today, days, end, start)
-    plan = dim.select(
+    return dim.select(
         "city_id",
         F.lit(s).alias("start_date"),
         F.lit(e).alias("end_date"),
         request_url(endpoint, F.lit(s), F.lit(e)).alias("url"),
     )
-    if e < s:
-        log.error("request window ends %s before it starts %s; no requests planned", e, s)
-        return plan.limit(0)
-    return plan
 
 
 def gap_backfill_requests(facts: DataFrame, dim: DataFrame, start: dt.date, end: dt.date,

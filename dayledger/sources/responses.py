@@ -20,14 +20,15 @@ _DAILY_SCHEMA = "struct<time: array<string>, " + ", ".join(
 def usable_attempt(attempts: DataFrame) -> Column:
     """An attempt is usable when it has no error, status 200 and a JSON object body
     with a ``daily`` member (a JSON null member still counts as present)."""
-    # Wrapped in an array, text after the object makes a second element or breaks the parse.
-    parsed = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<map<string,string>>",
+    # Between a bracket and an end mark: anything after the object leaves the mark out of its place.
+    parsed = F.from_json(F.concat(F.lit("["), "body", F.lit(',{"end":"1"}]')), "array<map<string,string>>",
                          {"allowSingleQuotes": "false"})
     return (
         F.col("error").isNull()
         & F.coalesce(F.col("http_status") == 200, F.lit(False))
-        & F.coalesce(F.size(parsed) == 1, F.lit(False))
+        & F.coalesce(F.size(parsed) == 2, F.lit(False))
         & F.coalesce(F.map_contains_key(F.get(parsed, 0), F.lit("daily")), F.lit(False))
+        & F.coalesce(F.map_contains_key(F.get(parsed, 1), F.lit("end")), F.lit(False))
     )
 
 
@@ -69,22 +70,26 @@ def fetch_outcomes(attempts: DataFrame) -> DataFrame:
     )
 
 
-def fetch_responses(attempts: DataFrame, dim: DataFrame) -> DataFrame:
-    """One row per request: attempts used, the usable body, or the fetch error text."""
-    out = fetch_outcomes(attempts).join(_city_names(dim), "city_id", "left")
-    error = F.when(~F.col("usable"), F.concat(
+def _fetch_error() -> Column:
+    """What went wrong for a request without a usable response."""
+    return F.concat(
         F.lit("failed to fetch "), F.coalesce(F.col("_city_name"), F.lit("")),
         F.lit(" for "), F.date_format("window_start", "yyyy-MM-dd"), F.lit(".."),
         F.date_format("window_end", "yyyy-MM-dd"), F.lit(" after "),
-        F.col("attempts").cast("string"), F.lit(" attempts: "), F.col("last_error")))
+        F.col("attempts").cast("string"), F.lit(" attempts: "), F.col("last_error"))
+
+
+def fetch_responses(attempts: DataFrame, dim: DataFrame) -> DataFrame:
+    """One row per request: attempts used, the usable body, or the fetch error text."""
+    out = fetch_outcomes(attempts).join(_city_names(dim), "city_id", "left")
     return out.select("request_id", "city_id", "window_start", "window_end", "attempts",
-                      "body", error.alias("error"))
+                      "body", F.when(~F.col("usable"), _fetch_error()).alias("error"))
 
 
 def _parsed_payloads(responses: DataFrame) -> DataFrame:
-    """Usable bodies with ``daily`` parsed; mistyped arrays parse as null."""
+    """Responses with ``daily`` of their usable body parsed; mistyped arrays parse as null."""
     daily_text = F.from_json(F.col("body"), "map<string,string>")["daily"]
-    return responses.filter(F.col("body").isNotNull()).withColumn(
+    return responses.withColumn(
         "_daily", F.from_json(daily_text, _DAILY_SCHEMA, {"allowNonNumericNumbers": "false"}))
 
 
@@ -105,41 +110,35 @@ def _payload_error(city: Column) -> tuple[Column, Column]:
     return n_days.cast("int"), error
 
 
-def payload_check(attempts: DataFrame, dim: DataFrame) -> DataFrame:
-    """Per usable response: the number of dates and the first payload error, if any."""
-    parsed = _parsed_payloads(fetch_outcomes(attempts)).join(_city_names(dim), "city_id", "left")
-    n_days, error = _payload_error(F.coalesce(F.col("_city_name"), F.lit("")))
-    return parsed.select("request_id", "city_id", n_days.alias("n_days"), error.alias("error"))
-
-
 def check_outcomes(outcomes: DataFrame, dim: DataFrame) -> DataFrame:
-    """Usable outcomes with their parsed payload, ``n_days`` and ``payload_error``."""
+    """All outcomes with their parsed payload, ``n_days`` and ``failure``.
+
+    ``payload_error`` tells why a usable body cannot be flattened; ``failure`` names, for every
+    request that gives no rows, its city and the fetch or payload error.
+    """
     parsed = _parsed_payloads(outcomes).join(_city_names(dim), "city_id", "left")
-    n_days, error = _payload_error(F.coalesce(F.col("_city_name"), F.lit("")))
-    return parsed.withColumn("n_days", n_days).withColumn("payload_error", error)
+    city = F.coalesce(F.col("_city_name"), F.lit(""))
+    n_days, error = _payload_error(city)
+    return (parsed.withColumn("n_days", n_days)
+            .withColumn("payload_error", F.when(F.col("usable"), error))
+            .withColumn("failure", F.concat(city, F.lit(": "), F.when(
+                F.col("usable"), F.col("payload_error")).otherwise(_fetch_error())))
+            .drop("_city_name"))
 
 
 def _checked(attempts: DataFrame, dim: DataFrame) -> DataFrame:
     return check_outcomes(fetch_outcomes(attempts), dim)
 
 
-def outcome_failures(outcomes: DataFrame, dim: DataFrame) -> DataFrame:
-    """Failed requests among ``outcomes``: '<city>: <fetch or payload error>'."""
-    names = _city_names(dim)
-    fetch_error = F.concat(
-        F.lit("failed to fetch "), F.coalesce(F.col("_city_name"), F.lit("")),
-        F.lit(" for "), F.date_format("window_start", "yyyy-MM-dd"), F.lit(".."),
-        F.date_format("window_end", "yyyy-MM-dd"), F.lit(" after "),
-        F.col("attempts").cast("string"), F.lit(" attempts: "), F.col("last_error"))
-    fetch_failed = outcomes.filter(~F.col("usable")).join(names, "city_id", "left").select(
-        "request_id", "city_id", "_city_name", fetch_error.alias("_error"))
-    payload_failed = check_outcomes(outcomes.filter(F.col("usable")), dim).filter(
-        F.col("payload_error").isNotNull()).select(
-        "request_id", "city_id", "_city_name", F.col("payload_error").alias("_error"))
-    return fetch_failed.unionByName(payload_failed).select(
-        "request_id", "city_id",
-        F.concat(F.coalesce(F.col("_city_name"), F.lit("")), F.lit(": "), F.col("_error"))
-        .alias("failure"))
+def payload_check(attempts: DataFrame, dim: DataFrame) -> DataFrame:
+    """Per usable response: the number of dates and the first payload error, if any."""
+    return _checked(attempts, dim).filter("usable").select(
+        "request_id", "city_id", "n_days", F.col("payload_error").alias("error"))
+
+
+def failures(checked: DataFrame) -> DataFrame:
+    """Requests among checked outcomes that give no rows: '<city>: <fetch or payload error>'."""
+    return checked.filter(F.col("failure").isNotNull()).select("request_id", "city_id", "failure")
 
 
 def flatten_checked(checked: DataFrame, dim: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -147,7 +146,7 @@ def flatten_checked(checked: DataFrame, dim: DataFrame, keep: tuple[str, ...] =
 
     ``keep`` names columns of ``checked`` to carry along, after the measures.
     """
-    valid = checked.filter(F.col("payload_error").isNull())
+    valid = checked.filter(F.col("failure").isNull())
     zipped = F.arrays_zip(F.col("_daily.time").alias("observed_date"),
                           *[F.col(f"_daily.{m}").alias(m) for m in WEATHER_MEASURES])
     rows = valid.select("request_id", "city_id", *keep, F.posexplode(zipped).alias("pos", "_r"))
@@ -166,7 +165,7 @@ def payload_flatten(attempts: DataFrame, dim: DataFrame) -> DataFrame:
 
 def ingest_failures(attempts: DataFrame, dim: DataFrame) -> DataFrame:
     """Requests that failed to fetch or whose payload is invalid, as '<city>: <error>'."""
-    return outcome_failures(fetch_outcomes(attempts), dim)
+    return failures(_checked(attempts, dim))
 
 
 def fetch_retry_summary(attempts: DataFrame) -> DataFrame:

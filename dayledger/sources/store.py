@@ -230,6 +230,41 @@ class TableFolder:
         return self.spark.read.parquet(self.current())
 
 
+class PendingChanges:
+    """City-months that are about to change, noted until all that is derived from them has followed.
+
+    A job writes its note before it changes a table and settles it at the very end, so after a
+    stop anywhere in between the next job knows what may be out of date.
+    """
+
+    SCHEMA = "city_id string, month date, facts_changed boolean"
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+
+    def note(self, touched: DataFrame, facts_changed: bool) -> None:
+        """Note the distinct (city_id, month) pairs of ``touched``."""
+        name = _stamp()
+        (touched.select("city_id", MONTH).distinct().withColumn("facts_changed", F.lit(facts_changed))
+         .write.parquet(f"{self.root}/{name}"))
+        fs.write_text(self.spark, f"{self.root}/_noted-{name}", name)
+
+    def open_notes(self) -> list[str]:
+        """Names of the notes that are not settled yet."""
+        marks = fs.list_names(self.spark, self.root)
+        settled = {n[len("_settled-"):] for n in marks if n.startswith("_settled-")}
+        noted = [n[len("_noted-"):] for n in marks if n.startswith("_noted-")]
+        return [n for n in noted if n not in settled]
+
+    def read(self, names: list[str]) -> DataFrame:
+        return self.spark.read.schema(self.SCHEMA).parquet(*[f"{self.root}/{n}" for n in names])
+
+    def settle(self, names: list[str]) -> None:
+        for name in names:
+            fs.write_text(self.spark, f"{self.root}/_settled-{name}", name)
+
+
 class RunLog:
     """The append-only run log; logged rows are never rewritten."""
 

@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 from dayledger.functions.dates import iso_date
 from dayledger.plans.warehouse import (
-    Warehouse, apply_landed_batches, batch_windows, log_gated_batches, refresh_gold,
-    utc_now,
+    Warehouse, apply_landed_batches, batch_windows, log_failed_batches, log_gated_batches,
+    refresh_gold, utc_now,
 )
 from dayledger.sources import fs
 from dayledger.sources.store import MONTH, STOPPED_AFTER_STAGING
@@ -92,10 +92,10 @@ class BatchApplier:
         wh = self.wh
         wh.recover()
         micro = micro.persist()
+        started = utc_now()
         try:
             if micro.isEmpty():
                 return
-            started = utc_now()
             fail = self.fail_on_epoch is not None and epoch_id == self.fail_on_epoch
             gate = apply_landed_batches(wh, micro, self.expected, fail_after_stage=fail)
             log_gated_batches(wh, gate, started, batch_windows(micro))
@@ -107,6 +107,9 @@ class BatchApplier:
                            .filter(F.col(MONTH).isNotNull()))
                 refresh_gold(wh, touched)
             gate.unpersist()
+        except Exception as exc:
+            log_failed_batches(wh, micro, started, exc)
+            raise
         finally:
             micro.unpersist()
 

@@ -33,7 +33,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from dayledger.sources import fs
 from dayledger.sources.responses import (
-    check_outcomes, fetch_outcomes, flatten_checked, outcome_failures, usable_attempt,
+    check_outcomes, failures, fetch_outcomes, flatten_checked, usable_attempt,
 )
 from dayledger.spec import MAX_ATTEMPTS
 
@@ -113,10 +113,10 @@ class OutcomeLander:
     def __call__(self, outcomes: DataFrame, epoch_id: int) -> None:
         outcomes = outcomes.persist()
         try:
-            checked = check_outcomes(outcomes.filter(F.col("usable")), self.dim)
+            checked = check_outcomes(outcomes, self.dim)
             rows = flatten_checked(checked, self.dim)
             rows.write.mode("overwrite").parquet(f"{self.out}/rows/epoch={epoch_id}")
-            outcome_failures(outcomes, self.dim).write.mode("overwrite").parquet(
+            failures(checked).write.mode("overwrite").parquet(
                 f"{self.out}/failures/epoch={epoch_id}")
         finally:
             outcomes.unpersist()
@@ -160,9 +160,9 @@ def close_pending(spark: SparkSession, watched: str, out: str, dim: DataFrame) -
     pending = fetch_outcomes(attempts).join(decided.distinct(), "request_id", "left_anti")
     pending = pending.persist()
     try:
-        checked = check_outcomes(pending.filter(F.col("usable")), dim)
+        checked = check_outcomes(pending, dim)
         flatten_checked(checked, dim).write.mode("overwrite").parquet(f"{out}/rows/final")
-        outcome_failures(pending, dim).write.mode("overwrite").parquet(
+        failures(checked).write.mode("overwrite").parquet(
             f"{out}/failures/final")
     finally:
         pending.unpersist()

@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ("cities", "city_feed", "landed_rows", "facts", "fetch_attempts", "archive_lines",
-          "runs")
+          "runs", "second_source")
 
 
 def duck(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -1,5 +1,6 @@
 import datetime as dt
 import json
+from pathlib import Path
 
 from dayledger.plans.warehouse import Warehouse, gated_load
 from dayledger.spec import DIM_SCHEMA, WEATHER_MEASURES
@@ -34,8 +35,8 @@ def test_passing_window_loads_and_logs(spark, workdir):
     log = wh.run_log.read().collect()
     assert [(r["status"], r["quality_passed"], r["rows_loaded"]) for r in log] == \
         [("succeeded", True, 3)]
-    reports = spark.read.parquet(wh.reports).collect()
-    assert len(reports) == 1 and json.loads(reports[0]["report"])["passed"] is True
+    reports = list(Path(wh.reports).rglob("part-*.txt"))
+    assert len(reports) == 1 and json.loads(reports[0].read_text())["passed"] is True
     again = gated_load(wh, attempts(spark, {"rig": 20.0, "lis": 21.0, "osl": 22.0}), DAY, DAY,
                        batch_id=2)
     assert again["status"] == "succeeded" and wh.read_facts().count() == 3

@@ -3,6 +3,7 @@ import json
 
 from pyspark.sql import functions as F
 
+import pytest
 from dayledger.functions.numbers import shortest_float_text
 from dayledger.operators.keyed_writes import city_feed_rejects, constraint_violations, dim_upsert
 from dayledger.sources.csv_history import archive_line_rejects, restorable_rows
@@ -119,7 +120,8 @@ def test_request_plan_window_and_url(spark):
         "temperature_2m_mean%2Cprecipitation_sum%2Cwindspeed_10m_max&timezone=UTC")
     three = request_plan(dim(spark), dt.date(2026, 11, 28), days=3).first()
     assert three["start_date"] == dt.date(2026, 11, 20)
-    assert request_plan(dim(spark), dt.date(2026, 11, 28), start=dt.date(2026, 12, 1)).count() == 0
+    with pytest.raises(ValueError, match="end 2026-11-22 precedes start 2026-12-01"):
+        request_plan(dim(spark), dt.date(2026, 11, 28), start=dt.date(2026, 12, 1))
 
 
 def test_shortest_float_text_matches_python(spark):
@@ -172,10 +174,12 @@ def test_dim_upsert_latest_feed_wins_and_never_deletes(spark):
 def test_bodies_must_be_one_strict_json_object(spark):
     good = body()
     a = attempts(spark, [(1, "rig", 1, 200, None, good + " trailing"), (2, "rig", 1, 200, None, good + "," + good),
-                         (3, "rig", 1, 200, None, good.replace('"', "'")), (4, "rig", 1, 200, None, good)])
+                         (3, "rig", 1, 200, None, good.replace('"', "'")), (4, "rig", 1, 200, None, good),
+                         (5, "rig", 1, 200, None, good + "] x"), (6, "rig", 1, 200, None, good + "],[1"),
+                         (7, "rig", 1, 200, None, good + '],[{"end":"1"}'), (8, "rig", 1, 200, None, "\n " + good + " ")])
     dim = spark.createDataFrame(CITIES, DIM_SCHEMA)
     assert {r["request_id"]: r["body"] is not None for r in fetch_responses(a, dim).collect()} == {
-        1: False, 2: False, 3: False, 4: True}
+        1: False, 2: False, 3: False, 4: True, 5: False, 6: False, 7: False, 8: True}
 
 
 def test_text_elements_are_not_numbers(spark):
