@@ -32,12 +32,15 @@ from dayledger.spec import FACT_SCHEMA, RUN_LOG_SCHEMA, WEATHER, TableSpec
 MONTH = "month"
 BUCKET = "bucket"
 SOURCE_BATCH = "source_batch"
-# Message of the deliberate stop used to exercise recovery of a staged write.
 STOPPED_AFTER_STAGING = "stopped after staging"
 # Prefix of the marker that makes a whole version of a table current.
 _CURRENT = "_current-"
 
 
+class DeliberateStop(RuntimeError):
+    """Stands for a process that is killed after staging a write: it neither cleans up nor logs."""
+
+
 def _stamp() -> str:
     return f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
@@ -109,7 +112,7 @@ class MonthTable:
         listed = [[v.isoformat() if hasattr(v, "isoformat") else v for v in p] for p in parts]
         fs.write_text(self.spark, f"{txn}/_READY", json.dumps(listed))
         if fail_after_stage:
-            raise RuntimeError(STOPPED_AFTER_STAGING)
+            raise DeliberateStop(STOPPED_AFTER_STAGING)
         self._apply(txn)
 
     def _apply(self, txn: str) -> None:

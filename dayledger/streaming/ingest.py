@@ -30,7 +30,7 @@ from dayledger.plans.warehouse import (
     refresh_gold, utc_now,
 )
 from dayledger.sources import fs
-from dayledger.sources.store import MONTH, STOPPED_AFTER_STAGING
+from dayledger.sources.store import MONTH, STOPPED_AFTER_STAGING, DeliberateStop
 from dayledger.spec import LANDED_SCHEMA
 
 
@@ -107,6 +107,8 @@ class BatchApplier:
                            .filter(F.col(MONTH).isNotNull()))
                 refresh_gold(wh, touched)
             gate.unpersist()
+        except DeliberateStop:
+            raise
         except Exception as exc:
             log_failed_batches(wh, micro, started, exc)
             raise

@@ -1,11 +1,13 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from dayledger.operators.keyed_writes import apply_batches
 from dayledger.plans.warehouse import Warehouse, refresh_gold_months, rebuild_gold
 from dayledger.operators.analytics import gold_monthly_city
 from dayledger.spec import DIM_SCHEMA, FACT_SCHEMA
+from dayledger.streaming import ingest
 from dayledger.streaming.ingest import (
     publish_batches, restart_after_stop, run_incremental_ingest, stream_paths,
 )
@@ -88,6 +90,21 @@ def test_restart_after_stop_equals_uninterrupted(spark, workdir):
         assert wh.run_log.read().count() == 7
 
 
+def test_a_failed_micro_batch_is_logged_and_then_loaded(spark, workdir, monkeypatch):
+    def fail(*args, **kwargs):
+        raise RuntimeError("no space left")
+
+    wh = Warehouse.create(spark, f"{workdir}/wh", spark.createDataFrame(CITIES, DIM_SCHEMA), start_facts(spark))
+    publish_batches(landed(spark), f"{workdir}/landing")
+    with monkeypatch.context() as patch:
+        patch.setattr(ingest, "apply_landed_batches", fail)
+        with pytest.raises(Exception, match="no space left"):
+            run_incremental_ingest(wh, f"{workdir}/landing", f"{workdir}/checkpoint", expected=None)
+    assert {(r.status, r.message) for r in wh.run_log.read().collect()} == {("failed", "error: no space left")}
+    run_incremental_ingest(wh, f"{workdir}/landing", f"{workdir}/checkpoint", expected=None)
+    assert table(wh.read_facts()) == expected(spark) and wh.run_log.read().count() == 14
+
+
 def test_incremental_gold_equals_full_rebuild(spark, workdir):
     dim = spark.createDataFrame(CITIES, DIM_SCHEMA)
     wh = Warehouse.create(spark, workdir + "/g", dim, start_facts(spark))
