@@ -7,7 +7,6 @@ from dayledger.operators.keyed_writes import apply_batches
 from dayledger.plans.warehouse import Warehouse, refresh_gold_months, rebuild_gold
 from dayledger.operators.analytics import gold_monthly_city
 from dayledger.spec import DIM_SCHEMA, FACT_SCHEMA
-from dayledger.streaming import ingest
 from dayledger.streaming.ingest import (
     publish_batches, restart_after_stop, run_incremental_ingest, stream_paths,
 )
@@ -97,7 +96,7 @@ def test_a_failed_micro_batch_is_logged_and_then_loaded(spark, workdir, monkeypa
     wh = Warehouse.create(spark, f"{workdir}/wh", spark.createDataFrame(CITIES, DIM_SCHEMA), start_facts(spark))
     publish_batches(landed(spark), f"{workdir}/landing")
     with monkeypatch.context() as patch:
-        patch.setattr(ingest, "apply_landed_batches", fail)
+        patch.setattr("dayledger.streaming.ingest.apply_landed_batches", fail)
         with pytest.raises(Exception, match="no space left"):
             run_incremental_ingest(wh, f"{workdir}/landing", f"{workdir}/checkpoint", expected=None)
     assert {(r.status, r.message) for r in wh.run_log.read().collect()} == {("failed", "error: no space left")}
