@@ -1,6 +1,6 @@
 import numpy as np
 
-from dayledger.llm.exact_search import top_products
+from dayledger.llm.exact_search import SLICES, collect, full_scores, top_products
 from dayledger.llm.nearest import nearest
 
 SCHEMA = "vec_id bigint, vector array<double>, score string"
@@ -26,6 +26,25 @@ def test_exact_products_with_ties_and_short_vectors(spark):
     assert top_products(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_few_rows_need_a_full_score():
+    rng = np.random.default_rng(7)
+    rows = np.floor(rng.normal(size=(3000, 32)) * 256)
+    queries, others = rows[:40], np.arange(40)[:, None] != np.arange(3000)
+    first = collect(queries, rows, others, SLICES, k=5)
+    scores = np.where(others, queries @ rows.T, -np.inf)
+    assert (full_scores(queries, rows, first) == scores[first]).all()
+    cutoff = np.array([np.sort(scores[first][first[0] == q])[-5] for q in range(40)]).astype(np.int64)
+    needed = np.zeros(others.shape, bool)
+    needed[collect(queries, rows, others, SLICES, k=5, cutoff=cutoff)] = True
+    assert needed[scores >= cutoff[:, None]].all() and needed.mean() < 0.25
+
+
+def test_exact_products_of_repeated_rows(spark):
+    vectors = table(spark, [[1.0], [2.0], [3.0]])
+    found = top_products(vectors.union(vectors), vectors.union(vectors).filter("vec_id = 0"), k=3).collect()
+    assert sorted((r["rank"], r.vec_id, r.score) for r in found) == [(1, 2, 3), (2, 2, 3), (3, 1, 2)]
+
+
 def test_nearest_reaches_its_recall(spark):
     rng = np.random.default_rng(2)
     rows = [*rng.normal(size=(1500, 16)).tolist(), *[[1.0] * 16] * 60]
