@@ -1,20 +1,27 @@
 """Find licence statements by a positional index of rare words.
 
-Each licence has phrases; a phrase's words and their places in it are its postings.  The
-words' document frequencies over the whole corpus say which word of a phrase is the rarest.
-A file is looked up by those words only: every place where the rarest word stands gives a
-possible start of the phrase, a second rare word must stand at the right distance, and only
-then are all words of the phrase verified.
+Licences have templates (the text that they place in files) and short phrases.  The words'
+document frequencies over the whole corpus say which of them are the rarest.
+
+A template's postings are its rarest words and their places in it.  Where such a word stands in a
+file, the difference of the two places says where the template would begin.  Where most of the rare
+words agree on one beginning, give or take a few words, the template has a match: single sentences
+may be reworded, added or missing.  It counts if the template's key phrase stands there as well.
+
+A phrase must stand word for word: a file is looked up by the phrase's rarest word, then all the
+others are verified from rare to common.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dayledger.llm.licence_texts import TEMPLATES, Template
 from dayledger.session import read_table
 
 # Phrases whose places are counted, with their labels.
@@ -42,6 +49,11 @@ KEY_PHRASES = {
 }
 # Summed rarity of the words found at which the score is one half.
 HALF_SCORE = 5.0
+# A template is looked up by so many words at most (no more than 32), and needs this share of them:
+# enough words that those of one reworded sentence, which are rare for that reason, may all differ.
+RARE_WORDS, AGREEING = 24, 0.5
+# Beginnings are alike if they differ by less than two to this power, in words.
+LEEWAY = 4
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -51,13 +63,11 @@ def words_of(text: Column) -> Column:
     return F.when(spaced == "", F.array().cast("array<string>")).otherwise(F.split(spaced, " "))
 
 
-def word_weights(docs: DataFrame, words: Sequence[str]) -> dict[str, float]:
-    """Inverse document frequency of each given word over all documents."""
+def document_counts(docs: DataFrame, words: Sequence[str]) -> dict[str, int]:
+    """How many documents hold each given word; the word "" stands for all documents."""
     found = F.array_intersect(words_of(F.col("text")), F.array(*map(F.lit, words)))
-    counts = {r["word"]: r["n"] for r in docs.select(F.explode(F.array_append(found, "")).alias("word"))
-              .groupBy("word").agg(F.count("*").alias("n")).collect()}
-    # Every document was given the word "" above, so its count is that of all documents.
-    return {w: math.log((counts.get("", 0) + 1) / (counts.get(w, 0) + 0.5)) for w in words}
+    return {r["word"]: r["n"] for r in docs.select(F.explode(F.array_append(found, "")).alias("word"))
+            .groupBy("word").agg(F.count("*").alias("n")).collect()}
 
 
 def rare_order(phrase: str, weights: Mapping[str, float]) -> list[int]:
@@ -80,45 +90,109 @@ def phrase_places(words: Column, phrase: str, order: Sequence[int]) -> Column:
     return starts
 
 
-def scan_licenses(docs: DataFrame, base: Mapping[str, str] = BASE_PHRASES,
-                  keys: Mapping[str, str] = KEY_PHRASES) -> DataFrame:
+class Lookup:
+    """A template's rarest words among those that the corpus holds, and how to find it by them."""
+
+    def __init__(self, template: Template, counts: Mapping[str, int], weights: Mapping[str, float]):
+        self.label, self.key = template.label, template.key
+        parts = template_words(template)
+        key = self.key.split()
+        self.key_at = next(k for k in range(len(parts)) if parts[k:k + len(key)] == key)
+        self.key_order = rare_order(self.key, weights)
+        self.words = sorted({w for w in parts if counts.get(w)}, key=lambda w: (-weights[w], w))[:RARE_WORDS]
+        self.needed = math.ceil(AGREEING * RARE_WORDS)
+        self.weight = math.fsum(max(weights[w], 0.0) for w in self.words)
+        self.postings = [(k, at) for k, word in enumerate(self.words) for at, own in enumerate(parts) if own == word]
+
+    def likely(self, rare: Column) -> Column:
+        """Whether a file has enough of the rare words, in any place."""
+        return F.size(F.array_intersect(rare, F.array(*map(F.lit, self.words)))) >= self.needed
+
+    def votes(self, words: Column) -> Column:
+        """Beginnings (in steps of the leeway) and the rare word that speaks for each, as one number, sorted."""
+        postings = F.array(*[F.struct(F.lit(self.words[k]).alias("word"), F.lit(k).alias("k"), F.lit(at).alias("at"))
+                             for k, at in self.postings])
+
+        def begins(word: Column, at: Column) -> Column:
+            def both(p: Column) -> Column:
+                step = F.shiftright(at - p["at"], LEEWAY)
+                return F.array(F.shiftleft(step - 1, 5) + p["k"], F.shiftleft(step, 5) + p["k"])
+            return F.flatten(F.transform(F.filter(postings, lambda p: p["word"] == word), both))
+
+        places = F.filter(F.transform(words, lambda word, at: F.struct(word.alias("word"), at.alias("at"))),
+                          lambda x: x["word"].isin(self.words))
+        return F.sort_array(F.array_distinct(F.flatten(F.transform(places, lambda x: begins(x["word"], x["at"])))))
+
+    def key_steps(self, words: Column) -> Column:
+        """Beginnings at which the key phrase confirms a match."""
+        steps = F.transform(phrase_places(words, self.key, self.key_order),
+                            lambda at: F.shiftright(at - self.key_at, LEEWAY))
+        return F.flatten(F.transform(steps, lambda step: F.array(*[step + k for k in (-2, -1, 0, 1)])))
+
+    def confirmed(self, votes: Column, key_steps: Column) -> Column:
+        """Whether enough different words agree on a beginning that the key phrase confirms."""
+        agreed = F.filter(votes, lambda vote, k: F.coalesce(
+            F.shiftright(F.get(votes, k + self.needed - 1), 5) == F.shiftright(vote, 5), F.lit(False)))
+        return F.coalesce(F.arrays_overlap(F.transform(agreed, lambda vote: F.shiftright(vote, 5)), key_steps),
+                          F.lit(False))
+
+
+def template_words(template: Template) -> list[str]:
+    return re.sub(SEPARATORS, " ", template.text.lower()).split()
+
+
+def scan_licenses(docs: DataFrame, base: Mapping[str, str] = BASE_PHRASES, keys: Mapping[str, str] = KEY_PHRASES,
+                  templates: Sequence[Template] = TEMPLATES) -> DataFrame:
     """Licence labels and places of every document, over its whole text.
 
     Returns ``doc_id``, ``n_words``, ``n_base`` (places of all base phrases), ``first_word`` and
     ``last_word`` (smallest and largest of these places, words counted from 0; else null),
-    ``base_labels``, ``labels`` (those of the key phrases too) and ``score``: 0 without any
-    phrase, growing towards 1 with the rarity of the words found.  A null text is empty and has
-    empty labels.  Rows are judged one by one, so repeated rows stay.
+    ``base_labels``, ``labels`` (those of the key phrases and templates too) and ``score``: 0
+    without any label, growing towards 1 with the rarity of the words found.  A null text is empty
+    and has empty labels.  Rows are judged one by one, so repeated rows stay.  Only ``doc_id`` and
+    ``text`` are read; an empty table gives an empty result.
     """
     phrases = {**keys, **base}
-    weights = word_weights(docs, sorted({w for phrase in phrases for w in phrase.split()}))
+    vocabulary = {w for phrase in [*phrases, *[t.key for t in templates]] for w in phrase.split()}
+    vocabulary = sorted(vocabulary.union(*map(template_words, templates)))
+    counts = document_counts(docs, vocabulary)
+    weights = {w: math.log((counts.get("", 0) + 1) / (counts.get(w, 0) + 0.5)) for w in vocabulary}
     orders = {phrase: rare_order(phrase, weights) for phrase in phrases}
     rarest = {phrase: phrase.split()[order[0]] for phrase, order in orders.items()}
+    lookups = [Lookup(t, counts, weights) for t in templates]
+    # No file can match a template if the whole corpus lacks most of its words.
+    lookups = [lookup for lookup in lookups if len(lookup.words) >= lookup.needed]
+    rare_words = sorted({*rarest.values(), *[w for lookup in lookups for w in lookup.words]})
     looked_up = docs.select("doc_id", words_of(F.col("text")).alias("words")).withColumn(
-        "rare", F.array_intersect("words", F.array(*map(F.lit, sorted(set(rarest.values()))))))
+        "rare", F.array_intersect("words", F.array(*map(F.lit, rare_words))))
     nowhere = F.array().cast("array<int>")
-    places = {phrase: F.when(F.array_contains("rare", rarest[phrase]),
-                             phrase_places(F.col("words"), phrase, orders[phrase])).otherwise(nowhere)
-              for phrase in phrases}
+    places = [F.when(F.array_contains("rare", rarest[phrase]), phrase_places(F.col("words"), phrase, orders[phrase]))
+              .otherwise(nowhere).alias(f"p{k}") for k, phrase in enumerate(phrases)]
+    matches = [F.when(lookup.likely(F.col("rare")), F.struct(
+        lookup.votes(F.col("words")).alias("votes"), lookup.key_steps(F.col("words")).alias("steps"))).alias(f"t{k}")
+        for k, lookup in enumerate(lookups)]
     found = looked_up.select("doc_id", F.size("words").cast("bigint").alias("n_words"), F.when(
-        F.size("rare") > 0, F.struct(*[at.alias(f"p{k}") for k, at in enumerate(places.values())])).alias("at"))
-
-    def labels(names: Mapping[str, str]) -> Column:
-        each = [F.when(F.size(F.col(f"at.p{k}")) > 0, F.lit(names[phrase]))
-                for k, phrase in enumerate(phrases) if phrase in names]
-        return F.concat_ws(",", F.array_sort(F.array_distinct(F.array_compact(F.array(*each)))))
-
-    starts = F.concat(*[F.coalesce(F.col(f"at.p{k}"), nowhere)
-                        for k, phrase in enumerate(phrases) if phrase in base])
-    evidence = sum((F.when(F.size(F.col(f"at.p{k}")) > 0, F.lit(math.fsum(
-        max(weights[w], 0.0) for w in phrase.split()))).otherwise(0.0)
-        for k, phrase in enumerate(phrases)), F.lit(0.0))
-    return (found.withColumn("starts", starts)
-            .select("doc_id", "n_words", F.size("starts").cast("bigint").alias("n_base"),
-                    F.array_min("starts").cast("bigint").alias("first_word"),
-                    F.array_max("starts").cast("bigint").alias("last_word"),
-                    labels(base).alias("base_labels"), labels(phrases).alias("labels"),
-                    (evidence / (evidence + HALF_SCORE)).alias("score")))
+        F.size("rare") > 0, F.struct(*places, *matches)).alias("at"))
+
+    present = {phrase: F.coalesce(F.size(F.col(f"at.p{k}")) > 0, F.lit(False)) for k, phrase in enumerate(phrases)}
+    confirmed = [lookup.confirmed(F.col(f"at.t{k}.votes"), F.col(f"at.t{k}.steps")) for k, lookup in enumerate(lookups)]
+    evidence = [(present[phrase], names[phrase], math.fsum(max(weights[w], 0.0) for w in phrase.split()))
+                for names in (base, {p: keys[p] for p in keys if p not in base}) for phrase in names]
+    evidence += [(seen, lookup.label, lookup.weight) for seen, lookup in zip(confirmed, lookups, strict=True)]
+    judged = found.select("doc_id", "n_words", F.concat(*[
+        F.coalesce(F.col(f"at.p{k}"), nowhere) for k, phrase in enumerate(phrases) if phrase in base]).alias("starts"),
+        F.array(*[F.when(seen, F.struct(F.lit(label).alias("label"), F.lit(weight).alias("weight")))
+                  for seen, label, weight in evidence]).alias("evidence"))
+
+    def labels(seen: Column) -> Column:
+        return F.concat_ws(",", F.array_sort(F.array_distinct(F.array_compact(seen["label"]))))
+
+    weight = F.aggregate(F.array_compact(F.col("evidence")["weight"]), F.lit(0.0), lambda total, x: total + x)
+    return judged.select(
+        "doc_id", "n_words", F.size("starts").cast("bigint").alias("n_base"),
+        F.array_min("starts").cast("bigint").alias("first_word"), F.array_max("starts").cast("bigint").alias("last_word"),
+        labels(F.slice("evidence", 1, len(base))).alias("base_labels"), labels(F.col("evidence")).alias("labels"),
+        (weight / (weight + HALF_SCORE)).alias("score"))
 
 
 def scanned_licenses(spark: SparkSession, folder: str) -> DataFrame:

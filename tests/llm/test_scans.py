@@ -1,3 +1,4 @@
+from dayledger.llm.licence_texts import TEMPLATES
 from dayledger.llm.licenses import scan_licenses
 from dayledger.llm.urls import judge_urls
 from texts import ODD, documents
@@ -15,6 +16,21 @@ def test_licence_places(spark):
     assert scan_licenses(documents(spark, [])).count() == 0
 
 
+def test_licence_texts_with_reworded_sentences(spark):
+    whole = {t.label: " ".join(t.text.split()) for t in TEMPLATES}
+    # Reworded and scrambled licences are made up for this test.
+    reworded = whole["mit"].replace("Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+                                    "Everybody who gets this software may, at no cost and")
+    no_key = reworded.replace("without restriction", "within reason")
+    shuffled = " ".join(sorted(whole["mit"].split())) + " to deal in the software without restriction"
+    texts = [*whole.values(), "intro " * 40 + reworded, no_key, shuffled, reworded + " x" * 99 + " " + whole["isc"], "warranty " * 3000]
+    rows = {r.doc_id - 1: r for r in scan_licenses(documents(spark, texts), keys={}).collect()}
+    labels = [set(filter(None, rows[k].labels.split(","))) for k in range(len(texts))]
+    assert labels == [*[{label} for label in whole], {"mit"}, set(), set(), {"isc", "mit"}, set()]
+    assert [r.base_labels for _, r in sorted(rows.items())] == [
+        {"apache": "apache", "gpl": "gpl"}.get(label, "") for label in [*whole, *[""] * 5]]
+
+
 def test_url_rules_and_models(spark):
     urls = [None, "", "no host", "http://A.Net/x", "http://a.example.net/en/1?q=/", "https://example.com/de/", "x://org/fr/#a",
             "http://notexample.com/de/", "http://a.net", "http://b.example.net/en/1"]
