@@ -91,14 +91,13 @@ def typed_rows(landed: DataFrame, spec: TableSpec = WEATHER) -> DataFrame:
 
 def latest_rows_per_key(rows: DataFrame, spec: TableSpec = WEATHER,
                         batch: str = BATCH) -> DataFrame:
-    """Per key, the row of the greatest batch (rows carry typed keys and measures)."""
-    payload = F.struct(F.col(batch), *[F.col(m) for m in spec.measures])
-    return (
-        rows.groupBy(*spec.key)
-        .agg(F.max_by(payload, F.col(batch)).alias("_w"))
-        .select(*spec.key, F.col("_w." + batch).alias(batch),
-                *[F.col("_w." + m).alias(m) for m in spec.measures])
-    )
+    """Per key, the row of the greatest batch (rows carry typed keys and measures).
+
+    Keys are unique within a batch.  One value per measure, not a struct of all, lets Spark
+    aggregate in a hash table instead of sorting.
+    """
+    latest = [F.max_by(m, batch).alias(m) for m in spec.measures]
+    return rows.groupBy(*spec.key).agg(F.max(batch).alias(batch), *latest)
 
 
 def replace_rows(stored: DataFrame, incoming: DataFrame, spec: TableSpec = WEATHER) -> DataFrame:

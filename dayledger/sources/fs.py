@@ -30,6 +30,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder, so that readers of the target's parent see all its files or none."""
+    fs, src = _fs_and_path(spark, source)
+    _, dst = _fs_and_path(spark, target)
+    fs.mkdirs(dst.getParent())
+    if not fs.rename(src, dst):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     fs, p = _fs_and_path(spark, path)
     jvm = spark.sparkContext._jvm

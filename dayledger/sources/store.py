@@ -33,6 +33,8 @@ MONTH = "month"
 BUCKET = "bucket"
 SOURCE_BATCH = "source_batch"
 STOPPED_AFTER_STAGING = "stopped after staging"
+# Facts in one (month, bucket) partition, at most: about 256 MB of Parquet.
+PARTITION_ROWS = 5_000_000
 # Prefix of the marker that makes a whole version of a table current.
 _CURRENT = "_current-"
 
@@ -63,13 +65,16 @@ class MonthTable:
         marks = [n for n in fs.list_names(self.spark, self.root) if n.startswith(_CURRENT)]
         return f"{self.root}/{marks[-1][len(_CURRENT):] if marks else 'data'}"
 
-    def replace_all(self, content: DataFrame) -> None:
-        """Make ``content`` the whole table; partitions that it lacks are gone."""
+    def replace_all(self, content: DataFrame, note: str = "") -> None:
+        """Make ``content`` the whole table; partitions that it lacks are gone.
+
+        The marker that makes the new version current holds ``note``.
+        """
         self.recover()
         name = f"data-{_stamp()}"
         (content.select(*self.schema.fieldNames()).repartition(*self.partition_cols)
          .write.partitionBy(*self.partition_cols).parquet(f"{self.root}/{name}"))
-        fs.write_text(self.spark, f"{self.root}/{_CURRENT}{name}", name)
+        fs.write_text(self.spark, f"{self.root}/{_CURRENT}{name}", note)
 
     def _part_filter(self, parts: list[tuple]):
         cond = F.lit(True)
@@ -140,10 +145,14 @@ class MonthTable:
 class FactStore(MonthTable):
     """The fact table: one row per (entity, date), partitioned by month and by a
     hash bucket of the entity, so a load rewrites only the (month, bucket)
-    partitions its keys fall in, never a whole month of every entity."""
+    partitions its keys fall in, never a whole month of every entity.
+
+    The number of buckets follows from the fullest month when the table is first written.  It
+    is kept in the marker of the current version, so every later job uses the same one;
+    :meth:`fit_buckets` changes both together once the table has outgrown it."""
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec = WEATHER,
-                 buckets: int = 4):
+                 partition_rows: int = PARTITION_ROWS):
         fields = list(FACT_SCHEMA.fields) + [
             T.StructField(SOURCE_BATCH, T.LongType()),
             T.StructField(MONTH, T.DateType()),
@@ -151,15 +160,35 @@ class FactStore(MonthTable):
         ]
         super().__init__(spark, root, T.StructType(fields), (MONTH, BUCKET))
         self.spec = spec
-        self.buckets = buckets
+        self.partition_rows = partition_rows
 
-    def bucket_of(self, entity: str):
-        """The bucket of an entity id: a stable hash modulo the bucket count."""
-        return F.pmod(F.xxhash64(F.col(entity)), F.lit(self.buckets)).cast("int")
-
-    def _with_parts(self, rows: DataFrame) -> DataFrame:
+    @property
+    def buckets(self) -> int | None:
+        """The stored number of buckets; none before the first write."""
+        marks = [n for n in fs.list_names(self.spark, self.root) if n.startswith(_CURRENT)]
+        if marks:
+            return int(fs.read_text(self.spark, f"{self.root}/{marks[-1]}"))
+        # Tables written before the number was stored have four.
+        return 4 if fs.exists(self.spark, f"{self.root}/data") else None
+
+    def replace_all(self, content: DataFrame, note: str = "") -> None:
+        """Make ``content``, with its partition columns, the whole table; ``note`` is the number
+        of buckets it uses, by default the stored one."""
+        super().replace_all(content, note or str(self.buckets or 1))
+
+    def _fitting_buckets(self, rows: DataFrame) -> int:
+        """How many buckets keep the fullest month's partitions within ``partition_rows``."""
+        fullest = (rows.groupBy(F.trunc(self.spec.date, "month")).count()
+                   .agg(F.max("count")).first()[0] or 0)
+        return max(1, -(-fullest // self.partition_rows))
+
+    def bucket_of(self, entity: str, buckets: int | None = None):
+        """The bucket of an entity id: a stable hash modulo the number of buckets."""
+        return F.pmod(F.xxhash64(F.col(entity)), F.lit(buckets or self.buckets or 1)).cast("int")
+
+    def _with_parts(self, rows: DataFrame, buckets: int | None = None) -> DataFrame:
         return rows.withColumn(MONTH, F.trunc(self.spec.date, "month")).withColumn(
-            BUCKET, self.bucket_of(self.spec.entity))
+            BUCKET, self.bucket_of(self.spec.entity, buckets))
 
     def facts(self) -> DataFrame:
         """The fact table as users see it."""
@@ -167,10 +196,24 @@ class FactStore(MonthTable):
 
     def initialise(self, facts: DataFrame) -> None:
         """Write ``facts`` as the whole table (rows stamped ``source_batch`` null)."""
-        rows = self._with_parts(facts.select(*FACT_SCHEMA.fieldNames()).withColumn(
-            SOURCE_BATCH, F.lit(None).cast("long")))
-        (rows.repartition(MONTH, BUCKET).write.mode("errorifexists")
-         .partitionBy(MONTH, BUCKET).parquet(self.data))
+        if self.buckets:
+            raise ValueError(f"{self.root} already holds facts")
+        buckets = self._fitting_buckets(facts)
+        rows = facts.select(*FACT_SCHEMA.fieldNames()).withColumn(SOURCE_BATCH, F.lit(None).cast("long"))
+        self.replace_all(self._with_parts(rows, buckets), note=str(buckets))
+
+    def fit_buckets(self) -> int:
+        """Write the table anew if its months have outgrown its buckets; returns their number.
+
+        Loads never do this by themselves, since it writes every fact again; run it when many
+        entities have been added.  A stopped run leaves the table as it was.
+        """
+        self.recover()
+        stored, fitting = self.buckets or 1, self._fitting_buckets(self.read())
+        if fitting <= stored:
+            return stored
+        self.replace_all(self._with_parts(self.read(), fitting), note=str(fitting))
+        return fitting
 
     def write_rows(self, rows: DataFrame, loaded_at: dt.datetime, latest_wins: bool = False,
                    fail_after_stage: bool = False) -> list[tuple]:
@@ -184,6 +227,9 @@ class FactStore(MonthTable):
         """
         self.recover()
         spec = self.spec
+        if not self.buckets:
+            empty = self.spark.createDataFrame([], self.schema)
+            self.replace_all(empty, note=str(self._fitting_buckets(rows)))
         if SOURCE_BATCH not in rows.columns:
             rows = rows.withColumn(SOURCE_BATCH, F.lit(None).cast("long"))
         incoming = self._with_parts(rows.select(

@@ -1,10 +1,10 @@
 """Incremental ingest: landed batches arrive as files and stream through the gate.
 
-Landing protocol: ``publish_batches`` writes landed rows as Parquet into a
-private folder, each batch wholly inside one file, then renames the finished
-files into the watched folder.  The file stream source never splits a file
-across micro-batches, so a micro-batch always holds whole batches, however the
-files are grouped.
+Landing protocol: ``publish_batches`` writes landed rows as Parquet folders that
+each hold whole batches, in as many files as their size asks for.  Once all are
+written it announces every folder by a small file below the watched folder.  The
+stream reads these announcements, so a micro-batch always holds whole batches,
+however large they are and however the announcements are grouped.
 
 Each micro-batch (``foreachBatch``) gates its batches, reduces the accepted
 ones to the latest row per key and merges them into the fact table with
@@ -34,64 +34,74 @@ from dayledger.sources.store import MONTH, STOPPED_AFTER_STAGING, DeliberateStop
 from dayledger.spec import LANDED_SCHEMA
 
 
-# A micro-batch takes files up to this size in all, so a long backlog comes in parts.
-MICRO_BATCH_BYTES = 64 << 30
+# Rows of one announced folder, about; a single batch may have more.
+FOLDER_ROWS = 50_000_000
+# Rows of one landed file, about.
+FILE_ROWS = 1_000_000
+# A micro-batch takes this many announced folders, so a long backlog comes in parts.
+FOLDERS_PER_TRIGGER = 16
+SLICE = "slice"
 
 
-def publish_batches(landed: DataFrame, watched: str, files: int | None = None) -> int:
-    """Land ``landed`` rows into the watched folder so each batch sits in one file.
+def publish_batches(landed: DataFrame, watched: str, folders: int | None = None,
+                    file_rows: int = FILE_ROWS) -> int:
+    """Land ``landed`` rows for the streams that watch ``watched``; returns the number of folders.
 
-    Files are first written to a sibling private folder and then renamed into
-    ``watched`` one by one; a rename is atomic, so the stream never sees a
-    partial file.  Without ``files`` Spark sizes the files by the data.  Returns the
-    number of files published.
+    Batches are spread over ``folders`` by a hash of their id (by default, as many as the rows
+    fill), and sorted rows over files of about equal size, so that many tasks write a very large
+    batch.  All folders are announced at once, so a call that was stopped can be repeated.
+    Publish all rows of a batch in one call.
     """
     spark = landed.sparkSession
-    spread = [files] if files else []
-    private = f"{watched}-incoming/{uuid.uuid4().hex}"
-    (landed.select(*LANDED_SCHEMA.fieldNames())
-     .repartition(*spread, "batch_id").sortWithinPartitions("batch_id")
-     .write.parquet(private))
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    src = jvm.org.apache.hadoop.fs.Path(private)
-    fsys = src.getFileSystem(conf)
-    dst_dir = jvm.org.apache.hadoop.fs.Path(watched)
-    fsys.mkdirs(dst_dir)
-    moved = 0
-    for status in fsys.listStatus(src):
-        name = status.getPath().getName()
-        if name.startswith("part-") and name.endswith(".parquet"):
-            fsys.rename(status.getPath(), jvm.org.apache.hadoop.fs.Path(dst_dir, name))
-            moved += 1
-    return moved
-
-
-def landed_stream(spark: SparkSession, watched: str, files_per_trigger: int | None = None
+    rows = landed.count()
+    folders = folders or -(-rows // FOLDER_ROWS) or 1
+    files = -(-rows // file_rows) or 1
+    name = uuid.uuid4().hex
+    columns = LANDED_SCHEMA.fieldNames()
+    (landed.select(*columns, F.pmod(F.xxhash64("batch_id"), F.lit(folders)).alias(SLICE))
+     .repartitionByRange(files, SLICE, "batch_id", F.xxhash64(*columns))
+     .write.partitionBy(SLICE).parquet(f"{watched}-rows/{name}"))
+    written = [n for n in fs.list_names(spark, f"{watched}-rows/{name}") if n.startswith(SLICE)]
+    notes = f"{watched}-rows/{name}/_announced"
+    fs.write_text(spark, f"{notes}/_folders", str(len(written)))
+    for folder in written:
+        fs.write_text(spark, f"{notes}/{folder}", f"{name}/{folder}\n")
+    fs.move_folder(spark, notes, f"{watched}/{name}")
+    return len(written)
+
+
+def landed_stream(spark: SparkSession, watched: str, folders_per_trigger: int | None = None
                   ) -> DataFrame:
-    """The watched folder as a stream of landed rows, with an explicit schema."""
-    reader = spark.readStream.schema(LANDED_SCHEMA)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    else:
-        reader = reader.option("maxBytesPerTrigger", MICRO_BATCH_BYTES)
-    return reader.parquet(watched)
+    """The announced folders of landed batches as a stream; see :func:`landed_rows`."""
+    return (spark.readStream.option("maxFilesPerTrigger", folders_per_trigger or FOLDERS_PER_TRIGGER)
+            .option("recursiveFileLookup", True).text(watched))
+
+
+def landed_rows(announced: DataFrame, watched: str) -> DataFrame:
+    """The landed rows, with an explicit schema, of the folders that a micro-batch announces."""
+    spark = announced.sparkSession
+    # A short list: at most as many names as a micro-batch takes folders.
+    names = [row.value for row in announced.distinct().collect()]
+    if not names:
+        return spark.createDataFrame([], LANDED_SCHEMA)
+    return spark.read.schema(LANDED_SCHEMA).parquet(*[f"{watched}-rows/{name}" for name in names])
 
 
 class BatchApplier:
     """The ``foreachBatch`` body: gate, merge, log and optionally refresh gold."""
 
-    def __init__(self, wh: Warehouse, expected: int | None = 10, refresh_gold: bool = False,
-                 fail_on_epoch: int | None = None):
+    def __init__(self, wh: Warehouse, watched: str, expected: int | None = 10,
+                 refresh_gold: bool = False, fail_on_epoch: int | None = None):
         self.wh = wh
+        self.watched = watched
         self.expected = expected
         self.refresh_gold = refresh_gold
         self.fail_on_epoch = fail_on_epoch
 
-    def __call__(self, micro: DataFrame, epoch_id: int) -> None:
+    def __call__(self, announced: DataFrame, epoch_id: int) -> None:
         wh = self.wh
         wh.recover()
-        micro = micro.persist()
+        micro = landed_rows(announced, self.watched).persist()
         started = utc_now()
         try:
             if micro.isEmpty():
@@ -118,12 +128,12 @@ class BatchApplier:
 
 def run_incremental_ingest(wh: Warehouse, watched: str, checkpoint: str,
                            expected: int | None = 10, refresh_gold: bool = False,
-                           files_per_trigger: int | None = None,
+                           folders_per_trigger: int | None = None,
                            fail_on_epoch: int | None = None) -> None:
-    """Process every landed file not yet processed, then stop (``availableNow``)."""
-    stream = landed_stream(wh.spark, watched, files_per_trigger)
+    """Process every landed batch not yet processed, then stop (``availableNow``)."""
+    stream = landed_stream(wh.spark, watched, folders_per_trigger)
     query = (stream.writeStream
-             .foreachBatch(BatchApplier(wh, expected, refresh_gold, fail_on_epoch))
+             .foreachBatch(BatchApplier(wh, watched, expected, refresh_gold, fail_on_epoch))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
@@ -141,7 +151,7 @@ def stream_paths(root: str) -> tuple[str, str]:
 
 def incremental_ingest(spark: SparkSession, root: str, landed: DataFrame, facts: DataFrame,
                        dim: DataFrame, expected: int | None = 10, refresh_gold: bool = False,
-                       files_per_trigger: int | None = None) -> Warehouse:
+                       folders_per_trigger: int | None = None) -> Warehouse:
     """Start a warehouse from ``facts``, land ``landed`` and ingest it as a stream."""
     wh = Warehouse.create(spark, f"{root}/warehouse", dim, facts)
     if refresh_gold:
@@ -149,7 +159,7 @@ def incremental_ingest(spark: SparkSession, root: str, landed: DataFrame, facts:
         rebuild_gold(wh)
     watched, checkpoint = stream_paths(root)
     publish_batches(landed, watched)
-    run_incremental_ingest(wh, watched, checkpoint, expected, refresh_gold, files_per_trigger)
+    run_incremental_ingest(wh, watched, checkpoint, expected, refresh_gold, folders_per_trigger)
     return wh
 
 

@@ -50,21 +50,21 @@ def expected(spark):
     return table(apply_batches(start_facts(spark), landed(spark), expected=None))
 
 
-def ingest(spark, root, order, files_per_trigger=None):
+def ingest(spark, root, order, folders_per_trigger=None):
     dim = spark.createDataFrame(CITIES, DIM_SCHEMA)
     wh = Warehouse.create(spark, f"{root}/warehouse", dim, start_facts(spark))
     watched, checkpoint = stream_paths(root)
     all_rows = landed(spark)
     for group in order:
-        publish_batches(all_rows.filter(F.col("batch_id").isin(group)), watched, files=2)
+        publish_batches(all_rows.filter(F.col("batch_id").isin(group)), watched, folders=2)
     run_incremental_ingest(wh, watched, checkpoint, expected=None,
-                           files_per_trigger=files_per_trigger)
+                           folders_per_trigger=folders_per_trigger)
     return wh
 
 
 def test_stream_equals_batch_order_whatever_the_arrival(spark, workdir):
     want = expected(spark)
-    got = ingest(spark, workdir + "/a", [[7, 6], [5, 4, 3], [2, 1]], files_per_trigger=1)
+    got = ingest(spark, workdir + "/a", [[7, 6], [5, 4, 3], [2, 1]], folders_per_trigger=1)
     assert table(got.read_facts()) == want
     assert dict((r["city_id"], r["temperature_2m_max"]) for r in got.read_facts()
                 .filter("observed_date = '2025-03-01'").collect())["rig"] == 41.0
@@ -109,9 +109,9 @@ def test_incremental_gold_equals_full_rebuild(spark, workdir):
     wh = Warehouse.create(spark, workdir + "/g", dim, start_facts(spark))
     rebuild_gold(wh)
     watched, checkpoint = stream_paths(workdir + "/g")
-    publish_batches(landed(spark), watched, files=3)
+    publish_batches(landed(spark), watched, folders=3)
     run_incremental_ingest(wh, watched, checkpoint, expected=None, refresh_gold=True,
-                           files_per_trigger=1)
+                           folders_per_trigger=1)
     full = gold_monthly_city(wh.read_facts(), wh.read_dim())
     assert sorted(wh.read_gold_monthly().collect()) == sorted(full.collect())
     touched = spark.createDataFrame([("rig", dt.date(2025, 3, 1))], "city_id string, month date")
@@ -121,10 +121,25 @@ def test_incremental_gold_equals_full_rebuild(spark, workdir):
 
 def test_streamed_reports_equal_batch_reports(spark, workdir):
     rows = landed(spark)
-    got = streaming_quality_reports(spark, workdir + "/q", rows, 10, files_per_trigger=1)
+    got = streaming_quality_reports(spark, workdir + "/q", rows, 10, folders_per_trigger=1)
     assert sorted(got.collect()) == sorted(quality_report(rows, 10).collect())
 
 
+def test_a_batch_in_many_files_is_applied_whole(spark, workdir):
+    """Half of a repeated key would pass the gate; the whole batch must be refused."""
+    wh = Warehouse.create(spark, f"{workdir}/wh", spark.createDataFrame(CITIES, DIM_SCHEMA), start_facts(spark))
+    good = batch(spark, days("lis", 1, 5), 1)
+    repeated = batch(spark, days("osl", 1, 5) + [observation("osl", "2025-03-05", 0)], 2)
+    assert publish_batches(good.unionByName(repeated), f"{workdir}/landing", folders=1, file_rows=1) == 1
+    files = spark.read.parquet(f"{workdir}/landing-rows/*").select(F.input_file_name().alias("f"), "batch_id")
+    assert files.distinct().filter("batch_id = 2").count() > 1
+    run_incremental_ingest(wh, f"{workdir}/landing", f"{workdir}/checkpoint", expected=None, folders_per_trigger=1)
+    assert {(r.batch_id, r.status, r.rows_loaded) for r in wh.run_log.read().collect()} == {
+        (1, "succeeded", 5), (2, "failed", 0)}
+    assert wh.read_facts().filter("city_id = 'lis'").count() == 5
+    assert wh.read_facts().filter("city_id = 'osl'").isEmpty()
+
+
 def test_streamed_responses_equal_batch_flatten(spark, data_root, workdir):
     import os
 

@@ -9,7 +9,8 @@ from dayledger.operators import analytics
 from dayledger.plans.warehouse import (
     Warehouse, export_history, load_batch, rebuild_gold, restore_history_files,
 )
-from dayledger.spec import DIM_SCHEMA
+from dayledger.sources.store import FactStore
+from dayledger.spec import DIM_SCHEMA, FACT_SCHEMA
 from rows import CITIES, batch, days, observation
 
 
@@ -243,3 +244,30 @@ def test_table_versions_replace_without_deleting(spark, workdir):
     table.write_version(spark.createDataFrame(CITIES[:1], DIM_SCHEMA))
     assert table.read().count() == 1
     assert spark.read.parquet(first).count() == 3
+
+
+def test_buckets_follow_from_the_fullest_month_and_are_kept(spark, workdir):
+    """Twelve made-up cities with one fact a day on two days of March and one of April."""
+    rows = [(f"c{c}", date, 1.0, 1.0, 1.0, 1.0, 1.0, dt.datetime(2025, 5, 1)) for c in range(12)
+            for date in (dt.date(2025, 3, 1), dt.date(2025, 3, 2), dt.date(2025, 4, 1))]
+    facts = spark.createDataFrame(rows, FACT_SCHEMA)
+    FactStore(spark, f"{workdir}/facts", partition_rows=10).initialise(facts)
+    store = FactStore(spark, f"{workdir}/facts", partition_rows=4)
+    assert store.buckets == 3
+    store.write_rows(facts.filter("city_id = 'c7'").withColumn("precipitation_sum", F.lit(9.0)),
+                     dt.datetime(2025, 5, 2))
+    assert store.facts().count() == 36 and store.facts().filter("precipitation_sum = 9").count() == 3
+    before = sorted(store.facts().collect())
+    assert store.fit_buckets() == store.buckets == 6 and store.fit_buckets() == 6
+    assert sorted(store.facts().collect()) == before
+    store.write_rows(facts.filter("city_id = 'c7'"), dt.datetime(2025, 5, 3))
+    assert store.facts().count() == 36 and store.facts().filter("precipitation_sum = 9").isEmpty()
+
+
+def test_an_empty_fact_table_takes_its_buckets_from_the_first_load(spark, workdir):
+    store = FactStore(spark, f"{workdir}/facts", partition_rows=1)
+    assert store.buckets is None and store.facts().isEmpty()
+    facts = spark.createDataFrame([("rig", dt.date(2025, 3, d), 1.0, 1.0, 1.0, 1.0, 1.0, None) for d in (1, 2)],
+                                  FACT_SCHEMA)
+    store.write_rows(facts, dt.datetime(2025, 5, 1))
+    assert store.buckets == 2 and store.facts().count() == 2
