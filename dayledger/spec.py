@@ -51,7 +51,7 @@ WEATHER_MEASURES = (
     "windspeed_10m_max",
 )
 
-# Physically plausible inclusive ranges: °C, °C, °C, mm, km/h.
+# Lowest and highest value that passes, in °C, mm a day and km/h.
 WEATHER_RANGES = {
     "temperature_2m_max": (-60.0, 60.0),
     "temperature_2m_min": (-70.0, 50.0),

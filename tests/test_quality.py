@@ -1,5 +1,7 @@
 import json
+from functools import reduce
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dayledger.operators.quality import (
@@ -20,9 +22,21 @@ def verdict(spark, records, expected=None):
     return quality_verdict(df, expected, batches=ids).first()
 
 
-def test_clean_batch_passes(spark):
-    v = verdict(spark, [observation(), observation(city_id="lis")])
-    assert v["passed"] and v["row_count"] == 2 and v["message"] == "ok"
+def test_surplus_rows_of_a_key_are_counted_batch_by_batch(spark):
+    """Made-up batches of (city, day of March), all judged at once, and their surplus rows."""
+    cases = {
+        11: ([("rig", 1), ("rig", 2), ("lis", 2)], 0),
+        12: ([("rig", 2), ("osl", 5)], 0),  # a key of batch 11 again
+        13: ([("lis", 4), ("rig", 4), ("lis", 4), ("rig", 4), ("lis", 4)], 3),
+        14: ([("osl", 3), ("OSL", 3), ("osl ", 3)], 0),
+    }
+    landed = reduce(DataFrame.unionByName, [
+        batch(spark, [observation(city, f"2025-03-{day:02d}") for city, day in keys], number)
+        for number, (keys, _) in cases.items()])
+    found = quality_report(landed, None).filter("name = 'unique_city_date'").collect()
+    assert {r.batch_id: r.failing_rows for r in found} == {n: surplus for n, (_, surplus) in cases.items()}
+    assert {r.batch_id: r.message for r in quality_verdict(landed, None).collect()} == {
+        11: "ok", 12: "ok", 13: "blocked by unique_city_date", 14: "ok"}
 
 
 def test_empty_batch_blocks_with_only_not_empty(spark):
@@ -33,22 +47,12 @@ def test_empty_batch_blocks_with_only_not_empty(spark):
     assert verdict(spark, [], 10)["message"] == "blocked by not_empty"
 
 
-def test_duplicate_key_blocks(spark):
-    r = report(spark, [observation(), observation()])
-    assert not r["unique_city_date"]["passed"]
-    assert r["unique_city_date"]["failing_rows"] == 1
-
-
 def test_three_copies_count_two(spark):
     r = report(spark, [observation()] * 3)
     assert r["unique_city_date"]["failing_rows"] == 2
     assert r["unique_city_date"]["detail"] == "2 duplicate (city_id, observed_date) pairs"
 
 
-def test_distinct_cities_same_date_are_unique(spark):
-    assert report(spark, [observation(), observation(city_id="osl")])["unique_city_date"]["passed"]
-
-
 def test_raw_date_spelling_and_null_key_count_as_values(spark):
     rows = [observation(observed_date="2025-3-1"), observation(), observation(city_id=None),
             observation(city_id=None)]
