@@ -85,3 +85,9 @@ def test_a_fill_that_breaks_a_rule_is_left_out(spark):
     found = filled(spark, facts, readings)
     assert found["rig", 1] == ([], weather(1, temperature_2m_max=None, precipitation_sum=None))
     assert ("rig", 2) not in found and found["rig", 3][0] == list(WEATHER_MEASURES[:4])
+
+
+def test_a_long_history_is_not_read_again_for_every_day(spark):
+    days = second_source_fill(*tables(spark, [("rig", 0, weather(0))], [("rig", 1, weather(1), 1)]))
+    plan = days._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert "specifiedwindowframe" in plan and "unboundedfollowing" not in plan
