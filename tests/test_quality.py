@@ -157,3 +157,12 @@ def test_report_is_independent_of_partitioning(spark):
     a = sorted(quality_report(df.repartition(1), 10).collect())
     b = sorted(quality_report(df.repartition(7, F.rand(3)), 10).collect())
     assert a == b
+
+
+def test_rows_are_dealt_out_before_keys_are_counted(spark):
+    # Counting nearly unique keys first would hold all rows of a large file in one task's memory.
+    from dayledger.operators.quality import batch_counts
+    from dayledger.spec import LANDED_SCHEMA
+
+    plan = batch_counts(spark.createDataFrame([], LANDED_SCHEMA))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate") == 3 and "RepartitionByExpression" in plan.split("Aggregate")[-1]
