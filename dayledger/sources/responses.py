@@ -41,7 +41,8 @@ def fetch_outcomes(attempts: DataFrame) -> DataFrame:
 
     Columns: request_id, city_id, window_start, window_end, attempts, body,
     ``last_error`` (text of the last counted attempt when none was usable),
-    ``usable`` (bool), ``answered_at`` (when the usable attempt was made).
+    ``usable`` (bool), ``answered_at`` (when the usable attempt was made), ``known`` (bool:
+    attempts with other numbers can no longer change the outcome).
     """
     counted = attempts.filter(F.col("attempt").between(1, MAX_ATTEMPTS)).withColumn(
         "_ok", usable_attempt(attempts))
@@ -57,8 +58,13 @@ def fetch_outcomes(attempts: DataFrame) -> DataFrame:
         first_ok.alias("_first"),
         last.alias("_last"),
         F.count(F.lit(1)).alias("_n"),
+        *[F.max(F.col("attempt") == i).alias(f"_seen{i}") for i in range(1, MAX_ATTEMPTS + 1)],
     )
     usable = F.col("_first").isNotNull()
+    # Every attempt up to the usable one is there, or up to the last one allowed.
+    known = F.lit(True)
+    for i in range(1, MAX_ATTEMPTS + 1):
+        known = known & (F.col(f"_seen{i}") | F.coalesce(F.col("_first.a") < i, F.lit(False)))
     return agg.select(
         "request_id", "city_id", "window_start", "window_end",
         F.when(usable, F.col("_first.a")).otherwise(F.col("_n")).cast("int").alias("attempts"),
@@ -67,6 +73,7 @@ def fetch_outcomes(attempts: DataFrame) -> DataFrame:
         .otherwise(F.coalesce(F.col("_last.e"), F.lit("unusable body"))).alias("last_error"),
         usable.alias("usable"),
         F.timestamp_micros(-F.col("_first.t")).alias("answered_at"),
+        known.alias("known"),
     )
 
 

@@ -2,93 +2,49 @@
 
 Attempts may arrive in any order and over several micro-batches.  A request's
 outcome is known at its first usable attempt once every earlier attempt has
-been seen, or when all four attempts have been seen without a usable one.  The
-per-request state (``applyInPandasWithState``) holds at most four small attempt
-records -- only a usable attempt keeps its body -- and shrinks to a one-flag
-tombstone once the outcome is emitted, so a late duplicate never lands twice.
-No state timeout is used: a processing-time timeout would make the operator
-ask for endless empty micro-batches.  Whether an attempt is usable is decided by
-Spark built-ins before the state function; flattening the emitted payloads is
-built-ins again.  Each epoch writes its rows and failures to its own folders,
-replaced on replay.
+been seen, or when all four attempts have been seen without a usable one.  Each
+micro-batch joins its attempts with those still waiting, resolves all of them with
+the batch rule (``fetch_outcomes``) and lands the requests whose outcome is known.
+The other attempts wait in a table for the next micro-batch.  Attempts of requests that an
+earlier epoch decided are left out, so a late duplicate never lands twice.  Each epoch writes its
+outcomes, rows, failures and waiting attempts to folders of its own, replaced on replay.
 
 When the input is closed (an ``availableNow`` run that has read everything),
 requests still waiting -- their attempts stopped early or skipped a number --
-are resolved from the attempts seen with the batch rule (``fetch_outcomes``)
-and written to a ``final`` output, replaced on every close.
+are resolved from the attempts seen and written to a ``final`` output, replaced on every close.
 """
 
 from __future__ import annotations
 
-import json
-import sys
 import uuid
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from dayledger.sources import fs
-from dayledger.sources.responses import (
-    check_outcomes, failures, fetch_outcomes, flatten_checked, usable_attempt,
-)
+from dayledger.sources.responses import check_outcomes, failures, fetch_outcomes, flatten_checked
 from dayledger.spec import MAX_ATTEMPTS
 
 ATTEMPT_SCHEMA = ("attempt_id bigint, request_id bigint, city_id string, window_start date, "
                   "window_end date, attempt int, requested_at timestamp, http_status int, "
                   "error string, body string")
-OUTCOME_SCHEMA = ("request_id bigint, city_id string, window_start date, window_end date, "
-                  "attempts int, body string, last_error string, usable boolean")
 ROW_SCHEMA = ("request_id bigint, pos int, city_id string, city_name string, country string, "
               "latitude double, longitude double, observed_date string, "
               "temperature_2m_max double, temperature_2m_min double, "
               "temperature_2m_mean double, precipitation_sum double, windspeed_10m_max double")
 FAILURE_SCHEMA = "request_id bigint, city_id string, failure string"
+DECIDED_SCHEMA = "request_id bigint"
+# Attempts of one landed file, about.
+FILE_ATTEMPTS = 50_000
+# A micro-batch takes at most this many files, so a long backlog comes in parts.
+MAX_FILES_PER_TRIGGER = 64
 
 
-def decide_outcome(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-                   ) -> Iterator[pd.DataFrame]:
-    """Fold a request's attempts into its state and emit its outcome once known."""
-    st = json.loads(state.get[0]) if state.exists else {"done": False, "seen": {}}
-    if st["done"]:
-        for _ in batches:
-            pass
-        return
-    seen = st["seen"]
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            a = int(row.attempt)
-            if not 1 <= a <= MAX_ATTEMPTS:
-                continue
-            st["meta"] = [row.city_id, str(row.window_start), str(row.window_end)]
-            seen[str(a)] = [bool(row.usable), row.error if isinstance(row.error, str) else None,
-                            row.body if bool(row.usable) else None]
-    usable = sorted(int(a) for a, v in seen.items() if v[0])
-    outcome = None
-    if usable and all(str(i) in seen for i in range(1, usable[0])):
-        k = usable[0]
-        outcome = (k, seen[str(k)][2], None, True)
-    elif not usable and all(str(i) in seen for i in range(1, MAX_ATTEMPTS + 1)):
-        last = seen[str(MAX_ATTEMPTS)][1]
-        outcome = (MAX_ATTEMPTS, None, last if last is not None else "unusable body", False)
-    if outcome is None:
-        state.update((json.dumps(st),))
-        return
-    city, ws, we = st["meta"]
-    state.update((json.dumps({"done": True}),))
-    yield pd.DataFrame({
-        "request_id": [int(key[0])], "city_id": [city],
-        "window_start": [pd.Timestamp(ws).date()], "window_end": [pd.Timestamp(we).date()],
-        "attempts": [outcome[0]], "body": [outcome[1]], "last_error": [outcome[2]],
-        "usable": [outcome[3]],
-    })
-
-
-def publish_attempts(attempts: DataFrame, watched: str, files: int = 8) -> None:
-    """Land attempts as files in an arbitrary order (hashed by attempt id)."""
+def publish_attempts(attempts: DataFrame, watched: str, files: int | None = None) -> int:
+    """Land attempts as files in an arbitrary order (hashed by attempt id); returns their number.
+
+    By default there are as many files as the attempts fill, and at least eight.
+    """
+    files = files or max(8, -(-attempts.count() // FILE_ATTEMPTS))
     private = f"{watched}-incoming/{uuid.uuid4().hex}"
     attempts.repartition(files, "attempt_id").write.parquet(private)
     spark = attempts.sparkSession
@@ -101,77 +57,80 @@ def publish_attempts(attempts: DataFrame, watched: str, files: int = 8) -> None:
         name = status.getPath().getName()
         if name.startswith("part-") and name.endswith(".parquet"):
             fsys.rename(status.getPath(), jvm.org.apache.hadoop.fs.Path(dst, name))
+    return files
 
 
 class OutcomeLander:
-    """``foreachBatch`` body: flatten decided outcomes and land rows and failures."""
+    """``foreachBatch`` body: resolve requests, land rows and failures, keep what must wait."""
 
     def __init__(self, out: str, dim: DataFrame):
         self.out = out
         self.dim = dim
 
-    def __call__(self, outcomes: DataFrame, epoch_id: int) -> None:
-        outcomes = outcomes.persist()
-        try:
-            checked = check_outcomes(outcomes, self.dim)
-            rows = flatten_checked(checked, self.dim)
-            rows.write.mode("overwrite").parquet(f"{self.out}/rows/epoch={epoch_id}")
-            failures(checked).write.mode("overwrite").parquet(
-                f"{self.out}/failures/epoch={epoch_id}")
-        finally:
-            outcomes.unpersist()
+    def __call__(self, arrived: DataFrame, epoch_id: int) -> None:
+        spark, out = arrived.sparkSession, self.out
+        outcomes = f"{out}/outcomes"
+        decided = _read_parts(spark, outcomes, DECIDED_SCHEMA, _epochs(spark, outcomes, epoch_id))
+        attempts = (arrived.filter(arrived["attempt"].between(1, MAX_ATTEMPTS))
+                    .join(decided, "request_id", "left_anti")
+                    .unionByName(waiting_attempts(spark, out, epoch_id)))
+        epoch = f"epoch={epoch_id}"
+        _land(fetch_outcomes(attempts).filter("known"), self.dim, out, epoch)
+        (attempts.join(_read_parts(spark, outcomes, DECIDED_SCHEMA, [epoch]), "request_id", "left_anti")
+         .write.mode("overwrite").parquet(f"{out}/waiting/{epoch}"))
+
+
+def _land(outcomes: DataFrame, dim: DataFrame, out: str, part: str) -> None:
+    """Write resolved requests with their parsed payload, then their rows and failures from that."""
+    check_outcomes(outcomes, dim).drop("body").write.mode("overwrite").parquet(f"{out}/outcomes/{part}")
+    checked = outcomes.sparkSession.read.parquet(f"{out}/outcomes/{part}")
+    flatten_checked(checked, dim).write.mode("overwrite").parquet(f"{out}/rows/{part}")
+    failures(checked).write.mode("overwrite").parquet(f"{out}/failures/{part}")
+
+
+def waiting_attempts(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
+    """The attempts that the newest epoch (older than ``before``) left without a known outcome."""
+    return _read_parts(spark, f"{out}/waiting", ATTEMPT_SCHEMA, _epochs(spark, f"{out}/waiting", before)[-1:])
 
 
 def streaming_response_landing(spark: SparkSession, root: str, attempts: DataFrame,
-                               dim: DataFrame, files_per_trigger: int | None = 2
+                               dim: DataFrame, files_per_trigger: int | None = None
                                ) -> tuple[DataFrame, DataFrame]:
-    """Stream ``attempts`` and return (landed rows, failures) read back."""
-    # Ship the state function by value: executors need not have this package.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    """Stream ``attempts`` and return (landed rows, failures) read back.
+
+    By default a micro-batch takes a quarter of the files, within ``MAX_FILES_PER_TRIGGER``.
+    """
     watched, checkpoint, out = f"{root}/attempts", f"{root}/checkpoint", f"{root}/out"
-    publish_attempts(attempts, watched)
-    reader = spark.readStream.schema(ATTEMPT_SCHEMA)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    stream = reader.parquet(watched)
-    marked = stream.select(
-        "request_id", "city_id", "window_start", "window_end", "attempt", "error",
-        usable_attempt(stream).alias("usable"),
-        F.when(usable_attempt(stream), F.col("body")).alias("body"),
-    )
-    decided = marked.groupBy("request_id").applyInPandasWithState(
-        decide_outcome, OUTCOME_SCHEMA, "state string", "append",
-        GroupStateTimeout.NoTimeout)
-    query = (decided.writeStream.foreachBatch(OutcomeLander(out, dim))
+    files = publish_attempts(attempts, watched)
+    stream = (spark.readStream.schema(ATTEMPT_SCHEMA)
+              .option("maxFilesPerTrigger", files_per_trigger or min(-(-files // 4), MAX_FILES_PER_TRIGGER))
+              .parquet(watched))
+    query = (stream.writeStream.foreachBatch(OutcomeLander(out, dim))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    close_pending(spark, watched, out, dim)
-    return _read_epochs(spark, f"{out}/rows", ROW_SCHEMA), _read_epochs(
-        spark, f"{out}/failures", FAILURE_SCHEMA)
+    close_pending(spark, out, dim)
+    return _read_outputs(spark, f"{out}/rows", ROW_SCHEMA), _read_outputs(spark, f"{out}/failures", FAILURE_SCHEMA)
 
 
-def close_pending(spark: SparkSession, watched: str, out: str, dim: DataFrame) -> None:
+def close_pending(spark: SparkSession, out: str, dim: DataFrame) -> None:
     """Resolve, from the attempts seen, every request the stream has not decided."""
-    decided = _read_epochs(spark, f"{out}/rows", ROW_SCHEMA, final=False).select(
-        "request_id").unionByName(_read_epochs(
-            spark, f"{out}/failures", FAILURE_SCHEMA, final=False).select("request_id"))
-    attempts = spark.read.schema(ATTEMPT_SCHEMA).parquet(watched)
-    pending = fetch_outcomes(attempts).join(decided.distinct(), "request_id", "left_anti")
-    pending = pending.persist()
-    try:
-        checked = check_outcomes(pending, dim)
-        flatten_checked(checked, dim).write.mode("overwrite").parquet(f"{out}/rows/final")
-        failures(checked).write.mode("overwrite").parquet(
-            f"{out}/failures/final")
-    finally:
-        pending.unpersist()
-
-
-def _read_epochs(spark: SparkSession, folder: str, schema: str, final: bool = True
-                 ) -> DataFrame:
-    names = [n for n in fs.list_names(spark, folder)
-             if n.startswith("epoch=") or (final and n == "final")]
+    _land(fetch_outcomes(waiting_attempts(spark, out)), dim, out, "final")
+
+
+def _epochs(spark: SparkSession, folder: str, before: int | None = None) -> list[str]:
+    """The epoch folders in ``folder``, oldest first, if given only those older than ``before``."""
+    numbers = sorted(int(n[len("epoch="):]) for n in fs.list_names(spark, folder) if n.startswith("epoch="))
+    return [f"epoch={n}" for n in numbers if before is None or n < before]
+
+
+def _read_parts(spark: SparkSession, folder: str, schema: str, names: list[str]) -> DataFrame:
     if not names:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*[f"{folder}/{n}" for n in names])
+
+
+def _read_outputs(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """All epochs' output and that of the last close."""
+    final = [n for n in fs.list_names(spark, folder) if n == "final"]
+    return _read_parts(spark, folder, schema, _epochs(spark, folder) + final)

@@ -154,3 +154,25 @@ def test_streamed_responses_equal_batch_flatten(spark, data_root, workdir):
                                                 files_per_trigger=1)
     assert sorted(rows.collect()) == sorted(payload_flatten(attempts, cities).collect())
     assert sorted(failures.collect()) == sorted(ingest_failures(attempts, cities).collect())
+
+
+def test_attempts_land_in_more_files_the_more_there_are_and_the_newest_record_counts(spark, workdir, monkeypatch):
+    """Made-up responses: each first attempt was recorded twice, the older record with other values."""
+    from dayledger.sources.responses import payload_flatten
+    from dayledger.spec import WEATHER_MEASURES
+    from dayledger.streaming import responses
+
+    def attempt(i, request, hour, value):
+        daily = ", ".join(f'"{m}": [{value}]' for m in WEATHER_MEASURES)
+        day = dt.date(2025, 3, 1)
+        return (i, request, "rig", day, day, 1, dt.datetime(2025, 3, 8, hour), 200, None,
+                f'{{"daily": {{"time": ["2025-03-01"], {daily}}}}}')
+
+    rows = [attempt(2 * r, r, 9, 1.0) for r in range(20)] + [attempt(2 * r + 1, r, 7, 2.0) for r in range(20)]
+    attempts = spark.createDataFrame(rows, responses.ATTEMPT_SCHEMA)
+    dim = spark.createDataFrame(CITIES, DIM_SCHEMA)
+    monkeypatch.setattr(responses, "FILE_ATTEMPTS", 4)
+    assert responses.publish_attempts(attempts, f"{workdir}/landing") == 10
+    landed, failed = responses.streaming_response_landing(spark, workdir, attempts, dim, files_per_trigger=100)
+    assert sorted(landed.collect()) == sorted(payload_flatten(attempts, dim).collect())
+    assert {r.temperature_2m_max for r in landed.collect()} == {1.0} and failed.isEmpty()
