@@ -4,6 +4,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dayledger.operators import quality
 from dayledger.operators.quality import (
     failing_rows_detail, quality_report, quality_report_json, quality_verdict,
 )
@@ -166,3 +167,12 @@ def test_rows_are_dealt_out_before_keys_are_counted(spark):
 
     plan = batch_counts(spark.createDataFrame([], LANDED_SCHEMA))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Aggregate") == 3 and "RepartitionByExpression" in plan.split("Aggregate")[-1]
+
+
+def test_tasks_that_group_by_key_follow_from_the_rows(spark, monkeypatch):
+    """A task's memory stays the same however large the table: more rows go to more tasks."""
+    monkeypatch.setattr(quality, "TASK_ROWS", 10)
+    rows = spark.range(1000).select(F.col("id").alias("batch_id"))
+    assert quality.task_count(rows) == 100
+    monkeypatch.setattr(quality, "TASK_ROWS", 1_000_000)
+    assert quality.task_count(rows) == spark.sparkContext.defaultParallelism
