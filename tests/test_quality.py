@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dayledger.operators import quality
+from dayledger.operators.keyed_writes import constraint_violations
 from dayledger.operators.quality import (
     failing_rows_detail, quality_report, quality_report_json, quality_verdict,
 )
@@ -176,3 +177,14 @@ def test_tasks_that_group_by_key_follow_from_the_rows(spark, monkeypatch):
     assert quality.task_count(rows) == 100
     monkeypatch.setattr(quality, "TASK_ROWS", 1_000_000)
     assert quality.task_count(rows) == spark.sparkContext.defaultParallelism
+
+
+def test_violations_are_grouped_in_tasks_that_follow_from_the_rows(spark, monkeypatch):
+    """The same broken keys come out of many small tasks."""
+    monkeypatch.setattr(quality, "TASK_ROWS", 1)
+    records = [observation("osl"), observation("osl"), observation(None), observation(observed_date="2025-02-30")]
+    filler = [observation(f"c{i}") for i in range(60)]
+    found = constraint_violations(batch(spark, records + filler))
+    assert found.rdd.getNumPartitions() == 64
+    assert sorted((r.reason, r.rows) for r in found.collect()) == [
+        ("invalid_date", 1), ("null_key", 1), ("repeated_key", 2)]
