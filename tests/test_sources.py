@@ -194,3 +194,18 @@ def test_text_elements_are_not_numbers(spark):
 def test_line_full_of_quotes_is_rejected_not_fatal(spark):
     lines = spark.createDataFrame([(1, "s", 1, '"' * 20_000)], "line_id long, shard string, line_no long, line string")
     assert [r["reason"] for r in archive_line_rejects(lines).collect()] == ["field_count"]
+
+
+def test_lines_are_not_dealt_out_by_shard(spark):
+    """A few shards may hold all lines, so they must stay spread over the tasks that read them."""
+    from dayledger.sources.csv_history import parse_lines
+
+    lines = spark.createDataFrame([(1, "2025/r00", 1, "rig,2025-03-01,6.5,-1.0,2.5,4.0,31.0")],
+                                  "line_id bigint, shard string, line_no bigint, line string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = parse_lines(lines)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
