@@ -271,3 +271,39 @@ def test_an_empty_fact_table_takes_its_buckets_from_the_first_load(spark, workdi
                                   FACT_SCHEMA)
     store.write_rows(facts, dt.datetime(2025, 5, 1))
     assert store.buckets == 2 and store.facts().count() == 2
+
+
+def test_a_write_computes_its_rows_once(spark, wh):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(value):
+        seen.add(1)
+        return value
+
+    facts = spark.createDataFrame([("rig", dt.date(2025, 3, d), 1.0, 1.0, 1.0, 1.0, 1.0, None) for d in (1, 2, 3)],
+                                  FACT_SCHEMA)
+    dear = facts.withColumn("observed_date", F.date_add("observed_date", counted("precipitation_sum").cast("int")))
+    wh.facts.write_rows(dear, dt.datetime(2025, 5, 1))
+    assert seen.value == 3 and wh.read_facts().count() == 3
+
+
+def test_a_change_stopped_between_partitions_is_finished(spark, wh, monkeypatch):
+    """Staged folders take their places one by one; none is written a second time."""
+    from dayledger.sources import fs
+
+    load(wh, [observation(observed_date=f"2025-0{m}-01") for m in (3, 4)], 1)
+    move, moved = fs.move_folder, []
+
+    def stop_at_third(spark, source, target):
+        if len(moved) == 2:
+            raise OSError("made-up loss of the disk")
+        moved.append(target)
+        move(spark, source, target)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(fs, "move_folder", stop_at_third)
+        with pytest.raises(OSError, match="made-up"):
+            load(wh, [observation(observed_date=f"2025-0{m}-01", precipitation_sum=9.0) for m in (3, 4)], 2)
+    assert wh.recover() == 1 and wh.recover() == 0
+    assert [r["precipitation_sum"] for r in wh.read_facts().collect()] == [9.0, 9.0]
