@@ -35,11 +35,11 @@ from dayledger.spec import LANDED_SCHEMA
 
 
 # Rows of one announced folder, about; a single batch may have more.
-FOLDER_ROWS = 50_000_000
+FOLDER_ROWS = 500_000_000
 # Rows of one landed file, about.
 FILE_ROWS = 1_000_000
 # A micro-batch takes this many announced folders, so a long backlog comes in parts.
-FOLDERS_PER_TRIGGER = 16
+FOLDERS_PER_TRIGGER = 2
 SLICE = "slice"
 
 
@@ -49,7 +49,7 @@ def publish_batches(landed: DataFrame, watched: str, folders: int | None = None,
 
     Batches are spread over ``folders`` by a hash of their id (by default, as many as the rows
     fill), and sorted rows over files of about equal size, so that many tasks write a very large
-    batch.  All folders are announced at once, so a call that was stopped can be repeated.
+    batch.  Rows that fill one folder are written as they come, without a shuffle.  All folders are announced at once, so a call that was stopped can be repeated.
     Publish all rows of a batch in one call.
     """
     spark = landed.sparkSession
@@ -58,9 +58,14 @@ def publish_batches(landed: DataFrame, watched: str, folders: int | None = None,
     files = -(-rows // file_rows) or 1
     name = uuid.uuid4().hex
     columns = LANDED_SCHEMA.fieldNames()
-    (landed.select(*columns, F.pmod(F.xxhash64("batch_id"), F.lit(folders)).alias(SLICE))
-     .repartitionByRange(files, SLICE, "batch_id", F.xxhash64(*columns))
-     .write.partitionBy(SLICE).parquet(f"{watched}-rows/{name}"))
+    if folders == 1:
+        if rows:
+            (landed.select(*columns).write.option("maxRecordsPerFile", file_rows)
+             .parquet(f"{watched}-rows/{name}/{SLICE}=0"))
+    else:
+        (landed.select(*columns, F.pmod(F.xxhash64("batch_id"), F.lit(folders)).alias(SLICE))
+         .repartitionByRange(files, SLICE, "batch_id", F.xxhash64(*columns))
+         .write.partitionBy(SLICE).parquet(f"{watched}-rows/{name}"))
     written = [n for n in fs.list_names(spark, f"{watched}-rows/{name}") if n.startswith(SLICE)]
     notes = f"{watched}-rows/{name}/_announced"
     fs.write_text(spark, f"{notes}/_folders", str(len(written)))
@@ -101,7 +106,9 @@ class BatchApplier:
     def __call__(self, announced: DataFrame, epoch_id: int) -> None:
         wh = self.wh
         wh.recover()
-        micro = landed_rows(announced, self.watched).persist()
+        # Read from the landed files each time: they hold the rows by column, and a copy of a large
+        # micro-batch would take the memory that its checks need.
+        micro = landed_rows(announced, self.watched)
         started = utc_now()
         try:
             if micro.isEmpty():
@@ -122,8 +129,6 @@ class BatchApplier:
         except Exception as exc:
             log_failed_batches(wh, micro, started, exc)
             raise
-        finally:
-            micro.unpersist()
 
 
 def run_incremental_ingest(wh: Warehouse, watched: str, checkpoint: str,

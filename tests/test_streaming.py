@@ -176,3 +176,11 @@ def test_attempts_land_in_more_files_the_more_there_are_and_the_newest_record_co
     landed, failed = responses.streaming_response_landing(spark, workdir, attempts, dim, files_per_trigger=100)
     assert sorted(landed.collect()) == sorted(payload_flatten(attempts, dim).collect())
     assert {r.temperature_2m_max for r in landed.collect()} == {1.0} and failed.isEmpty()
+
+
+def test_batches_that_fill_one_folder_land_without_a_shuffle(spark, workdir):
+    rows = landed(spark).repartition(3)
+    assert publish_batches(rows, f"{workdir}/landing") == 1
+    stored = spark.read.parquet(f"{workdir}/landing-rows/*/slice=0")
+    assert stored.select(F.input_file_name()).distinct().count() == 3
+    assert sorted(stored.collect(), key=str) == sorted(rows.collect(), key=str)
