@@ -188,3 +188,10 @@ def test_violations_are_grouped_in_tasks_that_follow_from_the_rows(spark, monkey
     assert found.rdd.getNumPartitions() == 64
     assert sorted((r.reason, r.rows) for r in found.collect()) == [
         ("invalid_date", 1), ("null_key", 1), ("repeated_key", 2)]
+
+
+def test_verdicts_come_from_compiled_conditions(spark):
+    """Functions over an array of results are interpreted for every batch, which is slow for many."""
+    landed = batch(spark, [observation(), observation("lis")])
+    plan = quality_verdict(landed)._jdf.queryExecution().executedPlan().toString()
+    assert "lambda" not in plan
