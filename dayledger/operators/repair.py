@@ -35,8 +35,17 @@ def unknown_ids(matched: DataFrame) -> DataFrame:
     return matched.filter("unknown").groupBy("city_id", "match").agg(F.count("*").alias("rows"))
 
 
+def mended_batches(matched: DataFrame) -> DataFrame:
+    """The ids of all batches in which a match was found."""
+    # Only rows with an unknown id have a match; saying so spares the others the search for one.
+    return matched.filter(F.col("unknown") & F.col("match").isNotNull()).select("batch_id").distinct()
+
+
+def repaired_rows(matched: DataFrame) -> DataFrame:
+    """The landed rows under the ids of their matches; rows without one keep their own."""
+    return matched.withColumn("city_id", F.coalesce("match", "city_id")).drop("unknown", "match")
+
+
 def repaired_batches(matched: DataFrame) -> DataFrame:
     """All rows of every batch in which a match was found, under the repaired ids."""
-    mended = matched.filter(F.col("match").isNotNull()).select("batch_id").distinct()
-    return (matched.join(mended, "batch_id", "left_semi")
-            .withColumn("city_id", F.coalesce("match", "city_id")).drop("unknown", "match"))
+    return repaired_rows(matched.join(mended_batches(matched), "batch_id", "left_semi"))

@@ -1,6 +1,6 @@
 """Versions of observations, and landing rows again under the id of the city they describe."""
 
-from dayledger.operators.repair import repaired_batches, unknown_ids, with_match
+from dayledger.operators.repair import mended_batches, repaired_batches, unknown_ids, with_match
 from dayledger.operators.versions import fact_versions, facts_as_of
 from dayledger.operators.keyed_writes import apply_batches
 from dayledger.spec import DIM_SCHEMA, FACT_SCHEMA, WEATHER
@@ -31,3 +31,13 @@ def test_rows_with_a_mistaken_id_land_again_whole(spark):
     again = repaired_batches(matched)
     assert again.columns == landed.columns
     assert sorted((r.batch_id, r.city_id) for r in again.collect()) == [(1, "rig"), (1, "rig"), (2, "lis")]
+
+
+def test_only_batches_with_a_match_are_listed_for_repair(spark):
+    """Made-up landings: only the second batch has an id that a city can be found for."""
+    dim = spark.createDataFrame([("rig", "Riga", "LV", 56.9496, 24.1052)], DIM_SCHEMA)
+    nowhere = observation("xyz") | {"city_name": "Nowhere"}
+    landed = batch(spark, [observation("rig"), nowhere], 1).unionByName(
+        batch(spark, [observation(" RIG"), observation("rig", "2025-03-02")], 2))
+    mended = mended_batches(with_match(landed, dim))
+    assert [r.batch_id for r in mended.collect()] == [2]
